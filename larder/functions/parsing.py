@@ -27,15 +27,16 @@ POSITIVE_INFINITY_TEXT = r"^\+?inf(inity)?$"
 NEGATIVE_INFINITY_TEXT = r"^-inf(inity)?$"
 # A key written as an integer or a plain decimal number (no exponent), to be truncated.
 DECIMAL_KEY = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
-# Leading or trailing white space.
-EDGE_SPACE = r"^\s+|\s+$"
+# The white space characters stripped from both ends of a field: space, tab, line feed,
+# vertical tab, form feed and carriage return.
+WHITE_SPACE = " \t\n\x0b\f\r"
 
 INTEGRAL_TYPES = (ByteType, ShortType, IntegerType, LongType)
 
 
 def strip_space(text: Column) -> Column:
     """Remove white space at both ends (tabs and line breaks included, unlike ``trim``)."""
-    return F.regexp_replace(text, EDGE_SPACE, "")
+    return F.btrim(text, F.lit(WHITE_SPACE))
 
 
 def parse_number_text(text: Column) -> Column:

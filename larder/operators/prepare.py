@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from larder.functions.parsing import number_status, parse_number_text, to_feature, to_key
+from larder.functions.parsing import INTEGRAL_TYPES, number_status, parse_number_text, to_feature, to_key
 from larder.spec import FeatureSpec
 
 
@@ -96,21 +96,50 @@ def conform(df: DataFrame, spec: FeatureSpec, keep: Sequence[str] = ()) -> DataF
     return df.select(*keep, key_column(df, spec).alias(spec.key), *feature_columns(df, spec))
 
 
+def needs_parsing(df: DataFrame, spec: FeatureSpec) -> bool:
+    """True when some present feature is neither a double nor an integer column."""
+    for name in spec.names:
+        source = find_column(df, name)
+        if source is not None and not isinstance(df.schema[source].dataType, (DoubleType, *INTEGRAL_TYPES)):
+            return True
+    return False
+
+
+def in_range(values: Column, spec: FeatureSpec) -> Column:
+    """True when every element of an array of feature values is NULL or inside its range."""
+    lows = F.array(*[F.lit(f.low) for f in spec.features]).alias("low")
+    highs = F.array(*[F.lit(f.high) for f in spec.features]).alias("high")
+    bounded = F.arrays_zip(values.alias("x"), lows, highs)
+    return F.forall(bounded, lambda z: z["x"].isNull() | z["x"].between(z["low"], z["high"]))
+
+
+def materialized(df: DataFrame, *columns: Column) -> DataFrame:
+    """Project ``columns`` so that filters above cannot re-evaluate them.
+
+    Catalyst pushes a filter below the projection that computes its inputs by copying those
+    expressions into the filter, so an expensive expression (a text parse) would run twice per
+    row. The projection is routed through a one-row generator instead: a filter on generated
+    columns stays above the generator, and each expression is evaluated once.
+    """
+    return df.select(F.inline(F.array(F.struct(*columns))))
+
+
 def prepare_features(df: DataFrame, spec: FeatureSpec, keep: Sequence[str] = ()) -> DataFrame:
     """Conform a product table to the contract and keep only rows that pass the range check.
 
+    Numeric sources are filtered column by column, so the range check reaches the Parquet scan.
+    Text sources are parsed once into an array that the range check reads as a whole.
     Running it on its own output returns the same rows.
     """
-    return filter_valid_ranges(conform(df, spec, keep), spec)
-
-
-def failed_features(spec: FeatureSpec) -> Column:
-    """Names of the features of a conformed row that fail the range check, in contract order."""
-    flags = [
-        F.when(F.col(f.name).isNotNull() & ~F.col(f.name).between(f.low, f.high), F.lit(f.name))
-        for f in spec.features
-    ]
-    return F.filter(F.array(*flags), lambda x: x.isNotNull())
+    if not needs_parsing(df, spec):
+        return filter_valid_ranges(conform(df, spec, keep), spec)
+    parsed = materialized(
+        df, *[F.col(k) for k in keep], key_column(df, spec).alias(spec.key),
+        F.array(*feature_columns(df, spec)).alias("__features"),
+    )
+    return parsed.where(in_range(F.col("__features"), spec)).select(
+        *keep, spec.key, *[F.col("__features")[i].alias(n) for i, n in enumerate(spec.names)]
+    )
 
 
 def rejected_rows(df: DataFrame, spec: FeatureSpec, keep: Sequence[str] = (),
@@ -124,10 +153,22 @@ def rejected_rows(df: DataFrame, spec: FeatureSpec, keep: Sequence[str] = (),
     if source is None:
         raise ValueError(f"input has no key column {spec.key!r}; columns are {df.columns}")
     key = F.col(f"`{source}`") if raw_key else key_column(df, spec)
-    conformed = df.select(*keep, key.alias(spec.key), *feature_columns(df, spec))
-    return conformed.where(~valid_condition(spec)).select(
-        *keep, spec.key, failed_features(spec).alias("failed")
+    parsed = materialized(
+        df, *[F.col(k) for k in keep], key.alias(spec.key), F.array(*feature_columns(df, spec)).alias("__features")
+    )
+    rejected = parsed.where(~in_range(F.col("__features"), spec))
+    return rejected.select(*keep, spec.key, failed_names(F.col("__features"), spec).alias("failed"))
+
+
+def failed_names(values: Column, spec: FeatureSpec) -> Column:
+    """Names of the features in an array of values that fail the range check, in order."""
+    flagged = F.array(
+        *[
+            F.when(values[i].isNotNull() & ~values[i].between(f.low, f.high), F.lit(f.name))
+            for i, f in enumerate(spec.features)
+        ]
     )
+    return F.filter(flagged, lambda x: x.isNotNull())
 
 
 def check_counts(df: DataFrame, spec: FeatureSpec) -> DataFrame:

@@ -49,6 +49,11 @@ def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(spark, root, name)
 
 
+def uploaded_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The uploaded product lines, every re-delivered copy included."""
+    return table(spark, root, PRODUCT_IMPORTS)
+
+
 def prepared_products(spark: SparkSession, root: str, spec: FeatureSpec = NUTRIENTS) -> DataFrame:
     """The relational product table conformed to the contract, invalid rows dropped."""
     return prep.prepare_features(table(spark, root, RAW_PRODUCTS), spec)

@@ -11,13 +11,13 @@ from larder.functions.parsing import parse_key_text
 from larder.operators import prepare as prep
 from larder.operators import quality
 from larder.plans.common import (
-    PRODUCT_IMPORTS,
     RAW_PRODUCTS,
     log,
     prepared_products,
     registry,
     scratch,
     table,
+    uploaded_lines,
 )
 from larder.sources.tables import write_snapshot
 from larder.spec import NUTRIENTS, FeatureSpec
@@ -49,7 +49,7 @@ def prepare_features(spark: SparkSession, root: str, features_path: str | None =
 def prepare_import_features(spark: SparkSession, root: str, features_path: str | None = None,
                             spec: FeatureSpec = NUTRIENTS) -> DataFrame:
     """Conform uploaded text lines (every copy) to the contract and snapshot the valid ones."""
-    prepared = prep.prepare_features(table(spark, root, PRODUCT_IMPORTS), spec)
+    prepared = prep.prepare_features(uploaded_lines(spark, root), spec)
     path = features_path or f"{scratch(spark, 'import-features')}/features"
     return write_features(spark, prepared, path)
 
@@ -71,19 +71,19 @@ def rejected_feature_rows(spark: SparkSession, root: str, quarantine_path: str |
 def rejected_import_rows(spark: SparkSession, root: str, quarantine_path: str | None = None,
                          spec: FeatureSpec = NUTRIENTS) -> DataFrame:
     """Uploaded lines that preparation drops: ``upload_id``, the key text as given, ``failed``."""
-    rejected = prep.rejected_rows(table(spark, root, PRODUCT_IMPORTS), spec, keep=("upload_id",), raw_key=True)
+    rejected = prep.rejected_rows(uploaded_lines(spark, root), spec, keep=("upload_id",), raw_key=True)
     path = quarantine_path or f"{scratch(spark, 'rejected-imports')}/quarantine"
     return write_quarantine(spark, rejected, path)
 
 
 def feature_check_counts(spark: SparkSession, root: str, spec: FeatureSpec = NUTRIENTS) -> DataFrame:
     """Per nutrient: uploaded values that are NULL, unparseable, out of range or valid."""
-    return prep.check_counts(table(spark, root, PRODUCT_IMPORTS), spec)
+    return prep.check_counts(uploaded_lines(spark, root), spec)
 
 
 def malformed_import_keys(spark: SparkSession, root: str) -> DataFrame:
     """Uploaded lines whose key text cannot become a 64-bit key: ``upload_id, id`` as given."""
-    imports = table(spark, root, PRODUCT_IMPORTS)
+    imports = uploaded_lines(spark, root)
     return imports.where(parse_key_text(F.col("id")).isNull()).select("upload_id", "id")
 
 

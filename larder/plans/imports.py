@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.operators import imports as imp
-from larder.plans.common import PRODUCT_IMPORTS, RAW_PRODUCTS, log, scratch, table
+from larder.plans.common import RAW_PRODUCTS, log, scratch, table, uploaded_lines
 from larder.sources.tables import write_snapshot
 from larder.spec import NUTRIENTS, FeatureSpec
 
@@ -15,22 +15,22 @@ PRODUCT_COLUMNS = ("name", "energy_100g", "fat_100g", "sugars_100g")
 
 def imports_latest_per_product(spark: SparkSession, root: str, spec: FeatureSpec = NUTRIENTS) -> DataFrame:
     """The most recent uploaded line per product key, with parsed (unchecked) nutrient values."""
-    return imp.latest_per_key(table(spark, root, PRODUCT_IMPORTS), spec)
+    return imp.latest_per_key(uploaded_lines(spark, root), spec)
 
 
 def dedupe_import_rows(spark: SparkSession, root: str) -> DataFrame:
     """Every distinct uploaded line once: re-delivered copies collapse."""
-    return imp.distinct_lines(table(spark, root, PRODUCT_IMPORTS))
+    return imp.distinct_lines(uploaded_lines(spark, root))
 
 
 def late_import_counts(spark: SparkSession, root: str, lateness_hours: float = 24.0) -> DataFrame:
     """Per channel: lines, lines later than ``lateness_hours`` after recording, longest delay."""
-    return imp.late_counts(table(spark, root, PRODUCT_IMPORTS), lateness_hours)
+    return imp.late_counts(uploaded_lines(spark, root), lateness_hours)
 
 
 def import_volume_by_day(spark: SparkSession, root: str, spec: FeatureSpec = NUTRIENTS) -> DataFrame:
     """Lines and distinct product keys per UTC day of recording and channel."""
-    return imp.volume_by_day(table(spark, root, PRODUCT_IMPORTS), spec)
+    return imp.volume_by_day(uploaded_lines(spark, root), spec)
 
 
 def merged_products(products: DataFrame, imports: DataFrame, spec: FeatureSpec = NUTRIENTS) -> DataFrame:
@@ -61,7 +61,7 @@ def merge_imports_into_raw_products(spark: SparkSession, root: str, target_path:
     The merged table is written to ``target_path`` (by default a fresh folder) and returned as
     written: ``id, name, energy_100g, fat_100g, sugars_100g``, one row per product.
     """
-    merged = merged_products(table(spark, root, RAW_PRODUCTS), table(spark, root, PRODUCT_IMPORTS), spec)
+    merged = merged_products(table(spark, root, RAW_PRODUCTS), uploaded_lines(spark, root), spec)
     path = target_path or f"{scratch(spark, 'merged-products')}/raw_products"
     n = write_snapshot(merged, path)
     log.info("merged product table holds %d products", n)

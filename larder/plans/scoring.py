@@ -13,7 +13,6 @@ from larder.operators import prepare as prep
 from larder.operators import scoring
 from larder.operators.training import fit_kmeans, training_cost
 from larder.plans.common import (
-    PRODUCT_IMPORTS,
     PRODUCT_VECTORS,
     RAW_PRODUCTS,
     centres,
@@ -24,6 +23,7 @@ from larder.plans.common import (
     registry,
     scratch,
     table,
+    uploaded_lines,
 )
 from larder.plans.features import prepare_features
 from larder.sources import models as model_store
@@ -122,7 +122,7 @@ def invalid_vectors(spark: SparkSession, root: str, dim: int = 7) -> DataFrame:
 def score_import_features(spark: SparkSession, root: str, model: str | None = None,
                           scored_path: str | None = None, spec: FeatureSpec = NUTRIENTS) -> DataFrame:
     """Prepare every uploaded line and score each kept one: ``upload_id, id, cluster``."""
-    prepared = prep.prepare_features(table(spark, root, PRODUCT_IMPORTS), spec, keep=("upload_id",))
+    prepared = prep.prepare_features(uploaded_lines(spark, root), spec, keep=("upload_id",))
     fitted = named_model(spark, root, model, PIPELINE_MODEL) if model else default_model(spark, root)
     scored = scoring.score_prepared(prepared, spec, fitted, keep=("upload_id", "id"))
     out = scored_path or f"{scratch(spark, 'import-scores')}/scored"
