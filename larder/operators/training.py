@@ -76,24 +76,29 @@ def fit_kmeans(vectors: DataFrame, k: int, seed: int = 1, max_iter: int = 100) -
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.functions import array_to_vector
 
+    if k < 1:
+        raise ValueError("k must be at least 1")
     data = vectors.select("features").persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        estimator = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="vec", predictionCol="p")
-        fitted = estimator.fit(data.select(array_to_vector("features").alias("vec")))
-        seeds = [list(map(float, c)) for c in fitted.clusterCenters()]
-        dim = len(seeds[0])
+        if k == 1:
+            first = data.where(F.col("features").isNotNull()).first()
+            seeds = [[0.0] * len(first["features"])] if first else []
+        else:
+            estimator = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="vec", predictionCol="p")
+            fitted = estimator.fit(data.select(array_to_vector("features").alias("vec")))
+            seeds = [list(map(float, c)) for c in fitted.clusterCenters()]
+        if not seeds:
+            raise ValueError("no vectors to fit")
         while len(seeds) < k:
             seeds.append(list(seeds[-1]))
         centres, stats = refine(data, seeds)
     finally:
         data.unpersist()
     model = CentroidModel(f"model_k{k}", KMEANS_MODEL, tuple(tuple(c) for c in centres))
-    spark = vectors.sparkSession
-    table = spark.createDataFrame(
-        [(i, [float(v) for v in c], int(stats[i]["n"]) if i in stats else 0) for i, c in enumerate(centres)][: max(k, 0)],
+    table = vectors.sparkSession.createDataFrame(
+        [(i, [float(v) for v in c], int(stats[i]["n"]) if i in stats else 0) for i, c in enumerate(centres)],
         CENTRES_OUTPUT,
     )
-    assert dim == model.dim
     return model, table
 
 
