@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larder.operators import assignments
 from larder.operators import history as hist
 from larder.operators import prepare as prep
 from larder.operators import scoring
@@ -13,9 +14,12 @@ from larder.plans.common import (
     RAW_PRODUCTS,
     SCORED_PRODUCTS,
     default_model,
+    named_model,
     prepared_products,
     table,
 )
+from larder.session import run_time
+from larder.sources.models import PIPELINE_MODEL
 from larder.spec import NUTRIENTS, FeatureSpec
 
 
@@ -114,9 +118,7 @@ def history_integrity_check(spark: SparkSession, root: str) -> DataFrame:
 def pending_cluster_changes(spark: SparkSession, root: str, model: str | None = None,
                             spec: FeatureSpec = NUTRIENTS) -> DataFrame:
     """Products whose fresh cluster differs from the one they were last published with."""
-    from larder.plans.common import named_model
-
-    fitted = named_model(spark, root, model, "pipeline_model") if model else default_model(spark, root)
+    fitted = named_model(spark, root, model, PIPELINE_MODEL) if model else default_model(spark, root)
     fresh = scoring.score_prepared(prepared_products(spark, root, spec), spec, fitted)
     return hist.pending_changes(fresh.where(F.col("id").isNotNull()), _history(spark, root))
 
@@ -137,9 +139,7 @@ def stage_row_counts(spark: SparkSession, root: str, model: str | None = None,
     The product table is scanned once: every stage up to scoring is a conditional count over
     the same conformed rows.
     """
-    from larder.plans.common import named_model
-
-    fitted = named_model(spark, root, model, "pipeline_model") if model else default_model(spark, root)
+    fitted = named_model(spark, root, model, PIPELINE_MODEL) if model else default_model(spark, root)
     conformed = prep.conform(table(spark, root, RAW_PRODUCTS), spec)
     valid = prep.valid_condition(spec)
     cluster = scoring.nearest(scoring.model_inputs(spec, fitted), fitted)["cluster"]
@@ -164,8 +164,5 @@ def stage_row_counts(spark: SparkSession, root: str, model: str | None = None,
 
 def preview_assignments(spark: SparkSession, root: str, at=None, n: int = 5) -> DataFrame:
     """The first ``n`` rows, by id, of the batch a publish run would append at ``at``."""
-    from larder.operators import assignments
-    from larder.session import run_time
-
     batch = assignments.batch(table(spark, root, SCORED_PRODUCTS), run_time(at))
     return hist.preview(batch, n, "id")

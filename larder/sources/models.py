@@ -14,8 +14,7 @@ from __future__ import annotations
 
 import json
 import warnings
-from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,7 +49,6 @@ class CentroidModel:
     fill: tuple[float | None, ...] | None = None
     scale: tuple[float, ...] | None = None
     location: str | None = None
-    extra: dict = field(default_factory=dict, compare=False)
 
     @property
     def k(self) -> int:
@@ -85,7 +83,6 @@ def selection_rank(registry: DataFrame, override: str = "", lookup: ModelLookup
     under_root = F.regexp_extract(
         location, "^" + lookup.artifacts_root.rstrip("/").replace(".", r"\.") + r"/([^/]+)$", 1
     )
-    rank = F.lit(None).cast(IntegerType())
     branches = []
     wanted = override.strip()
     if wanted:
@@ -95,10 +92,9 @@ def selection_rank(registry: DataFrame, override: str = "", lookup: ModelLookup
     branches.append(
         (F.col("is_directory") & under_root.startswith(lookup.prefix), 2 + len(lookup.defaults))
     )
-    expr = None
+    rank = None
     for condition, value in branches:
-        expr = F.when(condition, F.lit(value)) if expr is None else expr.when(condition, F.lit(value))
-    rank = expr
+        rank = F.when(condition, F.lit(value)) if rank is None else rank.when(condition, F.lit(value))
     return registry.withColumn("rank", rank).where(F.col("rank").isNotNull())
 
 
@@ -243,14 +239,3 @@ def load_saved_model(spark: SparkSession, path: str) -> CentroidModel:
         distance=fitted.getDistanceMeasure(),
         location=path,
     )
-
-
-def model_frame(spark: SparkSession, model: CentroidModel) -> DataFrame:
-    """The centres of a model as rows ``cluster, center``."""
-    return spark.createDataFrame(
-        [(i, [float(v) for v in c]) for i, c in enumerate(model.centres)], CENTRES_SCHEMA
-    )
-
-
-def as_float_tuple(values: Sequence[float | None]) -> tuple[float | None, ...]:
-    return tuple(None if v is None else float(v) for v in values)
