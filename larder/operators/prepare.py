@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from larder.functions.parsing import INTEGRAL_TYPES, number_status, parse_number_text, to_feature, to_key
+from larder.functions.parsing import INTEGRAL_TYPES, number_status, to_feature, to_key
 from larder.spec import FeatureSpec
 
 
@@ -172,7 +172,7 @@ def failed_names(values: Column, spec: FeatureSpec) -> Column:
 
 
 def check_counts(df: DataFrame, spec: FeatureSpec) -> DataFrame:
-    """Per feature, how many text values are NULL, unparseable, out of range or valid.
+    """Per feature, how many values are NULL, unparseable text, out of range or valid.
 
     One scan with all counters as conditional sums, then seven rows; the four counts of a feature
     add up to the number of input rows.
@@ -180,8 +180,13 @@ def check_counts(df: DataFrame, spec: FeatureSpec) -> DataFrame:
     statuses = []
     for f in spec.features:
         source = find_column(df, f.name)
-        text = F.col(f"`{source}`").cast("string") if source else F.lit(None).cast("string")
-        statuses.append(number_status(text, parse_number_text(text), f.low, f.high).alias(f.name))
+        if source is None:
+            value = F.lit(None).cast(DoubleType())
+            statuses.append(number_status(value, value, f.low, f.high).alias(f.name))
+        else:
+            raw = F.col(f"`{source}`")
+            parsed = to_feature(raw, df.schema[source].dataType)
+            statuses.append(number_status(raw, parsed, f.low, f.high).alias(f.name))
     aggs = [
         F.count_if(F.col(f.name) == s).alias(f"{f.name}__{s}")
         for f in spec.features

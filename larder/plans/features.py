@@ -81,6 +81,14 @@ def feature_check_counts(spark: SparkSession, root: str, spec: FeatureSpec = NUT
     return prep.check_counts(uploaded_lines(spark, root), spec)
 
 
+def product_check_counts(spark: SparkSession, root: str, spec: FeatureSpec = NUTRIENTS) -> DataFrame:
+    """Per nutrient of the relational product table: values NULL, out of range or valid.
+
+    Features the table lacks count as NULL on every row.
+    """
+    return prep.check_counts(table(spark, root, RAW_PRODUCTS), spec)
+
+
 def malformed_import_keys(spark: SparkSession, root: str) -> DataFrame:
     """Uploaded lines whose key text cannot become a 64-bit key: ``upload_id, id`` as given."""
     imports = uploaded_lines(spark, root)
@@ -138,6 +146,7 @@ __all__ = [
     "fit_scaler",
     "malformed_import_keys",
     "prepare_features",
+    "product_check_counts",
     "prepare_import_features",
     "rejected_feature_rows",
     "rejected_import_rows",

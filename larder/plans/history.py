@@ -162,6 +162,15 @@ def stage_row_counts(spark: SparkSession, root: str, model: str | None = None,
     return stages.unionByName(history_rows)
 
 
+def quarantined_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Scored rows a publish run would set aside, with why: ``id, cluster, problem``.
+
+    ``problem`` is ``null_id``, ``repeated_id`` (every row of an id that occurs more than once)
+    or ``null_cluster``, checked in that order.
+    """
+    return assignments.quarantined(assignments.assignments(table(spark, root, SCORED_PRODUCTS)))
+
+
 def preview_assignments(spark: SparkSession, root: str, at=None, n: int = 5) -> DataFrame:
     """The first ``n`` rows, by id, of the batch a publish run would append at ``at``."""
     batch = assignments.batch(table(spark, root, SCORED_PRODUCTS), run_time(at))
