@@ -33,10 +33,20 @@ def preview(df: DataFrame, n: int = 5, order_by: str | None = "id") -> DataFrame
     return (df.orderBy(order_by) if order_by else df).limit(n)
 
 
-def latest_run(history: DataFrame) -> DataFrame:
-    """Rows of the most recent publish run, found with a scalar subquery (no driver round trip)."""
-    newest = history.select(F.max("processed_at")).scalar()
-    return history.where(F.col("processed_at") == newest)
+def recent_runs(history: DataFrame, n: int) -> DataFrame:
+    """``processed_at, cluster, cnt, run`` for the ``n`` most recent runs (``run`` 1 is the latest).
+
+    The history is scanned once into per-run, per-cluster counts, a table as small as runs times
+    clusters; only that table is ranked.
+    """
+    newest_first = Window.orderBy(F.col("processed_at").desc())
+    ranked = sizes_per_run(history).withColumn("run", F.dense_rank().over(newest_first))
+    return ranked.where(F.col("run") <= n)
+
+
+def latest_run_sizes(history: DataFrame) -> DataFrame:
+    """``cluster, cnt`` within the most recent publish run, in cluster order."""
+    return recent_runs(history, 1).select("cluster", "cnt").orderBy("cluster")
 
 
 def latest_per_product(history: DataFrame) -> DataFrame:
@@ -130,26 +140,18 @@ def monthly_counts(history: DataFrame) -> DataFrame:
 def share_drift(history: DataFrame) -> DataFrame:
     """Each cluster's share of the latest and the previous run, and their difference.
 
-    The two run times are found first (a tiny distinct top-2); only rows of those runs are then
-    counted. With a single run the previous share and the difference are NULL.
+    A cluster absent from one of the two runs has share 0 there. With a single run the previous
+    share and the difference are NULL.
     """
-    runs = history.select("processed_at").distinct().orderBy(F.col("processed_at").desc()).limit(2)
-    latest = runs.select(F.max("processed_at")).scalar()
-    previous = runs.select(F.min("processed_at")).scalar()
-    n_runs = runs.select(F.count(F.lit(1))).scalar()
-    recent = history.where((F.col("processed_at") == latest) | (F.col("processed_at") == previous))
-    counts = recent.groupBy("cluster").agg(
-        F.count_if(F.col("processed_at") == latest).alias("n_latest"),
-        F.count_if((F.col("processed_at") == previous) & (n_runs > 1)).alias("n_previous"),
-    )
-    everything = Window.partitionBy()
-    share_latest = F.col("n_latest") / F.sum("n_latest").over(everything)
-    share_previous = F.when(n_runs > 1, F.col("n_previous") / F.sum("n_previous").over(everything))
-    return counts.select(
-        "cluster",
-        share_latest.alias("share_latest"),
-        share_previous.alias("share_previous"),
-    ).withColumn("delta", F.col("share_latest") - F.col("share_previous"))
+    recent = recent_runs(history, 2)
+    share = F.col("cnt") / F.sum("cnt").over(Window.partitionBy("run"))
+    recent = recent.withColumn("share", share).withColumn("n_runs", F.max("run").over(Window.partitionBy()))
+    latest = F.coalesce(F.sum(F.when(F.col("run") == 1, F.col("share"))), F.lit(0.0))
+    previous = F.when(
+        F.max("n_runs") > 1, F.coalesce(F.sum(F.when(F.col("run") == 2, F.col("share"))), F.lit(0.0))
+    )
+    per_cluster = recent.groupBy("cluster").agg(latest.alias("share_latest"), previous.alias("share_previous"))
+    return per_cluster.withColumn("delta", F.col("share_latest") - F.col("share_previous"))
 
 
 def integrity(history: DataFrame) -> DataFrame:

@@ -12,18 +12,21 @@ from pyspark.sql import functions as F
 
 from larder.functions.parsing import parse_key_text, parse_number_text
 from larder.functions.time import hours_between, utc_date
-from larder.operators.prepare import find_column
+from larder.operators.prepare import find_column, materialized
 from larder.spec import FeatureSpec
 
 
 def parsed_lines(imports: DataFrame, spec: FeatureSpec, keep: tuple[str, ...] = ()) -> DataFrame:
-    """``keep`` columns, the bigint key and every feature parsed from text, without range check."""
+    """``keep`` columns, the bigint key and every feature parsed from text, without range check.
+
+    Each field is parsed once, even when a later filter reads the parsed key.
+    """
     feats = []
     for name in spec.names:
         source = find_column(imports, name)
         text = F.col(f"`{source}`").cast("string") if source else F.lit(None).cast("string")
         feats.append(parse_number_text(text).alias(name))
-    return imports.select(*keep, parse_key_text(F.col(spec.key)).alias(spec.key), *feats)
+    return materialized(imports, *[F.col(k) for k in keep], parse_key_text(F.col(spec.key)).alias(spec.key), *feats)
 
 
 def latest_per_key(imports: DataFrame, spec: FeatureSpec, extra: tuple[str, ...] = ("name",)) -> DataFrame:

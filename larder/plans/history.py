@@ -44,7 +44,7 @@ def latest_cluster_per_product(spark: SparkSession, root: str) -> DataFrame:
 
 def cluster_sizes_latest_batch(spark: SparkSession, root: str) -> DataFrame:
     """Assignments per cluster within the most recent publish run, in cluster order."""
-    return hist.cluster_report(hist.latest_run(_history(spark, root)))
+    return hist.latest_run_sizes(_history(spark, root))
 
 
 def cluster_sizes_per_batch(spark: SparkSession, root: str) -> DataFrame:

@@ -45,6 +45,8 @@ def test_orphans_reduce_history_before_joining(spark, tables_small):
     assert "partial_count" in plan
 
 
-def test_latest_run_uses_a_subquery_not_a_collect(spark, tables_small):
-    plan = physical(history.cluster_sizes_latest_batch(spark, tables_small))
-    assert "Subquery" in plan or "subquery" in plan
+def test_run_reports_scan_the_history_once(spark, tables_small):
+    for job in (history.cluster_sizes_latest_batch, history.cluster_share_drift):
+        plan = physical(job(spark, tables_small))
+        assert plan.count("FileScan") == 1
+        assert "Subquery" not in plan
