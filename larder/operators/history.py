@@ -52,11 +52,11 @@ def latest_run_sizes(history: DataFrame) -> DataFrame:
 def latest_per_product(history: DataFrame) -> DataFrame:
     """``id, cluster, processed_at`` of each product's most recent row.
 
-    A per-id maximum of ``(processed_at, cluster)``, combined map-side before the shuffle.
+    ``max_by`` keeps fixed-width buffers, so Spark combines per id in a hash aggregate map-side
+    before the shuffle. ``(id, processed_at)`` never repeats in a history, so there are no ties.
     """
-    latest = F.max(F.struct("processed_at", "cluster")).alias("latest")
-    return history.groupBy("id").agg(latest).select(
-        "id", F.col("latest.cluster").alias("cluster"), F.col("latest.processed_at").alias("processed_at")
+    return history.groupBy("id").agg(
+        F.max_by("cluster", "processed_at").alias("cluster"), F.max("processed_at").alias("processed_at")
     )
 
 
@@ -98,11 +98,9 @@ def changed_products(history: DataFrame) -> DataFrame:
     per_id = pairs.groupBy("id").agg(
         F.count(F.lit(1)).alias("n_publishes"),
         F.count_if(changed).alias("n_changes"),
-        F.max(F.struct("processed_at", "cluster")).alias("latest"),
-    )
-    return per_id.where(F.col("n_changes") > 0).select(
-        "id", "n_publishes", "n_changes", F.col("latest.cluster").alias("last_cluster")
+        F.max_by("cluster", "processed_at").alias("last_cluster"),
     )
+    return per_id.where(F.col("n_changes") > 0).select("id", "n_publishes", "n_changes", "last_cluster")
 
 
 def distinct_products(history: DataFrame) -> DataFrame:
