@@ -80,3 +80,50 @@ def test_append_keeps_batches_and_enforces_the_key(spark):
             url, "predictions", DERBY,
         )
     conn.close()
+
+
+def test_prepare_from_a_relational_table(spark, scratch_dir):
+    from larder.plans.relational import prepare_from_jdbc, read_products
+
+    url, conn = _derby(spark)
+    stmt = conn.createStatement()
+    stmt.execute("CREATE TABLE raw_products (id BIGINT PRIMARY KEY, name VARCHAR(255), energy_100g DOUBLE, "
+                 "fat_100g DOUBLE, sugars_100g DOUBLE)")
+    # Products made up for the test: in range, out of range, all NULL, on the bounds.
+    stmt.execute("INSERT INTO raw_products VALUES (1, 'a', 100, 10, 5), (2, 'b', 5000, 1, 1), "
+                 "(3, 'c', NULL, NULL, NULL), (4, 'd', 4000, 100, 0), (5, 'e', 1, -1, 1)")
+    df = read_products(spark, url, "raw_products", DERBY, num_partitions=3)
+    assert df.rdd.getNumPartitions() == 3
+    from larder.operators import prepare as prep
+    from larder.spec import NUTRIENTS
+
+    plan = prep.prepare_features(df, NUTRIENTS)._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [" in plan and "ENERGY_100G" in plan.split("PushedFilters: [")[1]
+    path = f"{scratch_dir}/features"
+    assert prepare_from_jdbc(spark, url, "raw_products", DERBY, path, num_partitions=2) == 3
+    back = spark.read.parquet(path)
+    assert sorted(r["id"] for r in back.collect()) == [1, 3, 4]
+    assert back.columns == ["id", *NUTRIENTS.names]
+    conn.close()
+
+
+def test_publish_to_a_relational_history(spark, scratch_dir):
+    import datetime as dt
+
+    from larder.plans.relational import publish_to_jdbc
+
+    url, conn = _derby(spark)
+    conn.createStatement().execute(
+        "CREATE TABLE predictions (id BIGINT NOT NULL, cluster INT NOT NULL, processed_at TIMESTAMP NOT NULL, "
+        "PRIMARY KEY (id, processed_at))"
+    )
+    # Scored rows made up for the test, with a NULL id and a repeated id.
+    scored = spark.createDataFrame([(1, 0), (2, 1), (None, 1), (4, 2), (4, 3)], "id bigint, prediction int")
+    at = dt.datetime(2027, 1, 1, tzinfo=dt.timezone.utc)
+    report = publish_to_jdbc(spark, scored, url, "predictions", DERBY, at, f"{scratch_dir}/q")
+    assert (report.appended, report.quarantined) == (2, 3)
+    again = publish_to_jdbc(spark, scored, url, "predictions", DERBY, at + dt.timedelta(days=1), f"{scratch_dir}/q2")
+    assert again.appended == 2
+    rows = jdbc.read_jdbc(spark, url, "predictions", DERBY).count()
+    assert rows == 4
+    conn.close()
