@@ -101,6 +101,26 @@ def score_vectors(df: DataFrame, model: CentroidModel, key: str = "id", column:
     return assign(valid, vector_elements(column, model.dim), model, [key])
 
 
+def score_with_spark_ml(df: DataFrame, model, kind: str, key: str = "id") -> DataFrame:
+    """Score with a loaded Spark ML model: ``key`` (added when absent) and ``cluster`` as int.
+
+    A k-means model reads the ``features`` column (arrays are converted to vectors); a pipeline
+    reads whatever columns its stages need. Rows the model cannot score fail the job, as Spark
+    ML decides.
+    """
+    from pyspark.ml.functions import array_to_vector
+
+    if kind == KMEANS_MODEL and "features" in df.columns:
+        feature_type = df.schema["features"].dataType.simpleString()
+        if feature_type.startswith("array"):
+            df = df.withColumn("features", array_to_vector(F.col("features")))
+    out_col = model.getPredictionCol() if kind == KMEANS_MODEL else "prediction"
+    scored = model.transform(df)
+    if key not in scored.columns:
+        scored = scored.withColumn(key, F.monotonically_increasing_id())
+    return scored.select(key, F.col(out_col).cast(IntegerType()).alias("cluster"))
+
+
 def runner_up(df: DataFrame, xs: Sequence[Column], model: CentroidModel, keep: Sequence[str]) -> DataFrame:
     """Nearest and second-nearest centres with their Euclidean distances ``d1 <= d2``."""
     if model.distance != EUCLIDEAN:

@@ -60,6 +60,23 @@ def score_auto(df: DataFrame, model: CentroidModel, spec: FeatureSpec = NUTRIENT
     return scoring.score_prepared(conformed, spec, model), mode
 
 
+def score_with_saved_model(spark: SparkSession, df: DataFrame, model_dir: str,
+                           spec: FeatureSpec = NUTRIENTS) -> tuple[DataFrame, str]:
+    """Score ``df`` with a model directory saved by Spark ML; return ``id, cluster`` and the mode.
+
+    The loader follows the class in the saved metadata; the mode follows the input's columns as
+    for registry models: ``features`` for a k-means model, raw contract features for a pipeline.
+    """
+    model, kind = model_store.load_spark_ml(spark, model_dir)
+    mode = dispatch_mode(df.columns, kind, spec)
+    if mode is None:
+        raise ValueError(
+            f"cannot score columns {df.columns} with the {kind} at {model_dir}: expected 'features' for a "
+            f"{KMEANS_MODEL} or any of {', '.join(spec.names)} for a {PIPELINE_MODEL}"
+        )
+    return scoring.score_with_spark_ml(df, model, kind), mode
+
+
 def write_scores(spark: SparkSession, scored: DataFrame, path: str, mode: str) -> DataFrame:
     n = write_snapshot(scored, path)
     log.info("scored %d rows in mode %s into %s", n, mode, path)

@@ -239,3 +239,32 @@ def load_saved_model(spark: SparkSession, path: str) -> CentroidModel:
         distance=fitted.getDistanceMeasure(),
         location=path,
     )
+
+
+SPARK_ML_KMEANS = "org.apache.spark.ml.clustering.KMeansModel"
+SPARK_ML_PIPELINE = "org.apache.spark.ml.PipelineModel"
+
+
+def spark_ml_class(spark: SparkSession, path: str) -> str:
+    """The class named in the metadata of a model directory saved by Spark ML."""
+    line = spark.read.text(f"{path}/metadata").first()
+    if line is None:
+        raise ValueError(f"{path} holds no Spark ML metadata")
+    return json.loads(line[0])["class"]
+
+
+def load_spark_ml(spark: SparkSession, path: str):
+    """Load a saved Spark ML k-means model or pipeline, choosing the loader from its metadata.
+
+    Returns ``(model, kind)`` with ``kind`` one of ``kmeans_model`` and ``pipeline_model``; any
+    other class, or a failure to load, is reported as it is.
+    """
+    from pyspark.ml import PipelineModel
+    from pyspark.ml.clustering import KMeansModel
+
+    cls = spark_ml_class(spark, path)
+    if cls == SPARK_ML_KMEANS:
+        return KMeansModel.load(path), KMEANS_MODEL
+    if cls == SPARK_ML_PIPELINE:
+        return PipelineModel.load(path), PIPELINE_MODEL
+    raise ValueError(f"{path} holds a {cls}, neither a k-means model nor a pipeline")

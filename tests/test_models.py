@@ -180,3 +180,76 @@ def test_score_features_reports_and_writes(spark, tables_small, scratch_dir):
     assert out.columns == ["id", "cluster"]
     assert spark.read.parquet(f"{scratch_dir}/scored").count() == out.count() > 0
     assert out.where(F.col("cluster").isNull()).count() == 0
+
+
+def _spark_ml_pipeline(spark, model, spec, path):
+    """Save a Spark ML pipeline equal to a registry pipeline model: fill, assemble, scale, centres."""
+    from pyspark.ml import PipelineModel
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.feature import Imputer, StandardScaler, VectorAssembler
+    from pyspark.ml.linalg import Vectors
+
+    names = spec.names
+    filled = [f"{n}_filled" for n in names]
+    one_row = spark.createDataFrame([tuple(float(v) for v in model.fill)], ", ".join(f"{n} double" for n in names))
+    imputer = Imputer(inputCols=names, outputCols=filled, strategy="mean").fit(one_row)
+    assembler = VectorAssembler(inputCols=filled, outputCol="raw_vector")
+    v = list(model.scale)
+    spread = spark.createDataFrame(
+        [(Vectors.dense([-x for x in v]),), (Vectors.dense([0.0] * len(v)),), (Vectors.dense(v),)], ["raw_vector"]
+    )
+    scaler = StandardScaler(inputCol="raw_vector", outputCol="features", withMean=False, withStd=True).fit(spread)
+    points = spark.createDataFrame([(Vectors.dense(c),) for c in model.centres], ["features"])
+    kmeans = KMeans(k=model.k, seed=1, maxIter=5).fit(points)
+    PipelineModel(stages=[imputer, assembler, scaler, kmeans]).write().overwrite().save(path)
+    return [tuple(c) for c in kmeans.clusterCenters()]
+
+
+def test_spark_ml_pipeline_agrees_with_literal_scoring(spark, tables_medium, scratch_dir):
+    from larder.plans.common import prepared_products
+    from larder.spec import NUTRIENTS
+
+    model = named_model(spark, tables_medium, "kmeans_model", PIPELINE_MODEL)
+    centres = _spark_ml_pipeline(spark, model, NUTRIENTS, f"{scratch_dir}/pipeline")
+    index = {c: i for i, c in enumerate(model.centres)}
+    rename = {i: index[min(index, key=lambda m: sum((a - b) ** 2 for a, b in zip(m, c)))] for i, c in enumerate(centres)}
+    loaded, kind = store.load_spark_ml(spark, f"{scratch_dir}/pipeline")
+    assert kind == PIPELINE_MODEL
+    prepared = prepared_products(spark, tables_medium)
+    theirs = {r["id"]: rename[r["cluster"]] for r in scoring.score_with_spark_ml(prepared, loaded, kind).collect()}
+    ours = {r["id"]: r["cluster"] for r in scoring.score_prepared(prepared, NUTRIENTS, model).collect()}
+    assert theirs == ours
+
+
+def test_spark_ml_kmeans_scores_vectors(spark, tables_medium, scratch_dir):
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.functions import array_to_vector
+
+    vectors = table(spark, tables_medium, "product_vectors")
+    model = named_model(spark, tables_medium, "model_k9", KMEANS_MODEL)
+    valid = vectors.join(scoring.invalid_vectors(vectors, 7), "id", "left_anti")
+    fitted = KMeans(k=3, seed=7, maxIter=10).fit(valid.select(array_to_vector("features").alias("features")))
+    fitted.write().overwrite().save(f"{scratch_dir}/km")
+    loaded, kind = store.load_spark_ml(spark, f"{scratch_dir}/km")
+    assert kind == KMEANS_MODEL and model.k == 9
+    theirs = {r["id"]: r["cluster"] for r in scoring.score_with_spark_ml(valid, loaded, kind).collect()}
+    ours = {r["id"]: r["cluster"] for r in scoring.score_vectors(valid, store.load_saved_model(spark, f"{scratch_dir}/km")).collect()}
+    assert theirs == ours
+    with pytest.raises(ValueError, match="neither"):
+        spark.range(1).write.parquet(f"{scratch_dir}/other/data")
+        spark.createDataFrame([('{"class": "org.example.Other"}',)], "value string").write.text(f"{scratch_dir}/other/metadata")
+        store.load_spark_ml(spark, f"{scratch_dir}/other")
+
+
+def test_saved_pipeline_job_dispatch(spark, tables_small, scratch_dir):
+    from larder.plans.common import prepared_products
+    from larder.spec import NUTRIENTS
+
+    model = named_model(spark, tables_small, "kmeans_model", PIPELINE_MODEL)
+    _spark_ml_pipeline(spark, model, NUTRIENTS, f"{scratch_dir}/pipeline")
+    prepared = prepared_products(spark, tables_small)
+    scored, mode = scoring_jobs.score_with_saved_model(spark, prepared, f"{scratch_dir}/pipeline")
+    assert mode == PIPELINE_MODEL and scored.count() == prepared.count()
+    with pytest.raises(ValueError, match="expected 'features'"):
+        scoring_jobs.score_with_saved_model(spark, table(spark, tables_small, "product_vectors"),
+                                            f"{scratch_dir}/pipeline")
