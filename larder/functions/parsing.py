@@ -25,8 +25,8 @@ DECIMAL_NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 NAN_TEXT = r"^[+-]?nan$"
 POSITIVE_INFINITY_TEXT = r"^\+?inf(inity)?$"
 NEGATIVE_INFINITY_TEXT = r"^-inf(inity)?$"
-# A key written as an integer or a plain decimal number (no exponent), to be truncated.
-DECIMAL_KEY = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
+# The characters a key written as an integer or a plain decimal number may contain.
+KEY_CHARACTERS = "0123456789.+-"
 # The white space characters stripped from both ends of a field: space, tab, line feed,
 # vertical tab, form feed and carriage return.
 WHITE_SPACE = " \t\n\x0b\f\r"
@@ -73,12 +73,16 @@ def parse_key_text(text: Column) -> Column:
     The text is trimmed; an integer or decimal number is truncated toward zero (``'12.0'`` gives
     12, ``'.5'`` gives 0, ``'-3.9'`` gives -3). NULL, empty text, junk, exponent forms and values
     outside the 64-bit range give NULL.
+
+    Written without regular expressions: over the characters ``0-9 . + -`` the double grammar
+    that ``try_cast`` accepts is exactly a signed integer or decimal number, so the character
+    check plus that cast validates the text, and the part before the point is the key.
     """
     t = strip_space(text)
-    sign = F.regexp_extract(t, r"^([+-]?)", 1)
-    digits = F.regexp_extract(t, r"^[+-]?(\d*)", 1)
-    whole = F.concat(sign, F.when(digits == "", F.lit("0")).otherwise(digits))
-    return F.when(t.rlike(DECIMAL_KEY), whole.try_cast(LongType()))
+    numeric = (F.translate(t, KEY_CHARACTERS, "") == "") & t.try_cast(DoubleType()).isNotNull()
+    whole = F.substring_index(t, ".", 1)
+    no_digits = whole.isin("", "+", "-")
+    return F.when(numeric, F.when(no_digits, F.lit(0).cast(LongType())).otherwise(whole.try_cast(LongType())))
 
 
 def to_key(column: Column, source_type: DataType) -> Column:

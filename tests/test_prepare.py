@@ -26,7 +26,8 @@ KEY_CASES = [
     ("12", 12), (" 12 ", 12), ("12.7", 12), ("-12.7", -12), (".5", 0), ("12.0", 12), ("-3.9", -3),
     ("4000000000006.0", 4000000000006), ("1e2", None), ("abc", None), ("", None), (None, None),
     ("9223372036854775808", None), ("9223372036854775807", 9223372036854775807), ("12.7.3", None),
-    ("EAN?", None), ("-.5", 0), ("+7", 7),
+    ("EAN?", None), ("-.5", 0), ("+7", 7), ("+.5", 0), (".", None), ("5.", 5), ("1-2", None), ("--1", None),
+    ("0x10", None), ("12d", None), ("Infinity", None), ("NaN", None), ("\t42\n", 42), ("-0", 0),
 ]
 
 
