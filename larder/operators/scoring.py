@@ -139,18 +139,17 @@ def with_distance_to_own_centre(df: DataFrame, xs: Sequence[Column], model: Cent
                                 keep: Sequence[str]) -> DataFrame:
     """``keep``, ``cluster`` and ``sqdist``: squared Euclidean distance to the assigned centre.
 
-    The assignment follows the model's own measure; the spread is always measured Euclidean.
+    The assignment follows the model's own measure; the spread is always measured Euclidean. For a
+    Euclidean model the nearest centre's distance is that spread already.
     """
-    near = nearest(xs, model)["cluster"].cast(IntegerType())
-    return df.select(*keep, *[x.alias(f"__x{i}") for i, x in enumerate(xs)], near.alias("cluster")).select(
-        *keep, "cluster",
-        _own_distance([F.col(f"__x{i}") for i in range(len(xs))], model).alias("sqdist"),
-    )
-
-
-def _own_distance(xs: Sequence[Column], model: CentroidModel) -> Column:
-    expr = None
-    for i, c in enumerate(model.centres):
-        d = squared_distance(xs, c)
-        expr = F.when(F.col("cluster") == i, d) if expr is None else expr.when(F.col("cluster") == i, d)
-    return expr
+    near = nearest(xs, model)
+    cluster = near["cluster"].cast(IntegerType()).alias("cluster")
+    if model.distance == EUCLIDEAN:
+        return df.select(*keep, cluster, near["d"].alias("sqdist"))
+    staged = df.select(*keep, *[x.alias(f"__x{i}") for i, x in enumerate(xs)], cluster)
+    own = [F.col(f"__x{i}") for i in range(len(xs))]
+    spread = None
+    for i, centre in enumerate(model.centres):
+        d = squared_distance(own, centre)
+        spread = F.when(F.col("cluster") == i, d) if spread is None else spread.when(F.col("cluster") == i, d)
+    return staged.select(*keep, "cluster", spread.alias("sqdist"))

@@ -32,7 +32,9 @@ def _lloyd_step(vectors: DataFrame, model: CentroidModel):
     """Assign every vector and return per-cluster ``(n, mean, farthest vector)``; k rows."""
     xs = vector_elements("features", model.dim)
     near = nearest(xs, model)
-    assigned = vectors.select(near["cluster"].alias("cluster"), near["d"].alias("d"), *[x.alias(f"x{i}") for i, x in enumerate(xs)])
+    assigned = vectors.select(
+        near["cluster"].alias("cluster"), near["d"].alias("d"), *[x.alias(f"x{i}") for i, x in enumerate(xs)]
+    )
     rows = (
         assigned.groupBy("cluster")
         .agg(
@@ -47,7 +49,8 @@ def _lloyd_step(vectors: DataFrame, model: CentroidModel):
     return {int(r["cluster"]): r for r in rows}
 
 
-def refine(vectors: DataFrame, centres: Sequence[Sequence[float]], max_steps: int = 50) -> tuple[list[list[float]], dict]:
+def refine(vectors: DataFrame, centres: Sequence[Sequence[float]],
+           max_steps: int = 50) -> tuple[list[list[float]], dict]:
     """Lloyd steps until no centre moves; an emptied centre is re-seeded at the farthest vector."""
     current = [list(map(float, c)) for c in centres]
     stats: dict = {}

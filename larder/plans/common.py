@@ -71,7 +71,8 @@ def named_model(spark: SparkSession, root: str, name: str, kind: str | None = No
     return load_registry_model(registry(spark, root), centres(spark, root), name, kind)
 
 
-def default_model(spark: SparkSession, root: str, override: str = "", kind: str | None = PIPELINE_MODEL) -> CentroidModel:
+def default_model(spark: SparkSession, root: str, override: str = "",
+                  kind: str | None = PIPELINE_MODEL) -> CentroidModel:
     """The model the lookup order picks, loaded; ``kind`` (when given) must match."""
     entry = choose_model(registry(spark, root), override)
     return named_model(spark, root, entry["model_name"], kind)

@@ -253,3 +253,11 @@ def test_saved_pipeline_job_dispatch(spark, tables_small, scratch_dir):
     with pytest.raises(ValueError, match="expected 'features'"):
         scoring_jobs.score_with_saved_model(spark, table(spark, tables_small, "product_vectors"),
                                             f"{scratch_dir}/pipeline")
+
+
+def test_spread_is_euclidean_under_a_cosine_model(spark):
+    model = CentroidModel("angles", KMEANS_MODEL, ((1.0, 0.0), (0.0, 1.0)), distance="cosine")
+    df = spark.createDataFrame([(1, 3.0, 1.0), (2, 0.0, 2.0)], "id bigint, a double, b double")
+    out = {r["id"]: (r["cluster"], r["sqdist"]) for r in
+           scoring.with_distance_to_own_centre(df, [F.col("a"), F.col("b")], model, ["id"]).collect()}
+    assert out == {1: (0, 5.0), 2: (1, 1.0)}
