@@ -106,3 +106,11 @@ def test_refresh_with_nothing_prepared_publishes_nothing(spark, tables_small, sc
     report = publish.refresh(spark, raw, default_model(spark, tables_small), history, T1, f"{scratch_dir}/work")
     assert sum(r["cnt"] for r in report.collect()) == old.count()
     assert spark.read.parquet(f"{scratch_dir}/work/features").count() == 0
+
+
+def test_preview_is_the_first_five_of_the_batch(spark, tables_small):
+    from larder.plans.history import preview_assignments
+
+    got = [tuple(r) for r in preview_assignments(spark, tables_small, T1).collect()]
+    batch = sorted(tuple(r) for r in asg.batch(table(spark, tables_small, "scored_products"), T1).collect())
+    assert got == batch[:5]

@@ -109,3 +109,22 @@ def test_volume_windows_count_each_line_once(spark, tables_small):
     lines = table(spark, tables_small, "product_imports").select("upload_id").distinct().count()
     closed = out.agg(F.sum("n_lines")).first()[0]
     assert 0 < closed <= lines
+
+
+def test_closed_windows_match_a_brute_force_count(spark, tables_small):
+    import datetime as dt
+
+    lines = table(spark, tables_small, "product_imports").select("upload_id", "scanned_at", "source").distinct()
+    rows = lines.collect()
+    newest = max(r["scanned_at"] for r in rows)
+    watermark = newest - dt.timedelta(hours=6)
+    expected: dict = {}
+    for r in rows:
+        start = r["scanned_at"].replace(minute=0, second=0, microsecond=0)
+        if start + dt.timedelta(hours=1) < watermark:
+            expected[(start, r["source"])] = expected.get((start, r["source"]), 0) + 1
+    out = jobs.stream_import_volume_windows(spark, tables_small, lateness="6 hours").collect()
+    got = {(r["window_start"], r["source"]): r["n_lines"] for r in out
+           if r["window_end"] < watermark}
+    assert got == expected
+    assert all(r["window_end"] <= watermark for r in out)
