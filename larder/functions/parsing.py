@@ -57,10 +57,10 @@ def parse_number_text(text: Column) -> Column:
     )
 
 
-def number_status(text: Column, parsed: Column, low: float, high: float) -> Column:
-    """Classify a text field: ``null``, ``unparseable``, ``out_of_range`` or ``valid``."""
+def number_status(present: Column, parsed: Column, low: float, high: float) -> Column:
+    """Classify a field: ``null`` (no value given), ``unparseable``, ``out_of_range`` or ``valid``."""
     return (
-        F.when(text.isNull(), F.lit("null"))
+        F.when(~present, F.lit("null"))
         .when(parsed.isNull(), F.lit("unparseable"))
         .when(parsed.between(low, high), F.lit("valid"))
         .otherwise(F.lit("out_of_range"))

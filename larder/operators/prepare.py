@@ -174,25 +174,32 @@ def failed_names(values: Column, spec: FeatureSpec) -> Column:
 def check_counts(df: DataFrame, spec: FeatureSpec) -> DataFrame:
     """Per feature, how many values are NULL, unparseable text, out of range or valid.
 
-    One scan with all counters as conditional sums, then seven rows; the four counts of a feature
-    add up to the number of input rows.
+    One scan: each field is parsed once (behind the generator of :func:`materialized`, so the
+    optimizer cannot copy the parse into every comparison), classified, and all counters are
+    conditional counts of one aggregation. The four counts of a feature add up to the number of
+    input rows.
     """
-    statuses = []
-    for f in spec.features:
+    given, parsed = [], []
+    for i, f in enumerate(spec.features):
         source = find_column(df, f.name)
         if source is None:
-            value = F.lit(None).cast(DoubleType())
-            statuses.append(number_status(value, value, f.low, f.high).alias(f.name))
+            given.append(F.lit(False).alias(f"__given{i}"))
+            parsed.append(F.lit(None).cast(DoubleType()).alias(f"__parsed{i}"))
         else:
             raw = F.col(f"`{source}`")
-            parsed = to_feature(raw, df.schema[source].dataType)
-            statuses.append(number_status(raw, parsed, f.low, f.high).alias(f.name))
+            given.append(raw.isNotNull().alias(f"__given{i}"))
+            parsed.append(to_feature(raw, df.schema[source].dataType).alias(f"__parsed{i}"))
+    values = materialized(df, *given, *parsed)
+    statuses = [
+        number_status(F.col(f"__given{i}"), F.col(f"__parsed{i}"), f.low, f.high).alias(f.name)
+        for i, f in enumerate(spec.features)
+    ]
     aggs = [
         F.count_if(F.col(f.name) == s).alias(f"{f.name}__{s}")
         for f in spec.features
         for s in ("null", "unparseable", "out_of_range", "valid")
     ]
-    totals = df.select(*statuses).agg(*aggs)
+    totals = values.select(*statuses).agg(*aggs)
     rows = F.array(
         *[
             F.struct(
