@@ -16,36 +16,29 @@ from larder.operators.prepare import find_column, materialized
 from larder.spec import FeatureSpec
 
 
-def parsed_lines(imports: DataFrame, spec: FeatureSpec, keep: tuple[str, ...] = ()) -> DataFrame:
-    """``keep`` columns, the bigint key and every feature parsed from text, without range check.
-
-    Each field is parsed once, even when a later filter reads the parsed key.
-    """
-    feats = []
-    for name in spec.names:
-        source = find_column(imports, name)
-        text = F.col(f"`{source}`").cast("string") if source else F.lit(None).cast("string")
-        feats.append(parse_number_text(text).alias(name))
-    return materialized(imports, *[F.col(k) for k in keep], parse_key_text(F.col(spec.key)).alias(spec.key), *feats)
-
-
 def latest_per_key(imports: DataFrame, spec: FeatureSpec, extra: tuple[str, ...] = ("name",)) -> DataFrame:
     """Each key's line with the greatest ``uploaded_at``, ties to the greater ``upload_id``.
 
     Lines whose key does not parse are skipped. Values are parsed but not range-checked. The
-    winner is a per-key maximum of a struct ordered by ``(uploaded_at, upload_id)``, so a hot key
-    is reduced inside each map task before anything is shuffled.
+    winner is a per-key maximum of a struct ordered by ``(uploaded_at, upload_id)``, reduced
+    inside each map task before the shuffle, so a hot key never lands whole in one task. The
+    winner depends only on those two columns, so the nutrient text is reduced as it is and only
+    the winning line of each key is parsed.
     """
-    parsed = parsed_lines(imports, spec, keep=("upload_id", "uploaded_at", *extra))
-    line = F.struct("uploaded_at", "upload_id", *extra, *spec.names)
-    latest = (
-        parsed.where(F.col(spec.key).isNotNull())
-        .groupBy(spec.key)
-        .agg(F.max(line).alias("line"))
+    texts = []
+    for i, name in enumerate(spec.names):
+        source = find_column(imports, name)
+        text = F.col(f"`{source}`").cast("string") if source else F.lit(None).cast("string")
+        texts.append(text.alias(f"__text{i}"))
+    keyed = materialized(
+        imports, F.col("uploaded_at"), F.col("upload_id"), *[F.col(c) for c in extra], *texts,
+        parse_key_text(F.col(spec.key)).alias(spec.key),
     )
+    line = F.struct("uploaded_at", "upload_id", *extra, *[f"__text{i}" for i in range(len(spec))])
+    latest = keyed.where(F.col(spec.key).isNotNull()).groupBy(spec.key).agg(F.max(line).alias("line"))
     return latest.select(
         spec.key, "line.upload_id", "line.uploaded_at", *[f"line.{c}" for c in extra],
-        *[f"line.{n}" for n in spec.names],
+        *[parse_number_text(F.col(f"line.__text{i}")).alias(n) for i, n in enumerate(spec.names)],
     )
 
 
