@@ -114,3 +114,19 @@ def test_preview_is_the_first_five_of_the_batch(spark, tables_small):
     got = [tuple(r) for r in preview_assignments(spark, tables_small, T1).collect()]
     batch = sorted(tuple(r) for r in asg.batch(table(spark, tables_small, "scored_products"), T1).collect())
     assert got == batch[:5]
+
+
+def test_merge_in_place_is_repeatable(spark, tables_small, scratch_dir):
+    from larder.plans.imports import merge_into_table, merged_products
+    from tests.oracle import assert_same_rows
+
+    products = f"{scratch_dir}/raw_products"
+    table(spark, tables_small, "raw_products").write.parquet(products)
+    uploads = table(spark, tables_small, "product_imports")
+    expected = [tuple(r) for r in merged_products(table(spark, tables_small, "raw_products"), uploads).collect()]
+    first = merge_into_table(spark, products, uploads)
+    second = merge_into_table(spark, products, uploads)
+    assert first == second == len(expected)
+    merged = spark.read.parquet(products)
+    assert merged.select("id").distinct().count() == merged.count()
+    assert_same_rows([tuple(r) for r in merged.collect()], expected)
