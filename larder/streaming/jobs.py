@@ -7,8 +7,8 @@ checkpoint folder, so a stop and restart at any point neither skips nor repeats
   micro-batch exactly once through its own log;
 * the publish job stamps each micro-batch with one run time, remembered before anything is
   appended, and on a replay appends only the rows of that run the history still lacks;
-* the latest-line table is rewritten per micro-batch as a new version named by the batch id, so
-  a replayed batch rewrites the same version with the same rows;
+* the latest line per product lives in the state store of a streaming aggregation; each
+  micro-batch writes only the keys it changed, under its batch id, and readers merge them;
 * cluster counts are a streaming aggregation whose state lives in the checkpoint; every
   micro-batch replaces the small counts table.
 
@@ -155,13 +155,24 @@ def publish_stream(spark: SparkSession, files: str, history: str, state: str | N
     return _run(writer, available_now)
 
 
-def latest_versions(spark: SparkSession, table: str) -> DataFrame | None:
-    """The newest complete version of a versioned table (``<table>/v=<batch id>``), or None."""
-    versions = _read_or_none(spark, table)
-    if versions is None:
+def latest_table(spark: SparkSession, table: str, spec: FeatureSpec = NUTRIENTS) -> DataFrame | None:
+    """The current latest-line-per-key table: each key's greatest change, or None before any.
+
+    Changes are merged on read with the same ordering as the stream, ``(uploaded_at,
+    upload_id)``, so the result does not depend on the order changes were written in.
+    """
+    changes = _read_or_none(spark, f"{table}/changes")
+    if changes is None:
         return None
-    newest = versions.select(F.max("v")).first()[0]
-    return versions.where(F.col("v") == newest).drop("v")
+    return _merge_latest(changes.drop("batch"), spec)
+
+
+def _merge_latest(rows: DataFrame, spec: FeatureSpec) -> DataFrame:
+    """Keep one row per key: the greatest by ``(uploaded_at, upload_id)``."""
+    cols = [c for c in rows.columns if c != spec.key]
+    ordered = ["uploaded_at", "upload_id", *[c for c in cols if c not in ("uploaded_at", "upload_id")]]
+    best = rows.groupBy(spec.key).agg(F.max(F.struct(*ordered)).alias("r"))
+    return best.select(spec.key, *[F.col(f"r.{c}").alias(c) for c in cols])
 
 
 def latest_per_product_stream(spark: SparkSession, files: str, table: str | None = None,
@@ -170,38 +181,26 @@ def latest_per_product_stream(spark: SparkSession, files: str, table: str | None
     """Maintain the latest uploaded line per product key as lines arrive, in any order.
 
     A line replaces the stored one only if it is later by ``uploaded_at``, ties to the greater
-    ``upload_id``. Each micro-batch merges its own latest lines with the newest version of the
-    table and writes the result as version ``v=<batch id>``.
+    ``upload_id``. The streaming aggregation keeps every key's latest line in the checkpoint's
+    state store (one entry per product, however many lines arrive), and in update mode each
+    micro-batch emits only the keys it changed. Those rows are written to
+    ``<table>/changes/batch=<id>``, so a replayed micro-batch rewrites the same folder and a
+    micro-batch never rewrites rows it did not change; :func:`latest_table` reads the result.
     """
     table, checkpoint = _paths(spark, "stream-latest", table, checkpoint)
+    latest = imp.latest_per_key(read_stream(spark, files, max_files_per_trigger), spec)
 
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        incoming = imp.latest_per_key(batch, spec)
-        versions = _read_or_none(spark, table)
-        if versions is not None:
-            versions = versions.where(F.col("v") < batch_id)
-            newest = versions.select(F.max("v")).first()[0]
-            if newest is not None:
-                current = versions.where(F.col("v") == newest).drop("v")
-                incoming = _merge_latest(current.unionByName(incoming), spec)
-        write_snapshot(incoming, f"{table}/v={batch_id}")
+    def record(changed: DataFrame, batch_id: int) -> None:
+        write_snapshot(changed, f"{table}/changes/batch={batch_id}")
 
     writer = (
-        read_stream(spark, files, max_files_per_trigger)
-        .writeStream.foreachBatch(upsert)
+        latest.writeStream.outputMode("update")
+        .foreachBatch(record)
         .option("checkpointLocation", checkpoint)
     )
     return _run(writer, available_now), table
 
 
-def _merge_latest(rows: DataFrame, spec: FeatureSpec) -> DataFrame:
-    """Keep one row per key: the greatest by ``(uploaded_at, upload_id)``."""
-    cols = [c for c in rows.columns if c != spec.key]
-    ordered = ["uploaded_at", "upload_id", *[c for c in cols if c not in ("uploaded_at", "upload_id")]]
-    best = rows.groupBy(spec.key).agg(F.max(F.struct(*ordered)).alias("r"))
-    return best.select(spec.key, *[F.col(f"r.{c}").alias(c) for c in cols])
-
-
 def cluster_counts_stream(spark: SparkSession, files: str, table: str | None = None, checkpoint: str | None = None,
                           available_now: bool = True, max_files_per_trigger: int | None = None):
     """Running per-cluster counts of the assignment history; no row is dropped for lateness."""
@@ -274,7 +273,7 @@ def stream_cluster_counts(spark: SparkSession, root: str) -> DataFrame:
 def stream_latest_per_product(spark: SparkSession, root: str, spec: FeatureSpec = NUTRIENTS) -> DataFrame:
     """The continuously upserted latest-line-per-product table, at its newest version."""
     _, table = latest_per_product_stream(spark, table_files(root, PRODUCT_IMPORTS), spec=spec)
-    return latest_versions(spark, table)
+    return latest_table(spark, table, spec)
 
 
 def stream_import_volume_windows(spark: SparkSession, root: str, lateness: str = "61 days") -> DataFrame:
