@@ -67,6 +67,8 @@ class ModelLookup:
     ``<prefix>*`` directory directly under ``artifacts_root`` in plain character order.
     """
 
+    # The default model locations, in lookup order, then the folder of numbered models and the
+    # prefix of their directory names.
     defaults: tuple[str, ...] = ("data/out/kmeans_model_fast", "data/out/kmeans_model")
     artifacts_root: str = "artifacts/kmeans"
     prefix: str = "model_k"

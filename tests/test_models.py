@@ -261,3 +261,15 @@ def test_spread_is_euclidean_under_a_cosine_model(spark):
     out = {r["id"]: (r["cluster"], r["sqdist"]) for r in
            scoring.with_distance_to_own_centre(df, [F.col("a"), F.col("b")], model, ["id"]).collect()}
     assert out == {1: (0, 5.0), 2: (1, 1.0)}
+
+
+def test_fresh_scores_win_over_a_stale_cluster_column(spark, tables_small):
+    from larder.plans.common import prepared_products
+
+    model = named_model(spark, tables_small, "kmeans_model", PIPELINE_MODEL)
+    prepared = prepared_products(spark, tables_small)
+    stale = prepared.withColumn("cluster", F.lit(99))
+    fresh, mode = scoring_jobs.score_auto(stale, model)
+    assert mode == PIPELINE_MODEL
+    assert fresh.where(F.col("cluster") == 99).count() == 0
+    assert fresh.count() == prepared.count()

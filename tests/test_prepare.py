@@ -155,3 +155,13 @@ def test_prepared_rows_are_valid_and_stable(spark, values):
     assert sorted(map(tuple, twice), key=repr) == sorted(map(tuple, rows), key=repr)
     spread = prep.prepare_features(df.repartition(3), NUTRIENTS).collect()
     assert sorted(map(tuple, spread), key=repr) == sorted(map(tuple, rows), key=repr)
+
+
+def test_case_sensitive_sessions_match_names_exactly(spark):
+    spark.conf.set("spark.sql.caseSensitive", "true")
+    try:
+        df = spark.createDataFrame([(1, "5,5", "7")], "id bigint, FAT_100G string, fat_100g string")
+        row = prep.prepare_features(df, NUTRIENTS).first()
+    finally:
+        spark.conf.unset("spark.sql.caseSensitive")
+    assert row["fat_100g"] == 7.0
