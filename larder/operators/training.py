@@ -43,7 +43,6 @@ def _lloyd_step(vectors: DataFrame, model: CentroidModel):
             F.max_by(F.array(*[F.col(f"x{i}") for i in range(model.dim)]), F.col("d")).alias("far"),
             F.max("d").alias("far_d"),
         )
-        .limit(model.k + 1)
         .collect()
     )
     return {int(r["cluster"]): r for r in rows}

@@ -32,6 +32,8 @@ PIPELINE_MODEL = "pipeline_model"
 
 # Bound on what a model may bring to the driver and into a plan: centres times coordinates.
 MAX_MODEL_VALUES = 100_000
+# Bound on how many models one job scores side by side in a single plan.
+MAX_MODELS = 100
 
 
 @dataclass(frozen=True)
@@ -174,13 +176,10 @@ def load_registry_model(registry: DataFrame, centres: DataFrame, name: str,
 
 def pipeline_models(registry: DataFrame) -> list[str]:
     """Names of every loadable pipeline model in the registry, in name order."""
-    rows = (
-        registry.where((F.col("model_kind") == PIPELINE_MODEL) & F.col("is_directory"))
-        .select("model_name")
-        .orderBy("model_name")
-        .limit(1000)
-        .collect()
-    )
+    names = registry.where((F.col("model_kind") == PIPELINE_MODEL) & F.col("is_directory")).select("model_name")
+    rows = names.orderBy("model_name").limit(MAX_MODELS + 1).collect()
+    if len(rows) > MAX_MODELS:
+        raise ValueError(f"more than {MAX_MODELS} pipeline models are registered; score them in groups")
     return [r[0] for r in rows]
 
 
@@ -212,13 +211,16 @@ def save_centroid_model(spark: SparkSession, path: str, model: CentroidModel) ->
 def load_saved_model(spark: SparkSession, path: str) -> CentroidModel:
     """Load a model saved by :func:`save_centroid_model`, or a k-means model saved by Spark ML."""
     try:
-        meta = {r["key"]: r["value"] for r in spark.read.parquet(f"{path}/meta").limit(100).collect()}
+        meta = {r["key"]: r["value"] for r in spark.read.parquet(f"{path}/meta").collect()}
     except Exception:
         meta = None
     if meta is not None:
         k = int(meta["k"])
+        _check_size(k, 1, path)
         rows = spark.read.parquet(f"{path}/centres").limit(k + 1).collect()
         by_index = {int(r["cluster"]): tuple(float(v) for v in r["center"]) for r in rows}
+        if sorted(by_index) != list(range(k)):
+            raise ValueError(f"model at {path} declares {k} centres but stores clusters {sorted(by_index)}")
         _check_size(k, len(by_index.get(0, ())), path)
         return CentroidModel(
             name=meta.get("model_name") or path.rstrip("/").rsplit("/", 1)[-1],
