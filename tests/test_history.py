@@ -13,6 +13,7 @@ T3 = dt.datetime(2026, 3, 1)
 
 
 def test_share_drift_with_one_run(spark):
+    # A history made up for the test: one run.
     h = spark.createDataFrame([(1, 0, T1), (2, 0, T1), (3, 1, T1), (4, 2, T1)], SCHEMA)
     rows = {r["cluster"]: r for r in hist.share_drift(h).collect()}
     assert rows[0]["share_latest"] == 0.5 and rows[1]["share_latest"] == 0.25
@@ -20,6 +21,7 @@ def test_share_drift_with_one_run(spark):
 
 
 def test_share_drift_uses_the_two_latest_runs_and_fills_absent_clusters(spark):
+    # A history made up for the test: three runs, clusters that appear and vanish.
     h = spark.createDataFrame(
         [(1, 5, T1), (1, 0, T2), (2, 1, T2), (1, 0, T3), (2, 0, T3), (3, 2, T3), (4, 2, T3)], SCHEMA
     )
@@ -28,6 +30,7 @@ def test_share_drift_uses_the_two_latest_runs_and_fills_absent_clusters(spark):
 
 
 def test_transitions_and_changes(spark):
+    # A history made up for the test.
     h = spark.createDataFrame(
         [(1, 0, T1), (1, 1, T2), (1, 1, T3), (2, 3, T2), (3, 2, T1), (3, 2, T3)], SCHEMA
     )

@@ -14,6 +14,7 @@ from larder.functions.parsing import parse_key_text, parse_number_text
 from larder.operators import prepare as prep
 from larder.spec import NUTRIENTS
 
+# Typed-in numbers made up for the test, with the value each must parse to.
 NUMBER_CASES = [
     ("12,5", 12.5), ("12.5", 12.5), (" 7,25 ", 7.25), ("1,234", 1.234), (",5", 0.5), ("5,", 5.0),
     ("+3", 3.0), ("1,5e1", 15.0), ("1,234.5", None), ("1.234,5", None), ("1 234", None), ("", None),
@@ -22,6 +23,7 @@ NUMBER_CASES = [
     ("NaN", math.nan), ("Infinity", math.inf), ("-inf", -math.inf), ("1e999", math.inf), ("\t4\n", 4.0),
 ]
 
+# Typed-in product keys made up for the test, with the key each must give.
 KEY_CASES = [
     ("12", 12), (" 12 ", 12), ("12.7", 12), ("-12.7", -12), (".5", 0), ("12.0", 12), ("-3.9", -3),
     ("4000000000006.0", 4000000000006), ("1e2", None), ("abc", None), ("", None), (None, None),
@@ -69,7 +71,8 @@ def test_numeric_keys_truncate_and_reject_nan(spark):
     assert got == [1, None, -2, None]
 
 
-# Range boundaries: a kept row, inclusive bounds, all-NULL and junk rows, NaN and infinity.
+# Products made up for the test: a kept row, inclusive bounds, all-NULL and junk rows, NaN and
+# infinity.
 BOUNDARY_ROWS = [
     (1, "250,5", "3,2"), (2, "4000", "100"), (3, "0", "0"), (4, "4000,1", "1"), (5, "10", "-0,1"),
     (6, None, None), (7, "n/a", ""), (8, "1,234.5", "<0,5"), (9, "NaN", "1"), (10, "1", "Infinity"),

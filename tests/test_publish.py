@@ -21,6 +21,7 @@ def rows_of(df):
 
 
 def test_cluster_column_resolution(spark):
+    # Scored rows made up for the test, in the shapes a scoring run may leave.
     both = spark.createDataFrame([(1, None, 3), (2, 4, 5)], "id bigint, cluster int, prediction int")
     assert rows_of(asg.assignments(both)) == [(1, None), (2, 4)]
     pred = spark.createDataFrame([(1, 3)], "id bigint, prediction int")
@@ -101,6 +102,7 @@ def test_refresh_with_nothing_prepared_publishes_nothing(spark, tables_small, sc
     history = f"{scratch_dir}/history"
     old = table(spark, tables_small, "assignment_history")
     old.write.parquet(history)
+    # A product made up for the test whose only row fails the range check.
     raw = spark.createDataFrame([(1, "x", -5.0, 1.0, 1.0)],
                                 "id bigint, name string, energy_100g double, fat_100g double, sugars_100g double")
     report = publish.refresh(spark, raw, default_model(spark, tables_small), history, T1, f"{scratch_dir}/work")
