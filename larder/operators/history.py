@@ -171,6 +171,27 @@ def integrity(history: DataFrame) -> DataFrame:
     )
 
 
+def latest_run_coverage(prepared: DataFrame, history: DataFrame) -> DataFrame:
+    """``processed_at, n_prepared, n_published, share_published`` for the most recent run.
+
+    ``n_published`` counts the non-NULL prepared ids that the run assigned; the share is NULL
+    when nothing is prepared. The run time comes from a scalar subquery that reads only the
+    ``processed_at`` column.
+    """
+    newest = history.select(F.max("processed_at")).scalar()
+    ran = history.where(F.col("processed_at") == newest).select("id").distinct().withColumn("ran", F.lit(True))
+    ids = prepared.select("id").where(F.col("id").isNotNull())
+    flagged = ids.join(ran, "id", "left")
+    return flagged.agg(
+        F.count(F.lit(1)).alias("n_prepared"), F.count_if(F.col("ran").isNotNull()).alias("n_published")
+    ).select(
+        newest.alias("processed_at"),
+        "n_prepared",
+        "n_published",
+        F.when(F.col("n_prepared") > 0, F.col("n_published") / F.col("n_prepared")).alias("share_published"),
+    )
+
+
 def orphans(history: DataFrame, products: DataFrame) -> DataFrame:
     """History ids absent from ``products``: ``id, n_rows, last_at``.
 

@@ -171,6 +171,23 @@ def failed_names(values: Column, spec: FeatureSpec) -> Column:
     return F.filter(flagged, lambda x: x.isNotNull())
 
 
+def quality_by(df: DataFrame, spec: FeatureSpec, by: str) -> DataFrame:
+    """Per value of ``by``: lines, lines kept and rejected by preparation, lines without a usable key.
+
+    One scan; each field is parsed once and the range check reads the parsed array.
+    """
+    parsed = materialized(
+        df, F.col(by), key_column(df, spec).alias(spec.key), F.array(*feature_columns(df, spec)).alias("__features")
+    )
+    flags = parsed.select(by, in_range(F.col("__features"), spec).alias("kept"), F.col(spec.key).isNull().alias("bad"))
+    return flags.groupBy(by).agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count_if("kept").alias("n_kept"),
+        F.count_if(~F.col("kept")).alias("n_rejected"),
+        F.count_if("bad").alias("n_bad_key"),
+    )
+
+
 def check_counts(df: DataFrame, spec: FeatureSpec) -> DataFrame:
     """Per feature, how many values are NULL, unparseable text, out of range or valid.
 

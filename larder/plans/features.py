@@ -89,6 +89,14 @@ def product_check_counts(spark: SparkSession, root: str, spec: FeatureSpec = NUT
     return prep.check_counts(table(spark, root, RAW_PRODUCTS), spec)
 
 
+def import_source_quality(spark: SparkSession, root: str, spec: FeatureSpec = NUTRIENTS) -> DataFrame:
+    """Per upload channel: lines, lines kept and rejected by preparation, lines without a usable key.
+
+    Every line counts, re-delivered copies included, as preparation sees them.
+    """
+    return prep.quality_by(uploaded_lines(spark, root), spec, "source")
+
+
 def malformed_import_keys(spark: SparkSession, root: str) -> DataFrame:
     """Uploaded lines whose key text cannot become a 64-bit key: ``upload_id, id`` as given."""
     imports = uploaded_lines(spark, root)
@@ -142,6 +150,7 @@ __all__ = [
     "feature_check_counts",
     "feature_completeness",
     "feature_summary",
+    "import_source_quality",
     "fit_imputer",
     "fit_scaler",
     "malformed_import_keys",

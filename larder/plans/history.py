@@ -87,6 +87,11 @@ def unpublished_products(spark: SparkSession, root: str, spec: FeatureSpec = NUT
     return hist.never_published(prepared_products(spark, root, spec), _history(spark, root))
 
 
+def latest_run_coverage(spark: SparkSession, root: str, spec: FeatureSpec = NUTRIENTS) -> DataFrame:
+    """How many valid prepared products the most recent publish run assigned, and their share."""
+    return hist.latest_run_coverage(prepared_products(spark, root, spec), _history(spark, root))
+
+
 def orphan_assignments(spark: SparkSession, root: str) -> DataFrame:
     """Published ids that no longer exist in the product table."""
     return hist.orphans(_history(spark, root), table(spark, root, RAW_PRODUCTS))
