@@ -168,3 +168,24 @@ def test_case_sensitive_sessions_match_names_exactly(spark):
     finally:
         spark.conf.unset("spark.sql.caseSensitive")
     assert row["fat_100g"] == 7.0
+
+
+def test_step_operators_compose_to_preparation(spark):
+    # Products made up for the test, with a text key, text features and an extra column.
+    df = spark.createDataFrame(
+        [(" 12.7 ", "x", "250,5", "3,2"), ("abc", "y", "5000", "1"), ("7", "z", None, "n/a")],
+        "id string, name string, energy_100g string, fat_100g string",
+    )
+    stepped = prep.select_features(
+        prep.filter_valid_ranges(
+            prep.add_missing_columns(prep.parse_decimal_comma(prep.cast_key(df, NUTRIENTS),
+                                                              ["energy_100g", "fat_100g"]), NUTRIENTS),
+            NUTRIENTS,
+        ),
+        NUTRIENTS,
+    )
+    assert stepped.columns == ["id", *NUTRIENTS.names]
+    assert sorted(map(tuple, stepped.collect()), key=repr) == sorted(
+        map(tuple, prep.prepare_features(df, NUTRIENTS).collect()), key=repr
+    )
+    assert {r["id"] for r in stepped.collect()} == {12, 7}
