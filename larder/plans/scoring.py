@@ -169,6 +169,11 @@ def model_agreement(spark: SparkSession, root: str, model_a: str = "kmeans_model
     return diagnostics.agreement(prepared_products(spark, root, spec), spec, a, b)
 
 
+def model_registry_check(spark: SparkSession, root: str, spec: FeatureSpec = NUTRIENTS) -> DataFrame:
+    """Whether each registered model can be loaded and applied to the feature contract."""
+    return model_store.registry_check(registry(spark, root), centres(spark, root), len(spec))
+
+
 def centre_distances(spark: SparkSession, root: str) -> DataFrame:
     """Euclidean distance between every pair of centres of each saved model."""
     return diagnostics.centre_pairs(centres(spark, root))

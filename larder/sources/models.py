@@ -174,6 +174,41 @@ def load_registry_model(registry: DataFrame, centres: DataFrame, name: str,
     )
 
 
+def registry_check(registry: DataFrame, centres: DataFrame, dim: int) -> DataFrame:
+    """Per registry entry: ``model_name, model_kind, k, n_centres, n_bad_centres, loadable``.
+
+    ``n_centres`` counts the distinct stored cluster indexes inside ``0 .. k-1``;
+    ``n_bad_centres`` those whose centre is not ``dim`` finite numbers. A model is loadable when
+    its location is a directory, all ``k`` centres are stored and sound, and a pipeline model has
+    ``dim`` fill values and ``dim`` non-zero divisors. Repeated centre rows count once.
+    """
+    stored = centres.dropDuplicates(["model_name", "cluster"])
+    bad = (F.size("center") != dim) | F.exists("center", lambda x: x.isNull() | F.isnan(x))
+    per_model = stored.groupBy("model_name").agg(
+        F.collect_set("cluster").alias("__clusters"), F.count_if(bad).alias("n_bad_centres")
+    )
+    entries = registry.join(per_model, "model_name", "left")
+    in_range = F.filter(F.coalesce("__clusters", F.array().cast("array<int>")),
+                        lambda c: (c >= 0) & (c < F.col("k")))
+    n_centres = F.size(in_range).cast("bigint")
+    n_bad = F.coalesce(F.col("n_bad_centres"), F.lit(0)).cast("bigint")
+    sound_pipeline = (
+        (F.size("fill_values") == dim)
+        & (F.size("scale") == dim)
+        & ~F.exists("scale", lambda x: x.isNull() | (x == 0))
+    )
+    loadable = (
+        F.col("is_directory")
+        & (n_centres == F.col("k"))
+        & (n_bad == 0)
+        & ((F.col("model_kind") == KMEANS_MODEL) | ((F.col("model_kind") == PIPELINE_MODEL) & sound_pipeline))
+    )
+    return entries.select(
+        "model_name", "model_kind", "k", n_centres.alias("n_centres"), n_bad.alias("n_bad_centres"),
+        F.coalesce(loadable, F.lit(False)).alias("loadable"),
+    )
+
+
 def pipeline_models(registry: DataFrame) -> list[str]:
     """Names of every loadable pipeline model in the registry, in name order."""
     names = registry.where((F.col("model_kind") == PIPELINE_MODEL) & F.col("is_directory")).select("model_name")
