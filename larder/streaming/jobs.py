@@ -122,30 +122,37 @@ def _read_or_none(spark: SparkSession, path: str, schema: StructType | None = No
         return None
 
 
+def publish_increment(spark: SparkSession, batch: DataFrame, batch_id: int, history: str, state: str) -> int:
+    """Publish one micro-batch as one run; safe to repeat for the same ``batch_id``.
+
+    The run time is looked up in ``<state>/run_times`` and recorded there before any row is
+    appended, so a replay after a failure stamps the same time and appends only the rows of
+    that run the history lacks. Returns the number of rows appended.
+    """
+    run_times = f"{state}/run_times"
+    known = _read_or_none(spark, run_times, RUN_TIMES)
+    row = known.where(F.col("batch_id") == batch_id).first() if known is not None else None
+    if row is not None:
+        at = row["at"].replace(tzinfo=dt.timezone.utc) if row["at"].tzinfo is None else row["at"]
+    else:
+        at = run_time()
+        append_rows(spark.createDataFrame([(batch_id, at)], RUN_TIMES), run_times)
+    rows = asg.batch(batch, at).checkpoint(eager=True)
+    existing = _read_or_none(spark, history, HISTORY_SCHEMA)
+    missing = rows if existing is None else asg.missing_from_run(rows, existing, at)
+    appended = append_rows(missing, history)
+    log.info("micro-batch %d published %d rows at %s", batch_id, appended, at.isoformat())
+    return appended
+
+
 def publish_stream(spark: SparkSession, files: str, history: str, state: str | None = None,
                    checkpoint: str | None = None, available_now: bool = True,
                    max_files_per_trigger: int | None = None):
-    """Publish scored rows continuously: each micro-batch is one run with one run time.
-
-    The run time of a micro-batch is recorded in ``<state>/run_times`` before its rows are
-    appended, so a replayed micro-batch keeps its run time and appends only what is missing.
-    """
+    """Publish scored rows continuously: each micro-batch is one run with one run time."""
     state, checkpoint = _paths(spark, "stream-publish", state, checkpoint)
-    run_times = f"{state}/run_times"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        known = _read_or_none(spark, run_times, RUN_TIMES)
-        row = known.where(F.col("batch_id") == batch_id).first() if known is not None else None
-        if row is not None:
-            at = row["at"].replace(tzinfo=dt.timezone.utc) if row["at"].tzinfo is None else row["at"]
-        else:
-            at = run_time()
-            append_rows(spark.createDataFrame([(batch_id, at)], RUN_TIMES), run_times)
-        rows = asg.batch(batch, at).checkpoint(eager=True)
-        existing = _read_or_none(spark, history, HISTORY_SCHEMA)
-        missing = rows if existing is None else asg.missing_from_run(rows, existing, at)
-        appended = append_rows(missing, history)
-        log.info("micro-batch %d published %d rows at %s", batch_id, appended, at.isoformat())
+        publish_increment(spark, batch, batch_id, history, state)
 
     writer = (
         read_stream(spark, files, max_files_per_trigger)
@@ -155,18 +162,6 @@ def publish_stream(spark: SparkSession, files: str, history: str, state: str | N
     return _run(writer, available_now)
 
 
-def latest_table(spark: SparkSession, table: str, spec: FeatureSpec = NUTRIENTS) -> DataFrame | None:
-    """The current latest-line-per-key table: each key's greatest change, or None before any.
-
-    Changes are merged on read with the same ordering as the stream, ``(uploaded_at,
-    upload_id)``, so the result does not depend on the order changes were written in.
-    """
-    changes = _read_or_none(spark, f"{table}/changes")
-    if changes is None:
-        return None
-    return _merge_latest(changes.drop("batch"), spec)
-
-
 def _merge_latest(rows: DataFrame, spec: FeatureSpec) -> DataFrame:
     """Keep one row per key: the greatest by ``(uploaded_at, upload_id)``."""
     cols = [c for c in rows.columns if c != spec.key]

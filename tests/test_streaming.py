@@ -128,3 +128,20 @@ def test_closed_windows_match_a_brute_force_count(spark, tables_small):
            if r["window_end"] < watermark}
     assert got == expected
     assert all(r["window_end"] <= watermark for r in out)
+
+
+def test_replayed_publish_increment_completes_the_run_once(spark, tables_small, scratch_dir):
+    import datetime as dt
+
+    from larder.operators import assignments as asg
+
+    scored = table(spark, tables_small, "scored_products")
+    history, state = f"{scratch_dir}/history", f"{scratch_dir}/state"
+    at = dt.datetime(2027, 1, 1, 6, 0, 0, tzinfo=dt.timezone.utc)
+    # The state a failure leaves behind: run time recorded, half of the batch appended.
+    spark.createDataFrame([(0, at)], jobs.RUN_TIMES).write.parquet(f"{state}/run_times")
+    batch = asg.batch(scored, at)
+    batch.where(F.col("id") % 2 == 0).write.parquet(history)
+    jobs.publish_increment(spark, scored, 0, history, state)
+    assert jobs.publish_increment(spark, scored, 0, history, state) == 0
+    same(spark.read.parquet(history), batch)
