@@ -162,6 +162,51 @@ def publish_stream(spark: SparkSession, files: str, history: str, state: str | N
     return _run(writer, available_now)
 
 
+def latest_table(spark: SparkSession, table: str, spec: FeatureSpec = NUTRIENTS) -> DataFrame | None:
+    """The current latest-line-per-key table, or None before any change.
+
+    The newest compacted snapshot (if any) is merged with the changes written after it, with the
+    same ordering as the stream, ``(uploaded_at, upload_id)``, so the result does not depend on
+    the order changes were written in.
+    """
+    snapshots = _read_or_none(spark, f"{table}/snapshots")
+    upto = snapshots.select(F.max("upto")).first()[0] if snapshots is not None else None
+    changes = _read_or_none(spark, f"{table}/changes")
+    parts = []
+    if upto is not None:
+        parts.append(snapshots.where(F.col("upto") == upto).drop("upto"))
+    if changes is not None:
+        newer = changes if upto is None else changes.where(F.col("batch") > upto)
+        parts.append(newer.drop("batch"))
+    if not parts:
+        return None
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    return _merge_latest(rows, spec)
+
+
+def compact_latest(spark: SparkSession, table: str, spec: FeatureSpec = NUTRIENTS) -> int | None:
+    """Fold every change written so far into one snapshot, ``<table>/snapshots/upto=<batch>``.
+
+    Later reads start from the snapshot and merge only newer changes. Nothing is deleted; the
+    snapshot of a given batch is rewritten identically if compaction runs again. Returns the
+    batch id the snapshot covers, or None when there is nothing to compact.
+    """
+    changes = _read_or_none(spark, f"{table}/changes")
+    if changes is None:
+        return None
+    upto = changes.select(F.max("batch")).first()[0]
+    snapshots = _read_or_none(spark, f"{table}/snapshots")
+    base = None
+    if snapshots is not None:
+        done = snapshots.where(F.col("upto") <= upto).select(F.max("upto")).first()[0]
+        if done is not None:
+            base = snapshots.where(F.col("upto") == done).drop("upto")
+            changes = changes.where(F.col("batch") > done)
+    rows = changes.drop("batch") if base is None else base.unionByName(changes.drop("batch"))
+    write_snapshot(_merge_latest(rows, spec), f"{table}/snapshots/upto={upto}")
+    return int(upto)
+
+
 def _merge_latest(rows: DataFrame, spec: FeatureSpec) -> DataFrame:
     """Keep one row per key: the greatest by ``(uploaded_at, upload_id)``."""
     cols = [c for c in rows.columns if c != spec.key]

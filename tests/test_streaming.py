@@ -72,6 +72,10 @@ def test_latest_table_and_scores_survive_restarts(spark, tables_small, scratch_d
             f"{landing}/product_imports-{i:03d}.parquet")
         jobs.latest_per_product_stream(spark, files, latest, lck)
         jobs.score_imports_stream(spark, files, model, scored, sck)
+        if i == 1:
+            assert jobs.compact_latest(spark, latest) is not None
+    same(jobs.latest_table(spark, latest), imp.latest_per_key(source, NUTRIENTS))
+    jobs.compact_latest(spark, latest)
     same(jobs.latest_table(spark, latest), imp.latest_per_key(source, NUTRIENTS))
     want = scoring.score_prepared(prep.prepare_features(source, NUTRIENTS, keep=("upload_id",)), NUTRIENTS, model,
                                   keep=("upload_id", "id"))
