@@ -122,6 +122,10 @@ def _read_or_none(spark: SparkSession, path: str, schema: StructType | None = No
         return None
 
 
+def _utc(at: dt.datetime) -> dt.datetime:
+    return at.replace(tzinfo=dt.timezone.utc) if at.tzinfo is None else at
+
+
 def publish_increment(spark: SparkSession, batch: DataFrame, batch_id: int, history: str, state: str) -> int:
     """Publish one micro-batch as one run; safe to repeat for the same ``batch_id``.
 
@@ -133,9 +137,13 @@ def publish_increment(spark: SparkSession, batch: DataFrame, batch_id: int, hist
     known = _read_or_none(spark, run_times, RUN_TIMES)
     row = known.where(F.col("batch_id") == batch_id).first() if known is not None else None
     if row is not None:
-        at = row["at"].replace(tzinfo=dt.timezone.utc) if row["at"].tzinfo is None else row["at"]
+        at = _utc(row["at"])
     else:
         at = run_time()
+        last = known.select(F.max("at")).first()[0] if known is not None else None
+        if last is not None and at <= _utc(last):
+            # Run times are whole seconds; two micro-batches within one second must not share one.
+            at = _utc(last) + dt.timedelta(seconds=1)
         append_rows(spark.createDataFrame([(batch_id, at)], RUN_TIMES), run_times)
     rows = asg.batch(batch, at).checkpoint(eager=True)
     existing = _read_or_none(spark, history, HISTORY_SCHEMA)

@@ -132,3 +132,10 @@ def test_merge_in_place_is_repeatable(spark, tables_small, scratch_dir):
     merged = spark.read.parquet(products)
     assert merged.select("id").distinct().count() == merged.count()
     assert_same_rows([tuple(r) for r in merged.collect()], expected)
+
+
+def test_publishing_twice_at_one_time_is_refused(spark, tables_small, scratch_dir):
+    history = f"{scratch_dir}/history"
+    publish.publish_assignments(spark, tables_small, T1, history)
+    with pytest.raises(ValueError, match="already holds a run"):
+        publish.publish_assignments(spark, tables_small, T1, history)

@@ -149,3 +149,16 @@ def test_replayed_publish_increment_completes_the_run_once(spark, tables_small,
     jobs.publish_increment(spark, scored, 0, history, state)
     assert jobs.publish_increment(spark, scored, 0, history, state) == 0
     same(spark.read.parquet(history), batch)
+
+
+def test_micro_batches_in_one_second_get_distinct_run_times(spark, tables_small, scratch_dir):
+    scored = table(spark, tables_small, "scored_products")
+    history, state = f"{scratch_dir}/history", f"{scratch_dir}/state"
+    jobs.publish_increment(spark, scored, 0, history, state)
+    jobs.publish_increment(spark, scored, 1, history, state)
+    published = spark.read.parquet(history)
+    runs = published.select("processed_at").distinct().count()
+    assert runs == 2
+    from larder.operators import history as hist
+
+    assert hist.integrity(published).first()["n_repeated_keys"] == 0
