@@ -53,9 +53,14 @@ def table_files(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}*.parquet"
 
 
-def read_stream(spark: SparkSession, files: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream over the Parquet files matching ``files``, oldest first, with their own schema."""
-    schema = spark.read.parquet(files).schema
+def read_stream(spark: SparkSession, files: str, max_files_per_trigger: int | None = None,
+                schema: StructType | None = None) -> DataFrame:
+    """A stream over the Parquet files matching ``files``, oldest first.
+
+    Without ``schema`` the schema is read from the files present at start; pass it for a
+    landing folder too large to list up front.
+    """
+    schema = schema or spark.read.parquet(files).schema
     reader = spark.readStream.schema(schema).option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
