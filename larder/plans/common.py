@@ -12,7 +12,7 @@ import tempfile
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.operators import prepare as prep
-from larder.session import CHECKPOINT_SETTING, run_folder
+from larder.session import CHECKPOINT_SETTING, context_checkpoint_dir, run_folder
 from larder.sources.models import (
     PIPELINE_MODEL,
     CentroidModel,
@@ -39,8 +39,8 @@ def scratch(spark: SparkSession, label: str) -> str:
     A local session that names no checkpoint folder gets a fresh one of its own, since there
     every task runs on this machine; any other session must name a shared folder.
     """
-    has_dir = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    if not has_dir and spark.sparkContext.master.startswith("local"):
+    has_dir = spark.conf.get(CHECKPOINT_SETTING, None) or context_checkpoint_dir(spark)
+    if not has_dir and spark.conf.get("spark.master", "").startswith("local"):
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="larder-checkpoints-"))
     return run_folder(spark, label)
 

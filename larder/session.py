@@ -15,9 +15,17 @@ from pyspark.sql import SparkSession
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
+def context_checkpoint_dir(spark: SparkSession) -> str | None:
+    """The checkpoint folder set on the session's context, or None (also for remote sessions)."""
+    try:
+        return spark.sparkContext.getCheckpointDir()
+    except Exception:
+        return None
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder the session names; an error when it names none."""
-    root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get(CHECKPOINT_SETTING, None) or context_checkpoint_dir(spark)
     if not root:
         raise RuntimeError(
             f"{CHECKPOINT_SETTING} is not set: name a folder every executor can reach, "
