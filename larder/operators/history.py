@@ -198,7 +198,7 @@ def orphans(history: DataFrame, products: DataFrame) -> DataFrame:
     The history is reduced to one row per id before the anti join, and both sides are then
     partitioned by id, so the join adds no shuffle of the aggregate.
     """
-    per_id = history.groupBy("id").agg(
+    per_id = history.where(F.col("id").isNotNull()).groupBy("id").agg(
         F.count(F.lit(1)).alias("n_rows"), F.max("processed_at").alias("last_at")
     )
     return per_id.join(products.select("id"), "id", "left_anti")
