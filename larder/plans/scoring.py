@@ -33,23 +33,31 @@ from larder.sources.tables import read_first_existing, write_snapshot
 from larder.spec import NUTRIENTS, FeatureSpec
 
 
-def dispatch_mode(columns: Sequence[str], model_kind: str | None, spec: FeatureSpec = NUTRIENTS) -> str | None:
+def dispatch_mode(columns: Sequence[str], model_kind: str | None, spec: FeatureSpec = NUTRIENTS,
+                  case_sensitive: bool = False) -> str | None:
     """How a dataset with ``columns`` is scored by a model of ``model_kind``; None if it cannot be.
 
     Assembled ``features`` go to a centres-only model; any raw contract feature goes to a pipeline
-    model.
+    model. Names compare as ``case_sensitive`` says (Spark's default ignores case).
     """
-    lowered = {c.lower() for c in columns}
-    if "features" in lowered and model_kind == KMEANS_MODEL:
+    def fold(name: str) -> str:
+        return name if case_sensitive else name.lower()
+
+    present = {fold(c) for c in columns}
+    if fold("features") in present and model_kind == KMEANS_MODEL:
         return KMEANS_MODEL
-    if any(n.lower() in lowered for n in spec.names) and model_kind == PIPELINE_MODEL:
+    if any(fold(n) in present for n in spec.names) and model_kind == PIPELINE_MODEL:
         return PIPELINE_MODEL
     return None
 
 
+def _case_sensitive(spark: SparkSession) -> bool:
+    return spark.conf.get("spark.sql.caseSensitive", "false").lower() == "true"
+
+
 def score_auto(df: DataFrame, model: CentroidModel, spec: FeatureSpec = NUTRIENTS) -> tuple[DataFrame, str]:
     """Score ``df`` the way its columns and the model's kind allow; return rows and the mode."""
-    mode = dispatch_mode(df.columns, model.kind, spec)
+    mode = dispatch_mode(df.columns, model.kind, spec, _case_sensitive(df.sparkSession))
     if mode is None:
         raise ValueError(
             f"cannot score columns {df.columns} with {model.kind} {model.name!r}: expected 'features' "
@@ -69,7 +77,7 @@ def score_with_saved_model(spark: SparkSession, df: DataFrame, model_dir: str,
     for registry models: ``features`` for a k-means model, raw contract features for a pipeline.
     """
     model, kind = model_store.load_spark_ml(spark, model_dir)
-    mode = dispatch_mode(df.columns, kind, spec)
+    mode = dispatch_mode(df.columns, kind, spec, _case_sensitive(spark))
     if mode is None:
         raise ValueError(
             f"cannot score columns {df.columns} with the {kind} at {model_dir}: expected 'features' for a "
@@ -99,7 +107,8 @@ def score_dispatch_mode(spark: SparkSession, root: str, model: str | None = None
         model = model_store.choose_model(reg)["model_name"]
     kind_row = reg.where(F.col("model_name") == model).select("model_kind").first()
     kind = kind_row[0] if kind_row else None
-    rows = [(name, dispatch_mode(table(spark, root, name).columns, kind, spec)) for name in datasets]
+    rows = [(name, dispatch_mode(table(spark, root, name).columns, kind, spec, _case_sensitive(spark)))
+            for name in datasets]
     schema = StructType([StructField("dataset", StringType(), False), StructField("mode", StringType(), True)])
     return spark.createDataFrame(rows, schema)
 

@@ -139,3 +139,9 @@ def test_publishing_twice_at_one_time_is_refused(spark, tables_small, scratch_di
     publish.publish_assignments(spark, tables_small, T1, history)
     with pytest.raises(ValueError, match="already holds a run"):
         publish.publish_assignments(spark, tables_small, T1, history)
+
+
+def test_upper_case_columns_from_a_database_resolve(spark):
+    # Scored rows made up for the test, named as an upper-casing database returns them.
+    scored = spark.createDataFrame([(1, 3), (2, 4)], "ID bigint, PREDICTION int")
+    assert rows_of(asg.assignments(scored)) == [(1, 3), (2, 4)]
