@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from larder.operators import assignments as asg
@@ -145,3 +147,34 @@ def test_upper_case_columns_from_a_database_resolve(spark):
     # Scored rows made up for the test, named as an upper-casing database returns them.
     scored = spark.createDataFrame([(1, 3), (2, 4)], "ID bigint, PREDICTION int")
     assert rows_of(asg.assignments(scored)) == [(1, 3), (2, 4)]
+
+
+scored_rows = st.lists(
+    st.tuples(st.one_of(st.none(), st.integers(1, 6)), st.one_of(st.none(), st.integers(0, 3))),
+    min_size=0, max_size=25,
+)
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(scored_rows)
+def test_history_rules_match_brute_force(spark, rows):
+    # Scored rows generated for the test.
+    df = spark.createDataFrame(rows, "id bigint, prediction int")
+    counts: dict = {}
+    for i, _ in rows:
+        if i is not None:
+            counts[i] = counts.get(i, 0) + 1
+
+    def problem(i, c):
+        if i is None:
+            return "null_id"
+        if counts[i] > 1:
+            return "repeated_id"
+        if c is None:
+            return "null_cluster"
+        return None
+
+    want = sorted(((i, c, problem(i, c)) for i, c in rows), key=repr)
+    got = sorted((tuple(r) for r in asg.with_problems(asg.assignments(df)).collect()), key=repr)
+    spread = sorted((tuple(r) for r in asg.with_problems(asg.assignments(df.repartition(3))).collect()), key=repr)
+    assert got == want == spread
