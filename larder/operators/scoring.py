@@ -122,16 +122,20 @@ def score_with_spark_ml(df: DataFrame, model, kind: str, key: str = "id") -> Dat
 
 
 def runner_up(df: DataFrame, xs: Sequence[Column], model: CentroidModel, keep: Sequence[str]) -> DataFrame:
-    """Nearest and second-nearest centres with their Euclidean distances ``d1 <= d2``."""
+    """Nearest and second-nearest centres with their Euclidean distances ``d1 <= d2``.
+
+    With a single centre the runner-up and ``d2`` are NULL.
+    """
     if model.distance != EUCLIDEAN:
         raise ValueError("runner-up distances are Euclidean; the model must be Euclidean")
     ranked = ranked_centres([squared_distance(xs, c) for c in model.centres])
+    first, second = F.get(F.col("__ranked"), 0), F.get(F.col("__ranked"), 1)
     return df.select(*keep, ranked.alias("__ranked")).select(
         *keep,
-        F.col("__ranked")[0]["cluster"].cast(IntegerType()).alias("cluster"),
-        F.col("__ranked")[1]["cluster"].cast(IntegerType()).alias("runner_up"),
-        F.sqrt(F.col("__ranked")[0]["d"]).alias("d1"),
-        F.sqrt(F.col("__ranked")[1]["d"]).alias("d2"),
+        first["cluster"].cast(IntegerType()).alias("cluster"),
+        second["cluster"].cast(IntegerType()).alias("runner_up"),
+        F.sqrt(first["d"]).alias("d1"),
+        F.sqrt(second["d"]).alias("d2"),
     )
 
 

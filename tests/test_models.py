@@ -273,3 +273,10 @@ def test_fresh_scores_win_over_a_stale_cluster_column(spark, tables_small):
     assert mode == PIPELINE_MODEL
     assert fresh.where(F.col("cluster") == 99).count() == 0
     assert fresh.count() == prepared.count()
+
+
+def test_runner_up_of_a_single_centre_is_null(spark):
+    model = CentroidModel("one", KMEANS_MODEL, ((0.0, 0.0),))
+    df = spark.createDataFrame([(1, 3.0, 4.0)], "id bigint, a double, b double")
+    row = scoring.runner_up(df, [F.col("a"), F.col("b")], model, ["id"]).first()
+    assert (row["cluster"], row["runner_up"], row["d1"], row["d2"]) == (0, None, 5.0, None)
