@@ -43,13 +43,16 @@ def merge_into_table(spark: SparkSession, products_path: str, imports: DataFrame
                      spec: FeatureSpec = NUTRIENTS) -> int:
     """Upsert uploaded lines into the product table stored at ``products_path``, in place.
 
-    The merged rows are checkpointed to the shared checkpoint folder before the table is
-    replaced, so the rewrite never reads files it is overwriting. Repeating the merge with the
-    same lines leaves the table unchanged. Returns the number of products afterwards.
+    The merged table is first written in full to a staging folder under the shared checkpoint
+    folder; only then is the product table replaced by a copy of it. Replacing clears the target
+    before writing, so if that copy fails the staged table (named in the log) still holds every
+    row and the copy can be repeated from it. Repeating the merge with the same lines leaves the
+    table unchanged. Returns the number of products afterwards.
     """
-    scratch(spark, "merge")
-    merged = merged_products(spark.read.parquet(products_path), imports, spec).checkpoint(eager=True)
-    n = write_snapshot(merged, products_path)
+    staging = f"{scratch(spark, 'merge')}/products"
+    staged = write_snapshot(merged_products(spark.read.parquet(products_path), imports, spec), staging)
+    log.info("merged %d products staged at %s", staged, staging)
+    n = write_snapshot(spark.read.parquet(staging), products_path)
     log.info("product table %s now holds %d products", products_path, n)
     return n
 
