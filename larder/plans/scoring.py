@@ -33,6 +33,15 @@ from larder.sources.tables import read_first_existing, write_snapshot
 from larder.spec import NUTRIENTS, FeatureSpec
 
 
+# The feature datasets a scoring run looks for in its input folder, in the order it tries them.
+FEATURE_DATASETS = ("features.parquet", "products_features.parquet", "products_sample.parquet")
+
+
+def feature_candidates(folder: str) -> tuple[str, ...]:
+    """The candidate feature datasets in ``folder``, in lookup order."""
+    return tuple(f"{folder.rstrip('/')}/{name}" for name in FEATURE_DATASETS)
+
+
 def dispatch_mode(columns: Sequence[str], model_kind: str | None, spec: FeatureSpec = NUTRIENTS,
                   case_sensitive: bool = False) -> str | None:
     """How a dataset with ``columns`` is scored by a model of ``model_kind``; None if it cannot be.
@@ -118,7 +127,8 @@ def score_features(spark: SparkSession, root: str, model: str | None = None,
                    spec: FeatureSpec = NUTRIENTS) -> DataFrame:
     """Assign every prepared product a cluster with a pipeline model and snapshot ``id, cluster``.
 
-    The features dataset is the first of ``features_candidates`` that exists (by default a fresh
+    The features dataset is the first of ``features_candidates`` that exists (see
+    :func:`feature_candidates` for the usual order in an input folder; by default a fresh
     preparation of the product table); the model is the lookup's choice unless named.
     """
     if features_candidates is None:

@@ -280,3 +280,19 @@ def test_runner_up_of_a_single_centre_is_null(spark):
     df = spark.createDataFrame([(1, 3.0, 4.0)], "id bigint, a double, b double")
     row = scoring.runner_up(df, [F.col("a"), F.col("b")], model, ["id"]).first()
     assert (row["cluster"], row["runner_up"], row["d1"], row["d2"]) == (0, None, 5.0, None)
+
+
+def test_scoring_takes_the_first_feature_dataset_present(spark, tables_small, scratch_dir):
+    from larder.plans.common import prepared_products
+
+    folder = f"{scratch_dir}/clean"
+    names = scoring_jobs.feature_candidates(folder)
+    prepared = prepared_products(spark, tables_small)
+    prepared.limit(7).write.parquet(names[1])
+    prepared.write.parquet(names[2])
+    out = scoring_jobs.score_features(spark, tables_small, features_candidates=names,
+                                      scored_path=f"{scratch_dir}/scored")
+    assert out.count() == 7
+    with pytest.raises(FileNotFoundError, match="products_sample"):
+        scoring_jobs.score_features(spark, tables_small, features_candidates=scoring_jobs.feature_candidates(
+            f"{scratch_dir}/none"))
