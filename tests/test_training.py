@@ -106,3 +106,14 @@ def test_tables_unchanged_by_jobs(spark, tables_small):
     before = table(spark, tables_small, "assignment_history").count()
     history.report_cluster_sizes(spark, tables_small).collect()
     assert table(spark, tables_small, "assignment_history").count() == before
+
+
+def test_saved_model_scores_like_the_trained_centres(spark, tables_small, scratch_dir):
+    trained = scoring.train_kmeans(spark, tables_small, k=3, models_root=scratch_dir).collect()
+    centres = np.array([r["center"] for r in sorted(trained, key=lambda r: r["cluster"])])
+    scored = {r["id"]: r["cluster"] for r in scoring.train_and_score(spark, tables_small, k=3,
+                                                                      models_root=scratch_dir).collect()}
+    rows = scoring.vectorize_features(spark, tables_small).collect()
+    x = np.array([r["features"] for r in rows])
+    want = ((x[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2).argmin(axis=1)
+    assert [scored[r["id"]] for r in rows] == want.tolist()
