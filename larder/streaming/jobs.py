@@ -54,14 +54,17 @@ def table_files(root: str, name: str) -> str:
 
 
 def read_stream(spark: SparkSession, files: str, max_files_per_trigger: int | None = None,
-                schema: StructType | None = None) -> DataFrame:
+                schema: StructType | None = None, max_file_age: str = "3650d") -> DataFrame:
     """A stream over the Parquet files matching ``files``, oldest first.
 
     Without ``schema`` the schema is read from the files present at start; pass it for a
-    landing folder too large to list up front.
+    landing folder too large to list up front. A file landing with a modification time more
+    than ``max_file_age`` older than the newest file seen is skipped by Spark's file source; the
+    long default keeps back-filled uploads, at the cost of remembering every file name seen
+    within that age.
     """
     schema = schema or spark.read.parquet(files).schema
-    reader = spark.readStream.schema(schema).option("latestFirst", "false")
+    reader = spark.readStream.schema(schema).option("latestFirst", "false").option("maxFileAge", max_file_age)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     return reader.parquet(files)

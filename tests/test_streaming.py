@@ -162,3 +162,25 @@ def test_micro_batches_in_one_second_get_distinct_run_times(spark, tables_small,
     from larder.operators import history as hist
 
     assert hist.integrity(published).first()["n_repeated_keys"] == 0
+
+
+def test_back_filled_old_files_still_count(spark, tables_small, scratch_dir):
+    import os
+    import time
+
+    source = table(spark, tables_small, "product_imports")
+    staging = f"{scratch_dir}/staging"
+    land(spark, source, staging, 2)
+    landing = f"{scratch_dir}/landing"
+    files = jobs.table_files(landing, "product_imports")
+    out, ck = f"{scratch_dir}/features", f"{scratch_dir}/ck"
+    spark.read.parquet(f"{staging}/product_imports-001.parquet").write.parquet(f"{landing}/product_imports-001.parquet")
+    jobs.prepare_imports_stream(spark, files, out, ck)
+    old = f"{landing}/product_imports-000.parquet"
+    spark.read.parquet(f"{staging}/product_imports-000.parquet").write.parquet(old)
+    month_ago = time.time() - 30 * 86400
+    for folder, _, names in os.walk(old):
+        for name in names:
+            os.utime(os.path.join(folder, name), (month_ago, month_ago))
+    jobs.prepare_imports_stream(spark, files, out, ck)
+    same(spark.read.parquet(out), prep.prepare_features(source, NUTRIENTS))
