@@ -13,7 +13,8 @@ checkpoint folder, so a stop and restart at any point neither skips nor repeats
   micro-batch replaces the small counts table.
 
 Paths are parameters; by default every job works under a fresh folder of the session's shared
-checkpoint folder.
+checkpoint folder. Producers must make each landing file appear complete (write elsewhere, then
+move it in), as Spark's file source reads a file as soon as it is listed.
 """
 
 from __future__ import annotations
