@@ -19,7 +19,9 @@ def jobs():
     for module in (features, history, imports, publish, scoring, streaming):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ == module.__name__ and not name.startswith("_"):
-                if list(inspect.signature(fn).parameters)[:2] == ["spark", "root"]:
+                params = list(inspect.signature(fn).parameters.values())
+                rest_default = all(p.default is not inspect.Parameter.empty for p in params[2:])
+                if [p.name for p in params[:2]] == ["spark", "root"] and rest_default:
                     found[name] = fn
     return found
 
@@ -60,3 +62,9 @@ def test_counts_on_empty_tables(spark, empty_root):
     completeness = features.feature_completeness(spark, empty_root).collect()
     shares = {r["feature"]: (r["n_rows"], r["null_share"]) for r in completeness}
     assert set(shares.values()) == {(0, None)}
+
+
+def test_refresh_on_empty_tables_publishes_nothing(spark, empty_root, tmp_path):
+    history = str(tmp_path / "history")
+    spark.read.parquet(f"{empty_root}/assignment_history.parquet").write.parquet(history)
+    assert publish.run_refresh(spark, empty_root, history).collect() == []
