@@ -74,8 +74,16 @@ def ranked_centres(distances: Sequence[Column]) -> Column:
 
 
 def nearest_centre(distances: Sequence[Column]) -> Column:
-    """``struct(d, cluster)`` of the nearest centre, ties to the smaller index."""
-    candidates = [F.struct(d.alias("d"), F.lit(i).alias("cluster")) for i, d in enumerate(distances)]
-    if len(candidates) == 1:
-        return candidates[0]
-    return F.least(*candidates)
+    """``struct(d, cluster)`` of the nearest centre, ties to the smaller index.
+
+    The minimum is a ``least`` over plain doubles and the index is the first centre at that
+    minimum; both read the same distance expressions, which code generation computes once.
+    This compiles to far less code than comparing ``(d, index)`` structs.
+    """
+    if len(distances) == 1:
+        return F.struct(distances[0].alias("d"), F.lit(0).alias("cluster"))
+    closest = F.least(*distances)
+    index = None
+    for i, d in enumerate(distances):
+        index = F.when(d == closest, F.lit(i)) if index is None else index.when(d == closest, F.lit(i))
+    return F.struct(closest.alias("d"), index.alias("cluster"))
