@@ -10,11 +10,23 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm import language, line_dedup, packing, quality, simhash, token_counts
+from larder.llm import (
+    decontamination,
+    language,
+    line_dedup,
+    main_text,
+    packing,
+    private_data,
+    quality,
+    simhash,
+    token_counts,
+)
 from larder.sources.tables import read_table
 
 DOCUMENTS = "documents"
 LABELS = "labels"
+BENCHMARK = "benchmark"
+PAGES = "pages"
 
 #: Least mean log-likelihood ratio of a text that is kept.
 QUALITY_THRESHOLD = -0.3
@@ -74,3 +86,34 @@ def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFr
     docs = read_table(spark, folder, DOCUMENTS).select("doc_id", "text")
     cleaned = line_dedup.drop_repeated_lines(docs, min_chars=10)
     return cleaned.select("doc.doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document that holds a benchmark item, with the item and how much alike they are."""
+    return decontamination.find_benchmark_items(
+        read_table(spark, folder, DOCUMENTS), read_table(spark, folder, BENCHMARK), min_similarity=0.8
+    )
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page, and its length."""
+    return main_text.extract_main_text(read_table(spark, folder, PAGES)).withColumn(
+        "n_chars", F.char_length("text").cast("bigint")
+    )
+
+
+def private_data_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts by kind, and where it lies."""
+    docs = read_table(spark, folder, DOCUMENTS)
+    found = private_data.find_private_data(docs, private_data.fit_redactor(docs))
+    kinds = F.transform("strict", lambda span: span.kind)
+    counts = [
+        (F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("bigint").alias(f"n_{name}")
+        for kind, name in enumerate(private_data.KINDS)
+    ]
+    return found.select(
+        "doc_id",
+        *counts,
+        F.sha2(private_data.spell_spans(F.col("strict")), 256).alias("base_sha256"),
+        private_data.spell_spans(F.col("spans")).alias("spans"),
+    )
