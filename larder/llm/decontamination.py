@@ -38,6 +38,14 @@ TEXTS_AT_ONCE = 1000
 ITEMS_PER_PASS = 5000
 MULTIPLIER = np.uint64(0xBF58476D1CE4E5B9)
 
+#: Eight numbers of eight bits in one: the lowest bit of each, and the factor that draws those together.
+LOWEST = np.uint64(0x0101010101010101)
+GATHER = np.uint64(0x0102040810204080)
+#: Each byte with its bits spread over eight numbers.
+SPREAD = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).view("<u8").ravel()
+#: Widest window, in shingles, whose counts fit eight bits. Longer items are met by a part this long.
+WIDEST = 250
+
 #: A to Z in lower case and ASCII punctuation as blanks, byte by byte.
 PLAIN = bytes.maketrans(
     (string.ascii_uppercase + string.punctuation).encode(),
@@ -68,8 +76,9 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     plain = pa.py_buffer((data.to_pybytes() if data else b"").translate(PLAIN))
     split = pc.ascii_split_whitespace(pa.Array.from_buffers(pa.string(), len(texts), [None, offsets, plain]))
     coded = split.flatten().dictionary_encode()
-    hashes = np.array([xxhash.xxh64_intdigest(w.as_buffer()) for w in coded.dictionary], np.uint64)
-    filled = np.array([len(w.as_buffer()) > 0 for w in coded.dictionary], bool)
+    distinct = coded.dictionary.cast(pa.binary()).to_pylist()
+    hashes = np.fromiter(map(xxhash.xxh64_intdigest, distinct), np.uint64, len(distinct))
+    filled = np.fromiter(map(bool, distinct), bool, len(distinct))
     places = coded.indices.to_numpy()
     text = np.repeat(np.arange(len(texts)), np.diff(split.offsets.to_numpy()))
     if not len(places):
@@ -77,24 +86,28 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return hashes[places][filled[places]], text[filled[places]]
 
 
-def window_fingerprints(hashes: np.ndarray, width: int, stride: int) -> np.ndarray:
-    """SimHash of every ``width`` neighbouring shingles, starting at each multiple of ``stride``."""
-    return fingerprints_of_sums(bit_sums(hashes), width, stride)
-
-
 def bit_sums(hashes: np.ndarray) -> np.ndarray:
-    """Running count of each of the 64 bits, modulo 65,536."""
-    bits = np.unpackbits(hashes.astype("<u8").view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-    sums = np.zeros((len(hashes) + 1, 64), np.uint16)
-    np.cumsum(bits, axis=0, dtype=np.uint16, out=sums[1:])
+    """Running counts of the 64 bits: eight rows, each of whose numbers holds eight counts of a byte.
+
+    The counts run into each other, but the difference of two places is the sum between them, and
+    that is right as long as none of its counts passes 255.
+    """
+    sums = np.zeros((8, len(hashes) + 1), np.uint64)
+    for row, octets in zip(sums, hashes.astype("<u8").view(np.uint8).reshape(-1, 8).T):
+        np.cumsum(SPREAD[octets], out=row[1:])
     return sums
 
 
-def fingerprints_of_sums(sums: np.ndarray, width: int, stride: int) -> np.ndarray:
-    if len(sums) <= width:
-        return np.empty(0, np.uint64)
-    within = sums[width::stride] - sums[: len(sums) - width : stride]
-    return np.packbits(within > width // 2, axis=1, bitorder="little").view("<u8").ravel()
+def window_fingerprints(sums: np.ndarray, width: int, stride: int) -> np.ndarray:
+    """SimHash of every ``width`` neighbouring shingles, starting at each multiple of ``stride``."""
+    size = max(sums.shape[1] - width, 0)
+    found = np.zeros(len(range(0, size, stride)), np.uint64)
+    # A count over half the width reaches the top bit of its eight; these bits are then drawn together.
+    lift = np.uint64(127 - width // 2) * LOWEST
+    for row in sums:
+        over = ((row[width::stride] - row[:size:stride] + lift) >> np.uint64(7)) & LOWEST
+        found = (found << np.uint64(8)) | ((over * GATHER) >> np.uint64(56))
+    return found
 
 
 class Item(NamedTuple):
@@ -107,12 +120,13 @@ class Group:
 
     def __init__(self, items: list[Item], max_distance: int):
         self.items = items
-        self.width = min(len(i.shingles) for i in items)
+        shortest = min(len(i.shingles) for i in items)
+        # Windows are shorter than the items by what the stride may skip, at most an eighth.
+        self.stride = min(STRIDE, 1 + shortest // 8)
+        self.width = min(shortest - self.stride + 1, WIDEST)
         self.max_distance = max_distance
-        parts = [window_fingerprints(i.shingles[: self.width + STRIDE - 1], self.width, 1) for i in items]
-        # An item no longer than the window is met at one place only, so windows then lie at every place.
-        self.stride = STRIDE if min(map(len, parts)) == STRIDE else 1
-        parts = [p[: self.stride] for p in parts]
+        reach = self.width + self.stride - 1
+        parts = [window_fingerprints(bit_sums(i.shingles[:reach]), self.width, 1) for i in items]
         self.item = np.repeat(np.arange(len(items)), [len(p) for p in parts])
         self.offset = np.concatenate([np.arange(len(p)) for p in parts])
         self.values = np.concatenate(parts)
@@ -134,7 +148,7 @@ class Group:
 
     def meet(self, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Items and the places where they would start, for all fingerprints within the distance."""
-        windows = fingerprints_of_sums(sums, self.width, self.stride)
+        windows = window_fingerprints(sums, self.width, self.stride)
         found = []
         for number, (starts, entries) in enumerate(self.tables):
             keys = self.block(windows, number)
