@@ -266,12 +266,13 @@ def extract_main_text(pages: DataFrame, sample_pages: int = 500, id_col: str = "
                       html_col: str = "html") -> DataFrame:
     """``(page_id, url, text)`` for every row, from the whole page.
 
-    The classifier is fitted on at most ``sample_pages`` pages, those whose ids hash lowest. A null
+    The classifier is fitted on at most ``sample_pages`` pages, from those whose ids hash lowest. A null
     or empty page, or one with nothing but boilerplate, has an empty text. Repeated rows give the
     same text; extra columns are left out; an empty table gives an empty result.
     """
-    sample = pages.where(F.col(f"`{html_col}`").isNotNull()).orderBy(F.xxhash64(f"`{id_col}`"), f"`{id_col}`")
-    weights = fit_classifier([row[0] for row in sample.limit(sample_pages).select(f"`{html_col}`").collect()])
+    ids = pages.select(id_col).dropna().distinct().orderBy(F.xxhash64(id_col), id_col).limit(sample_pages)
+    sample = pages.join(F.broadcast(ids), id_col, "left_semi").select(F.coalesce(html_col, F.lit("")))
+    weights = fit_classifier([row[0] for row in sample.limit(sample_pages).collect()])
     types = {c: pages.schema[c].dataType.simpleString() for c in (id_col, url_col)}
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
