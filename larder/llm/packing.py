@@ -28,6 +28,7 @@ from larder.llm.word_tokens import word_tokenizer
 STEPS = 256
 #: Token ids that a task gathers before it packs them.
 SHARD_TOKENS = 8_000_000
+TEXTS_AT_ONCE = 2500
 #: Sequence numbers left to each task.
 TASK_SEQUENCES = 1 << 40
 
@@ -197,9 +198,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, window: in
                 columns, ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
             )
 
-        for batch in batches:
-            if not batch.num_rows:
-                continue
+        for batch in (b.slice(i, TEXTS_AT_ONCE) for b in batches for i in range(0, b.num_rows, TEXTS_AT_ONCE)):
             found, ends = tokenizer.encode(batch.column(1))
             names.append(batch.column(0))
             ids.append(np.insert(found, ends, end_id).astype("<u4"))
