@@ -27,7 +27,7 @@ from larder.llm.word_tokens import word_tokenizer
 #: pieces, each padded by half a step on average.
 STEPS = 256
 #: Token ids that a task gathers before it packs them.
-SHARD_TOKENS = 8_000_000
+SHARD_TOKENS = 4_000_000
 TEXTS_AT_ONCE = 2500
 #: Sequence numbers left to each task.
 TASK_SEQUENCES = 1 << 40

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 #: Words remembered before the memory starts afresh; each takes about 200 bytes.
-WORDS_KEPT = 600_000
+WORDS_KEPT = 300_000
 
 #: Lower-case pieces that the vocabulary's split pattern gives within ASCII and Latin letters.
 PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-zß-öø-ÿ0-9]+")
