@@ -29,7 +29,7 @@ BENCHMARK = "benchmark"
 PAGES = "pages"
 
 #: Least mean log-likelihood ratio of a text that is kept.
-QUALITY_THRESHOLD = -0.3
+QUALITY_THRESHOLD = -0.35
 #: Longest text, in tokens, that is within the limit.
 TOKEN_LIMIT = 512
 WORD_VOCABULARY = "word_bpe_49k.json"

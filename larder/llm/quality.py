@@ -25,6 +25,10 @@ PAIRS = 2
 SCATTER = np.uint64(0x9E3779B97F4A7C15)
 BYTES_AT_ONCE = 1 << 20
 
+#: Occurrences added to what a bucket has in trusted documents and to what it would have by chance.
+#: A bucket too rare to say anything about a small trusted sample so has a ratio near zero.
+EVIDENCE = 3
+
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 REPEAT_WORDS = 8
@@ -137,8 +141,9 @@ def likelihood_ratios(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id
         return None
     ratios = np.empty(BUCKETS + PAIRS)
     for part in (slice(0, BUCKETS), slice(BUCKETS, None)):
-        shares = (counts[:, part] + 1) / (counts[:, part].sum(axis=1, keepdims=True) + counts[:, part].shape[1])
-        ratios[part] = np.log(shares[1] / shares[0])
+        seen, good = counts[:, part]
+        expected = seen * (good.sum() / max(seen.sum(), 1))
+        ratios[part] = np.log((good + EVIDENCE) / (expected + EVIDENCE))
     return ratios
 
 
