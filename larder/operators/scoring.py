@@ -12,7 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType
+from pyspark.sql.types import IntegerType, LongType
 
 from larder.functions.geometry import (
     EUCLIDEAN,
@@ -21,6 +21,7 @@ from larder.functions.geometry import (
     ranked_centres,
     squared_distance,
 )
+from larder.functions.parsing import to_key
 from larder.sources.models import KMEANS_MODEL, PIPELINE_MODEL, CentroidModel
 from larder.spec import FeatureSpec
 
@@ -102,7 +103,7 @@ def score_vectors(df: DataFrame, model: CentroidModel, key: str = "id", column:
 
 
 def score_with_spark_ml(df: DataFrame, model, kind: str, key: str = "id") -> DataFrame:
-    """Score with a loaded Spark ML model: ``key`` (added when absent) and ``cluster`` as int.
+    """Score with a loaded Spark ML model: ``key`` as bigint (made up when absent), ``cluster`` as int.
 
     A k-means model reads the ``features`` column (arrays are converted to vectors); a pipeline
     reads whatever columns its stages need. Rows the model cannot score fail the job, as Spark
@@ -114,11 +115,14 @@ def score_with_spark_ml(df: DataFrame, model, kind: str, key: str = "id") -> Dat
         feature_type = df.schema["features"].dataType.simpleString()
         if feature_type.startswith("array"):
             df = df.withColumn("features", array_to_vector(F.col("features")))
-    out_col = model.getPredictionCol() if kind == KMEANS_MODEL else "prediction"
-    scored = model.transform(df)
+    last = model if kind == KMEANS_MODEL else model.stages[-1]
+    out_col = last.getPredictionCol() if last.hasParam("predictionCol") else "prediction"
+    # A column left from an earlier run must not stand in for the model's own output.
+    scored = model.transform(df.drop(out_col))
     if key not in scored.columns:
         scored = scored.withColumn(key, F.monotonically_increasing_id())
-    return scored.select(key, F.col(out_col).cast(IntegerType()).alias("cluster"))
+    own_key = to_key(F.col(key), scored.schema[key].dataType).cast(LongType())
+    return scored.select(own_key.alias(key), F.col(out_col).cast(IntegerType()).alias("cluster"))
 
 
 def runner_up(df: DataFrame, xs: Sequence[Column], model: CentroidModel, keep: Sequence[str]) -> DataFrame:

@@ -48,12 +48,21 @@ def _lloyd_step(vectors: DataFrame, model: CentroidModel):
     return {int(r["cluster"]): r for r in rows}
 
 
-def refine(vectors: DataFrame, centres: Sequence[Sequence[float]],
-           max_steps: int = 50) -> tuple[list[list[float]], dict]:
-    """Lloyd steps until no centre moves; an emptied centre is re-seeded at the farthest vector."""
+def _settled(before: Sequence[Sequence[float]], after: Sequence[Sequence[float]], rounding: float = 1e-12) -> bool:
+    """Whether no centre moved by more than sums in another order may differ."""
+    pairs = [(a, b) for x, y in zip(before, after) for a, b in zip(x, y)]
+    return all(abs(a - b) <= rounding * max(1.0, abs(a), abs(b)) for a, b in pairs)
+
+
+def refine(vectors: DataFrame, centres: Sequence[Sequence[float]]) -> tuple[list[list[float]], dict]:
+    """Lloyd steps until no centre moves; an emptied centre is re-seeded at the farthest vector.
+
+    The counts returned are those of the centres returned. Needs at least as many distinct vectors
+    as centres; every step then lowers the cost, so it ends.
+    """
     current = [list(map(float, c)) for c in centres]
     stats: dict = {}
-    for _ in range(max_steps):
+    while True:
         model = CentroidModel("refine", KMEANS_MODEL, tuple(tuple(c) for c in current))
         stats = _lloyd_step(vectors, model)
         updated = []
@@ -64,10 +73,9 @@ def refine(vectors: DataFrame, centres: Sequence[Sequence[float]],
         if empty:
             spare = max(stats.values(), key=lambda r: float(r["far_d"]))
             updated[empty[0]] = [float(v) for v in spare["far"]]
-        if updated == current and not empty:
+        if not empty and _settled(current, updated):
             return current, stats
         current = updated
-    return current, stats
 
 
 def fit_kmeans(vectors: DataFrame, k: int, seed: int = 1, max_iter: int = 100) -> tuple[CentroidModel, DataFrame]:
@@ -82,6 +90,9 @@ def fit_kmeans(vectors: DataFrame, k: int, seed: int = 1, max_iter: int = 100) -
         raise ValueError("k must be at least 1")
     data = vectors.select("features").persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        distinct = data.dropna().distinct().limit(k).count()
+        if 0 < distinct < k:
+            raise ValueError(f"{k} clusters need as many distinct vectors; there are {distinct}")
         if k == 1:
             first = data.where(F.col("features").isNotNull()).first()
             seeds = [[0.0] * len(first["features"])] if first else []

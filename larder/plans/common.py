@@ -11,6 +11,7 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
+from larder.operators import assignments as asg
 from larder.operators import prepare as prep
 from larder.session import CHECKPOINT_SETTING, context_checkpoint_dir, run_folder
 from larder.sources.models import (
@@ -45,6 +46,24 @@ def scratch(spark: SparkSession, label: str) -> str:
     return run_folder(spark, label)
 
 
+def accepted_and_rejected(spark: SparkSession, scored: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """The scored rows that the history accepts, and the others with their ``problem``.
+
+    Rows without an id column get made-up ids; these are written to ``folder`` first, since made
+    again they could differ. So is the list of repeated ids, which both the report and the split need.
+    """
+    rows = asg.assignments(scored)
+    if prep.find_column(scored, "id") is None:
+        rows = written(rows, f"{folder}/numbered")
+    return asg.publishable(rows), asg.quarantined(rows, written(asg.repeated_ids(rows), f"{folder}/repeated-ids"))
+
+
+def written(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written to ``path`` and read back."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(spark, root, name)
 

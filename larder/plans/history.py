@@ -13,9 +13,11 @@ from larder.plans.common import (
     ASSIGNMENT_HISTORY,
     RAW_PRODUCTS,
     SCORED_PRODUCTS,
+    accepted_and_rejected,
     default_model,
     named_model,
     prepared_products,
+    scratch,
     table,
 )
 from larder.session import run_time
@@ -173,7 +175,8 @@ def quarantined_scores(spark: SparkSession, root: str) -> DataFrame:
     ``problem`` is ``null_id``, ``repeated_id`` (every row of an id that occurs more than once)
     or ``null_cluster``, checked in that order.
     """
-    return assignments.quarantined(assignments.assignments(table(spark, root, SCORED_PRODUCTS)))
+    scored = table(spark, root, SCORED_PRODUCTS)
+    return accepted_and_rejected(spark, scored, scratch(spark, "quarantined"))[1]
 
 
 def preview_assignments(spark: SparkSession, root: str, at=None, n: int = 5) -> DataFrame:

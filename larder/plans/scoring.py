@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
+from larder.functions.parsing import to_key
 from larder.operators import diagnostics
 from larder.operators import prepare as prep
 from larder.operators import scoring
+from larder.operators.assignments import ensure_id
 from larder.operators.training import fit_kmeans, training_cost
 from larder.plans.common import (
     PRODUCT_VECTORS,
@@ -72,10 +74,21 @@ def score_auto(df: DataFrame, model: CentroidModel, spec: FeatureSpec = NUTRIENT
             f"cannot score columns {df.columns} with {model.kind} {model.name!r}: expected 'features' "
             f"for a {KMEANS_MODEL} or any of {', '.join(spec.names)} for a {PIPELINE_MODEL}"
         )
+    df = with_bigint_id(df)
     if mode == KMEANS_MODEL:
         return scoring.score_vectors(df, model), mode
-    conformed = prep.conform(df, spec) if set(spec.names) - set(df.columns) else df
-    return scoring.score_prepared(conformed, spec, model), mode
+    return scoring.score_prepared(as_contract(df, spec), spec, model), mode
+
+
+def with_bigint_id(df: DataFrame) -> DataFrame:
+    """``df`` with ``id`` as bigint, made up when there is none."""
+    df = ensure_id(df)
+    return df.withColumn("id", to_key(F.col("id"), df.schema["id"].dataType).cast("bigint"))
+
+
+def as_contract(df: DataFrame, spec: FeatureSpec) -> DataFrame:
+    """``df`` itself if it has every feature as a number, else its key and features conformed."""
+    return prep.conform(df, spec) if set(spec.names) - set(df.columns) or prep.needs_parsing(df, spec) else df
 
 
 def score_with_saved_model(spark: SparkSession, df: DataFrame, model_dir: str,
@@ -92,6 +105,8 @@ def score_with_saved_model(spark: SparkSession, df: DataFrame, model_dir: str,
             f"cannot score columns {df.columns} with the {kind} at {model_dir}: expected 'features' for a "
             f"{KMEANS_MODEL} or any of {', '.join(spec.names)} for a {PIPELINE_MODEL}"
         )
+    if mode == PIPELINE_MODEL and prep.needs_parsing(df, spec):
+        df = prep.conform(ensure_id(df), spec)
     return scoring.score_with_spark_ml(df, model, kind), mode
 
 

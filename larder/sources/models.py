@@ -32,8 +32,6 @@ PIPELINE_MODEL = "pipeline_model"
 
 # Bound on what a model may bring to the driver and into a plan: centres times coordinates.
 MAX_MODEL_VALUES = 100_000
-# Bound on how many models one job scores side by side in a single plan.
-MAX_MODELS = 100
 
 
 @dataclass(frozen=True)
@@ -212,10 +210,7 @@ def registry_check(registry: DataFrame, centres: DataFrame, dim: int) -> DataFra
 def pipeline_models(registry: DataFrame) -> list[str]:
     """Names of every loadable pipeline model in the registry, in name order."""
     names = registry.where((F.col("model_kind") == PIPELINE_MODEL) & F.col("is_directory")).select("model_name")
-    rows = names.orderBy("model_name").limit(MAX_MODELS + 1).collect()
-    if len(rows) > MAX_MODELS:
-        raise ValueError(f"more than {MAX_MODELS} pipeline models are registered; score them in groups")
-    return [r[0] for r in rows]
+    return [r[0] for r in names.orderBy("model_name").collect()]
 
 
 CENTRES_SCHEMA = StructType(

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def table_path(root: str, name: str) -> str:
@@ -26,6 +27,16 @@ def _is_missing_path(error: AnalysisException) -> bool:
     return condition == "PATH_NOT_FOUND" or "Path does not exist" in str(error)
 
 
+def read_if_present(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
+    """The dataset at ``path``, or None where nothing is; any other problem is an error."""
+    try:
+        return (spark.read.schema(schema) if schema is not None else spark.read).parquet(path)
+    except AnalysisException as error:
+        if not _is_missing_path(error):
+            raise
+        return None
+
+
 def read_first_existing(
     spark: SparkSession, *candidates: str, required: bool = True
 ) -> tuple[DataFrame | None, str | None]:

@@ -22,7 +22,6 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType, TimestampType
@@ -35,13 +34,14 @@ from larder.plans.common import (
     ASSIGNMENT_HISTORY,
     PRODUCT_IMPORTS,
     SCORED_PRODUCTS,
+    accepted_and_rejected,
     default_model,
     scratch,
 )
-from larder.plans.publish import HISTORY_SCHEMA
+from larder.plans.publish import HISTORY_SCHEMA, write_rejected
 from larder.session import run_time
 from larder.sources.models import CentroidModel
-from larder.sources.tables import append_rows, write_snapshot
+from larder.sources.tables import append_rows, read_if_present, write_snapshot
 from larder.spec import NUTRIENTS, FeatureSpec
 
 log = logging.getLogger("larder.streaming")
@@ -123,14 +123,6 @@ def score_imports_stream(spark: SparkSession, files: str, model: CentroidModel,
     return out
 
 
-def _read_or_none(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
-    try:
-        reader = spark.read.schema(schema) if schema is not None else spark.read
-        return reader.parquet(path)
-    except AnalysisException:
-        return None
-
-
 def _utc(at: dt.datetime) -> dt.datetime:
     return at.replace(tzinfo=dt.timezone.utc) if at.tzinfo is None else at
 
@@ -140,10 +132,11 @@ def publish_increment(spark: SparkSession, batch: DataFrame, batch_id: int, hist
 
     The run time is looked up in ``<state>/run_times`` and recorded there before any row is
     appended, so a replay after a failure stamps the same time and appends only the rows of
-    that run the history lacks. Returns the number of rows appended.
+    that run the history lacks. Rows that the history forbids go to ``<state>/quarantine``, a folder
+    per micro-batch. Returns the number of rows appended.
     """
     run_times = f"{state}/run_times"
-    known = _read_or_none(spark, run_times, RUN_TIMES)
+    known = read_if_present(spark, run_times, RUN_TIMES)
     row = known.where(F.col("batch_id") == batch_id).first() if known is not None else None
     if row is not None:
         at = _utc(row["at"])
@@ -154,8 +147,10 @@ def publish_increment(spark: SparkSession, batch: DataFrame, batch_id: int, hist
             # Run times are whole seconds; two micro-batches within one second must not share one.
             at = _utc(last) + dt.timedelta(seconds=1)
         append_rows(spark.createDataFrame([(batch_id, at)], RUN_TIMES), run_times)
-    rows = asg.batch(batch, at).checkpoint(eager=True)
-    existing = _read_or_none(spark, history, HISTORY_SCHEMA)
+    accepted, rejected = accepted_and_rejected(spark, batch, f"{state}/batches/{batch_id}")
+    write_rejected(rejected, at, f"{state}/quarantine/batch_id={batch_id}")
+    rows = asg.stamp(accepted, at).checkpoint(eager=True)
+    existing = read_if_present(spark, history, HISTORY_SCHEMA)
     missing = rows if existing is None else asg.missing_from_run(rows, existing, at)
     appended = append_rows(missing, history)
     log.info("micro-batch %d published %d rows at %s", batch_id, appended, at.isoformat())
@@ -186,9 +181,9 @@ def latest_table(spark: SparkSession, table: str, spec: FeatureSpec = NUTRIENTS)
     same ordering as the stream, ``(uploaded_at, upload_id)``, so the result does not depend on
     the order changes were written in.
     """
-    snapshots = _read_or_none(spark, f"{table}/snapshots")
+    snapshots = read_if_present(spark, f"{table}/snapshots")
     upto = snapshots.select(F.max("upto")).first()[0] if snapshots is not None else None
-    changes = _read_or_none(spark, f"{table}/changes")
+    changes = read_if_present(spark, f"{table}/changes")
     parts = []
     if upto is not None:
         parts.append(snapshots.where(F.col("upto") == upto).drop("upto"))
@@ -208,11 +203,11 @@ def compact_latest(spark: SparkSession, table: str, spec: FeatureSpec = NUTRIENT
     snapshot of a given batch is rewritten identically if compaction runs again. Returns the
     batch id the snapshot covers, or None when there is nothing to compact.
     """
-    changes = _read_or_none(spark, f"{table}/changes")
+    changes = read_if_present(spark, f"{table}/changes")
     if changes is None:
         return None
     upto = changes.select(F.max("batch")).first()[0]
-    snapshots = _read_or_none(spark, f"{table}/snapshots")
+    snapshots = read_if_present(spark, f"{table}/snapshots")
     base = None
     if snapshots is not None:
         done = snapshots.where(F.col("upto") <= upto).select(F.max("upto")).first()[0]

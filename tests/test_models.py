@@ -296,3 +296,20 @@ def test_scoring_takes_the_first_feature_dataset_present(spark, tables_small, sc
     with pytest.raises(FileNotFoundError, match="products_sample"):
         scoring_jobs.score_features(spark, tables_small, features_candidates=scoring_jobs.feature_candidates(
             f"{scratch_dir}/none"))
+
+
+def test_a_saved_pipeline_may_name_its_output_cluster(spark, scratch_dir):
+    from pyspark.ml import Pipeline
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.feature import VectorAssembler
+
+    rows = [(str(i), *[float(i % 2) * 50] * 7, 9) for i in range(20)]
+    names = list(scoring_jobs.NUTRIENTS.names)
+    df = spark.createDataFrame(rows, "id string, " + ", ".join(f"{n} double" for n in names) + ", cluster int")
+    stages = [VectorAssembler(inputCols=names, outputCol="v"), KMeans(k=2, featuresCol="v", predictionCol="cluster")]
+    Pipeline(stages=stages).fit(df.drop("cluster")).write().save(f"{scratch_dir}/model")
+    as_text = df.select("id", *[F.col(n).cast("string").alias(n) for n in names], "cluster")
+    for given in (df, df.drop("id"), as_text):
+        scored, _ = scoring_jobs.score_with_saved_model(spark, given, f"{scratch_dir}/model")
+        assert scored.dtypes == [("id", "bigint"), ("cluster", "int")]
+        assert {r.cluster for r in scored.collect()} == {0, 1}

@@ -175,6 +175,35 @@ def test_history_rules_match_brute_force(spark, rows):
         return None
 
     want = sorted(((i, c, problem(i, c)) for i, c in rows), key=repr)
-    got = sorted((tuple(r) for r in asg.with_problems(asg.assignments(df)).collect()), key=repr)
-    spread = sorted((tuple(r) for r in asg.with_problems(asg.assignments(df.repartition(3))).collect()), key=repr)
+
+    def judged(scored):
+        rows = asg.assignments(scored)
+        accepted = asg.publishable(rows).withColumn("problem", F.lit(None))
+        return sorted((tuple(r) for r in accepted.union(asg.quarantined(rows)).collect()), key=repr)
+
+    got, spread = judged(df), judged(df.repartition(3))
     assert got == want == spread
+
+
+@pytest.mark.parametrize("with_id", [True, False])
+@pytest.mark.parametrize("shape", ["sorted", "repartitioned"])
+def test_published_and_quarantined_rows_add_up(spark, scratch_dir, with_id, shape):
+    scored = spark.range(5000).select((F.col("id") % 4500).alias("id"), F.when(F.col("id") % 7 > 0, F.col("id") % 3).cast("int").alias("prediction"))
+    scored = scored.orderBy(F.rand(3)) if shape == "sorted" else scored.repartition(7)
+    report = publish.publish_batch(spark, scored if with_id else scored.drop("id"), f"{scratch_dir}/history", T1)
+    assert report.appended + report.quarantined == 5000
+    assert spark.read.parquet(f"{scratch_dir}/history").select("id").distinct().count() == report.appended
+
+
+def test_accepted_rows_need_no_join(spark):
+    scored = spark.range(100).select("id", F.lit(1).alias("prediction"))
+    plan = asg.batch(scored, T1)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan
+
+
+def test_a_resumed_run_keeps_its_rejected_rows(spark, scratch_dir):
+    scored = spark.createDataFrame([(1, 0), (2, 1), (2, 2), (None, 1), (3, None)], "id bigint, prediction int")
+    history = f"{scratch_dir}/history"
+    asg.batch(scored, T1).limit(0).write.parquet(history)
+    assert publish.resume_publish(spark, scored, history, T1, f"{scratch_dir}/held").count() == 1
+    assert spark.read.parquet(f"{scratch_dir}/held").count() == 4
