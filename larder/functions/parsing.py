@@ -1,6 +1,6 @@
 """Column expressions that turn typed-in text into numbers and keys.
 
-All of them are plain Spark SQL expressions (regular expressions, ``try_cast``, ``CASE``), so they
+All of them are plain Spark SQL expressions (``translate``, ``try_cast``, ``CASE``), so they
 run inside whole-stage code generation and never depend on the session's ANSI setting: malformed
 input becomes NULL instead of failing the job.
 """
@@ -19,12 +19,12 @@ from pyspark.sql.types import (
     StringType,
 )
 
-# A signed decimal number with an optional exponent: "12", "-3.5", ".5", "5.", "1e3", "+2.5E-1".
-DECIMAL_NUMBER = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+# The characters of a signed decimal number with an optional exponent: "-3.5", ".5", "5.", "+2.5E-1".
+NUMBER_CHARACTERS = "0123456789.+-eE"
 # The special values a number field may carry, compared in lower case.
-NAN_TEXT = r"^[+-]?nan$"
-POSITIVE_INFINITY_TEXT = r"^\+?inf(inity)?$"
-NEGATIVE_INFINITY_TEXT = r"^-inf(inity)?$"
+NAN_TEXTS = ("nan", "+nan", "-nan")
+POSITIVE_INFINITY_TEXTS = ("inf", "+inf", "infinity", "+infinity")
+NEGATIVE_INFINITY_TEXTS = ("-inf", "-infinity")
 # The characters a key written as an integer or a plain decimal number may contain.
 KEY_CHARACTERS = "0123456789.+-"
 # The white space characters stripped from both ends of a field: space, tab, line feed,
@@ -45,14 +45,17 @@ def parse_number_text(text: Column) -> Column:
     Surrounding white space is ignored. Signed decimal and exponent forms, NaN and Infinity parse;
     anything else (``'n/a'``, ``'5 g'``, ``'1,234.5'``, ``'<0.5'``, ``''``) is NULL. ``'12,5'``
     gives 12.5 and ``'1,234'`` gives 1.234.
+
+    Over the characters of decimal numbers, ``try_cast`` accepts exactly the signed decimal and
+    exponent forms, so no regular expression is needed.
     """
     t = strip_space(F.replace(text, F.lit(","), F.lit(".")))
     lower = F.lower(t)
     return (
-        F.when(t.rlike(DECIMAL_NUMBER), t.try_cast(DoubleType()))
-        .when(lower.rlike(NAN_TEXT), F.lit(float("nan")))
-        .when(lower.rlike(POSITIVE_INFINITY_TEXT), F.lit(float("inf")))
-        .when(lower.rlike(NEGATIVE_INFINITY_TEXT), F.lit(float("-inf")))
+        F.when(F.translate(t, NUMBER_CHARACTERS, "") == "", t.try_cast(DoubleType()))
+        .when(lower.isin(*NAN_TEXTS), F.lit(float("nan")))
+        .when(lower.isin(*POSITIVE_INFINITY_TEXTS), F.lit(float("inf")))
+        .when(lower.isin(*NEGATIVE_INFINITY_TEXTS), F.lit(float("-inf")))
         .otherwise(F.lit(None).cast(DoubleType()))
     )
 

@@ -36,12 +36,14 @@ def preview(df: DataFrame, n: int = 5, order_by: str | None = "id") -> DataFrame
 def recent_runs(history: DataFrame, n: int) -> DataFrame:
     """``processed_at, cluster, cnt, run`` for the ``n`` most recent runs (``run`` 1 is the latest).
 
-    The history is scanned once into per-run, per-cluster counts, a table as small as runs times
-    clusters; only that table is ranked.
+    The run times are found from that one column; only the rows of the wanted runs are then read and
+    counted, so the ranking sees at most ``n`` runs.
     """
+    runs = history.select("processed_at").distinct().orderBy(F.col("processed_at").desc()).limit(n)
+    oldest = runs.agg(F.min("processed_at")).scalar()
     newest_first = Window.orderBy(F.col("processed_at").desc())
-    ranked = sizes_per_run(history).withColumn("run", F.dense_rank().over(newest_first))
-    return ranked.where(F.col("run") <= n)
+    counts = sizes_per_run(history.where(F.col("processed_at") >= oldest))
+    return counts.withColumn("run", F.dense_rank().over(newest_first))
 
 
 def latest_run_sizes(history: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from larder.operators import prepare as prep
 from larder.plans import history, imports, scoring
 from larder.plans.common import prepared_products, table
@@ -45,8 +47,9 @@ def test_orphans_reduce_history_before_joining(spark, tables_small):
     assert "partial_count" in plan
 
 
-def test_run_reports_scan_the_history_once(spark, tables_small):
+def test_run_reports_filter_the_history_by_run_time_in_the_scan(spark, tables_small):
     for job in (history.cluster_sizes_latest_batch, history.cluster_share_drift):
         plan = physical(job(spark, tables_small))
-        assert plan.count("FileScan") == 1
-        assert "Subquery" not in plan
+        assert "ReadSchema: struct<processed_at:timestamp>" in plan
+        rows = next(line for line in plan.splitlines() if "FileScan" in line and "cluster" in line)
+        assert re.search(r"DataFilters: \[.*processed_at#\d+ >= .*subquery", rows)
