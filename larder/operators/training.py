@@ -9,7 +9,8 @@ into.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
@@ -78,37 +79,50 @@ def refine(vectors: DataFrame, centres: Sequence[Sequence[float]]) -> tuple[list
         current = updated
 
 
+@contextmanager
+def held_for_training(vectors: DataFrame) -> Iterator[DataFrame]:
+    """``features`` arrays with the same values as ML vectors, cached once for every fit in the block."""
+    from pyspark.ml.functions import array_to_vector
+
+    data = vectors.select("features", array_to_vector("features").alias("vec")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        yield data
+    finally:
+        data.unpersist()
+
+
 def fit_kmeans(vectors: DataFrame, k: int, seed: int = 1, max_iter: int = 100) -> tuple[CentroidModel, DataFrame]:
     """Fit ``k`` Euclidean centres to ``features`` arrays; return the model and its centres table.
 
     The centres table has ``cluster, center, n`` with ``n`` the vectors assigned to each centre.
     """
+    with held_for_training(vectors) as data:
+        return fit_held(data, k, seed, max_iter)
+
+
+def fit_held(data: DataFrame, k: int, seed: int = 1, max_iter: int = 100) -> tuple[CentroidModel, DataFrame]:
+    """:func:`fit_kmeans` on vectors that :func:`held_for_training` holds."""
     from pyspark.ml.clustering import KMeans
-    from pyspark.ml.functions import array_to_vector
 
     if k < 1:
         raise ValueError("k must be at least 1")
-    data = vectors.select("features").persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        distinct = data.dropna().distinct().limit(k).count()
-        if 0 < distinct < k:
-            raise ValueError(f"{k} clusters need as many distinct vectors; there are {distinct}")
-        if k == 1:
-            first = data.where(F.col("features").isNotNull()).first()
-            seeds = [[0.0] * len(first["features"])] if first else []
-        else:
-            estimator = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="vec", predictionCol="p")
-            fitted = estimator.fit(data.select(array_to_vector("features").alias("vec")))
-            seeds = [list(map(float, c)) for c in fitted.clusterCenters()]
-        if not seeds:
-            raise ValueError("no vectors to fit")
-        while len(seeds) < k:
-            seeds.append(list(seeds[-1]))
-        centres, stats = refine(data, seeds)
-    finally:
-        data.unpersist()
+    distinct = data.select("features").dropna().distinct().limit(k).count()
+    if not distinct:
+        raise ValueError("no vectors to fit")
+    if distinct < k:
+        raise ValueError(f"{k} clusters need as many distinct vectors; there are {distinct}")
+    if k == 1:
+        first = data.where(F.col("features").isNotNull()).first()
+        seeds = [[0.0] * len(first["features"])]
+    else:
+        # Spark ML caches its input again unless it is cached already.
+        fitted = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="vec", predictionCol="p").fit(data)
+        seeds = [list(map(float, c)) for c in fitted.clusterCenters()]
+    while len(seeds) < k:
+        seeds.append(list(seeds[-1]))
+    centres, stats = refine(data, seeds)
     model = CentroidModel(f"model_k{k}", KMEANS_MODEL, tuple(tuple(c) for c in centres))
-    table = vectors.sparkSession.createDataFrame(
+    table = data.sparkSession.createDataFrame(
         [(i, [float(v) for v in c], int(stats[i]["n"]) if i in stats else 0) for i, c in enumerate(centres)],
         CENTRES_OUTPUT,
     )

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StringType, StructField, StructType
@@ -14,7 +13,7 @@ from larder.operators import diagnostics
 from larder.operators import prepare as prep
 from larder.operators import scoring
 from larder.operators.assignments import ensure_id
-from larder.operators.training import fit_kmeans, training_cost
+from larder.operators.training import fit_held, fit_kmeans, held_for_training, training_cost
 from larder.plans.common import (
     PRODUCT_VECTORS,
     RAW_PRODUCTS,
@@ -275,15 +274,12 @@ def train_kmeans(spark: SparkSession, root: str, k: int = 4, models_root: str |
 def choose_k_cost_curve(spark: SparkSession, root: str, ks: Sequence[int] = tuple(range(2, 9)),
                         seed: int = 1, fill_model: str = "kmeans_model", spec: FeatureSpec = NUTRIENTS) -> DataFrame:
     """Within-cluster cost (summed squared distance) of a k-means fit for each ``k``."""
-    vectors = _training_vectors(spark, root, fill_model, spec).persist(StorageLevel.MEMORY_AND_DISK)
     rows = []
-    try:
+    with held_for_training(_training_vectors(spark, root, fill_model, spec)) as vectors:
         for k in ks:
-            fitted, _ = fit_kmeans(vectors, k, seed)
+            fitted, _ = fit_held(vectors, k, seed)
             cost = training_cost(vectors, fitted).first()["cost"]
             rows.append((int(k), float(cost) if cost is not None else None))
-    finally:
-        vectors.unpersist()
     return spark.createDataFrame(rows, "k int, cost double")
 
 
