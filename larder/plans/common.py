@@ -7,13 +7,12 @@ same code runs against any copy of the warehouse.
 from __future__ import annotations
 
 import logging
-import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.operators import assignments as asg
 from larder.operators import prepare as prep
-from larder.session import CHECKPOINT_SETTING, context_checkpoint_dir, run_folder
+from larder.session import run_folder
 from larder.sources.models import (
     PIPELINE_MODEL,
     CentroidModel,
@@ -35,14 +34,7 @@ KMEANS_CENTRES = "kmeans_centres"
 
 
 def scratch(spark: SparkSession, label: str) -> str:
-    """A fresh folder for one job's outputs under the session's shared checkpoint folder.
-
-    A local session that names no checkpoint folder gets a fresh one of its own, since there
-    every task runs on this machine; any other session must name a shared folder.
-    """
-    has_dir = spark.conf.get(CHECKPOINT_SETTING, None) or context_checkpoint_dir(spark)
-    if not has_dir and spark.conf.get("spark.master", "").startswith("local"):
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="larder-checkpoints-"))
+    """A fresh folder for one job's outputs under the session's shared checkpoint folder."""
     return run_folder(spark, label)
 
 

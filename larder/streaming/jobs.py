@@ -13,7 +13,8 @@ checkpoint folder, so a stop and restart at any point neither skips nor repeats
   micro-batch replaces the small counts table.
 
 Paths are parameters; by default every job works under a fresh folder of the session's shared
-checkpoint folder. Producers must make each landing file appear complete (write elsewhere, then
+checkpoint folder. Keyword arguments that a job does not name itself (``schema``, ``max_file_age``,
+``max_files_per_trigger``) go to :func:`read_stream`. Producers must make each landing file appear complete (write elsewhere, then
 move it in), as Spark's file source reads a file as soon as it is listed.
 """
 
@@ -24,7 +25,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType, TimestampType
+from pyspark.sql.types import StructField, StructType, TimestampType
 
 from larder.operators import assignments as asg
 from larder.operators import imports as imp
@@ -46,12 +47,12 @@ from larder.spec import NUTRIENTS, FeatureSpec
 
 log = logging.getLogger("larder.streaming")
 
-RUN_TIMES = StructType([StructField("batch_id", LongType(), False), StructField("at", TimestampType(), False)])
+RUN_TIME = StructType([StructField("at", TimestampType(), False)])
 
 
 def table_files(root: str, name: str) -> str:
-    """Every file of table ``name`` in a landing folder: ``<root>/<name>*.parquet``."""
-    return f"{root.rstrip('/')}/{name}*.parquet"
+    """Every file of table ``name`` in a landing folder: ``<name>.parquet`` and ``<name>-<part>.parquet``."""
+    return f"{root.rstrip('/')}/{name}{{,-*}}.parquet"
 
 
 def read_stream(spark: SparkSession, files: str, max_files_per_trigger: int | None = None,
@@ -59,7 +60,7 @@ def read_stream(spark: SparkSession, files: str, max_files_per_trigger: int | No
     """A stream over the Parquet files matching ``files``, oldest first.
 
     Without ``schema`` the schema is read from the files present at start; pass it for a
-    landing folder too large to list up front. A file landing with a modification time more
+    landing folder that is still empty, or too large to list up front. A file landing with a modification time more
     than ``max_file_age`` older than the newest file seen is skipped by Spark's file source; the
     long default keeps back-filled uploads, at the cost of remembering every file name seen
     within that age.
@@ -92,32 +93,29 @@ def _paths(spark: SparkSession, label: str, out: str | None, checkpoint: str | N
 
 
 def prepare_imports_stream(spark: SparkSession, files: str, out: str | None = None, checkpoint: str | None = None,
-                           spec: FeatureSpec = NUTRIENTS, available_now: bool = True,
-                           max_files_per_trigger: int | None = None) -> str:
+                           spec: FeatureSpec = NUTRIENTS, available_now: bool = True, **reading) -> str:
     """Conform landing lines continuously and append them to the features table at ``out``."""
     out, checkpoint = _paths(spark, "stream-prepare", out, checkpoint)
-    prepared = prep.prepare_features(read_stream(spark, files, max_files_per_trigger), spec)
+    prepared = prep.prepare_features(read_stream(spark, files, **reading), spec)
     _sink(prepared, out, checkpoint, available_now)
     return out
 
 
 def reject_imports_stream(spark: SparkSession, files: str, out: str | None = None, checkpoint: str | None = None,
-                          spec: FeatureSpec = NUTRIENTS, available_now: bool = True,
-                          max_files_per_trigger: int | None = None) -> str:
+                          spec: FeatureSpec = NUTRIENTS, available_now: bool = True, **reading) -> str:
     """Quarantine landing lines that fail the range check: ``upload_id, id, failed``."""
     out, checkpoint = _paths(spark, "stream-reject", out, checkpoint)
-    lines = read_stream(spark, files, max_files_per_trigger)
+    lines = read_stream(spark, files, **reading)
     rejected = prep.rejected_rows(lines, spec, keep=("upload_id",), raw_key=True)
     _sink(rejected, out, checkpoint, available_now)
     return out
 
 
 def score_imports_stream(spark: SparkSession, files: str, model: CentroidModel, out: str | None = None,
-                         checkpoint: str | None = None, spec: FeatureSpec = NUTRIENTS, available_now: bool = True,
-                         max_files_per_trigger: int | None = None) -> str:
+                         checkpoint: str | None = None, spec: FeatureSpec = NUTRIENTS, available_now: bool = True, **reading) -> str:
     """Prepare and score landing lines continuously: ``upload_id, id, cluster``."""
     out, checkpoint = _paths(spark, "stream-score", out, checkpoint)
-    lines = read_stream(spark, files, max_files_per_trigger)
+    lines = read_stream(spark, files, **reading)
     prepared = prep.prepare_features(lines, spec, keep=("upload_id",))
     _sink(scoring.score_prepared(prepared, spec, model, keep=("upload_id", "id")), out, checkpoint, available_now)
     return out
@@ -127,26 +125,28 @@ def _utc(at: dt.datetime) -> dt.datetime:
     return at.replace(tzinfo=dt.timezone.utc) if at.tzinfo is None else at
 
 
+def recorded_run_time(spark: SparkSession, state: str, batch_id: int) -> dt.datetime | None:
+    """The run time that a micro-batch was given, or None; each has a folder of its own."""
+    known = read_if_present(spark, f"{state}/run_times/{batch_id}", RUN_TIME)
+    row = known.first() if known is not None else None
+    return _utc(row["at"]) if row is not None else None
+
+
 def publish_increment(spark: SparkSession, batch: DataFrame, batch_id: int, history: str, state: str) -> int:
     """Publish one micro-batch as one run; safe to repeat for the same ``batch_id``.
 
-    The run time is looked up in ``<state>/run_times`` and recorded there before any row is
+    The run time is looked up in ``<state>/run_times/<batch_id>`` and recorded there before any row is
     appended, so a replay after a failure stamps the same time and appends only the rows of
     that run the history lacks. Rows that the history forbids go to ``<state>/quarantine``, a folder
     per micro-batch. Returns the number of rows appended.
     """
-    run_times = f"{state}/run_times"
-    known = read_if_present(spark, run_times, RUN_TIMES)
-    row = known.where(F.col("batch_id") == batch_id).first() if known is not None else None
-    if row is not None:
-        at = _utc(row["at"])
-    else:
-        at = run_time()
-        last = known.select(F.max("at")).first()[0] if known is not None else None
-        if last is not None and at <= _utc(last):
+    at = recorded_run_time(spark, state, batch_id)
+    if at is None:
+        at, last = run_time(), recorded_run_time(spark, state, batch_id - 1)
+        if last is not None and at <= last:
             # Run times are whole seconds; two micro-batches within one second must not share one.
-            at = _utc(last) + dt.timedelta(seconds=1)
-        append_rows(spark.createDataFrame([(batch_id, at)], RUN_TIMES), run_times)
+            at = last + dt.timedelta(seconds=1)
+        write_snapshot(spark.createDataFrame([(at,)], RUN_TIME), f"{state}/run_times/{batch_id}")
     accepted, rejected = accepted_and_rejected(spark, batch, f"{state}/batches/{batch_id}")
     write_rejected(rejected, at, f"{state}/quarantine/batch_id={batch_id}")
     rows = asg.stamp(accepted, at).checkpoint(eager=True)
@@ -158,8 +158,7 @@ def publish_increment(spark: SparkSession, batch: DataFrame, batch_id: int, hist
 
 
 def publish_stream(spark: SparkSession, files: str, history: str, state: str | None = None,
-                   checkpoint: str | None = None, available_now: bool = True,
-                   max_files_per_trigger: int | None = None):
+                   checkpoint: str | None = None, available_now: bool = True, **reading):
     """Publish scored rows continuously: each micro-batch is one run with one run time."""
     state, checkpoint = _paths(spark, "stream-publish", state, checkpoint)
 
@@ -167,7 +166,7 @@ def publish_stream(spark: SparkSession, files: str, history: str, state: str | N
         publish_increment(spark, batch, batch_id, history, state)
 
     writer = (
-        read_stream(spark, files, max_files_per_trigger)
+        read_stream(spark, files, **reading)
         .writeStream.foreachBatch(publish)
         .option("checkpointLocation", checkpoint)
     )
@@ -229,7 +228,7 @@ def _merge_latest(rows: DataFrame, spec: FeatureSpec) -> DataFrame:
 
 def latest_per_product_stream(spark: SparkSession, files: str, table: str | None = None,
                               checkpoint: str | None = None, spec: FeatureSpec = NUTRIENTS,
-                              available_now: bool = True, max_files_per_trigger: int | None = None):
+                              available_now: bool = True, **reading):
     """Maintain the latest uploaded line per product key as lines arrive, in any order.
 
     A line replaces the stored one only if it is later by ``uploaded_at``, ties to the greater
@@ -240,7 +239,7 @@ def latest_per_product_stream(spark: SparkSession, files: str, table: str | None
     micro-batch never rewrites rows it did not change; :func:`latest_table` reads the result.
     """
     table, checkpoint = _paths(spark, "stream-latest", table, checkpoint)
-    latest = imp.latest_per_key(read_stream(spark, files, max_files_per_trigger), spec)
+    latest = imp.latest_per_key(read_stream(spark, files, **reading), spec)
 
     def record(changed: DataFrame, batch_id: int) -> None:
         write_snapshot(changed, f"{table}/changes/batch={batch_id}")
@@ -254,10 +253,10 @@ def latest_per_product_stream(spark: SparkSession, files: str, table: str | None
 
 
 def cluster_counts_stream(spark: SparkSession, files: str, table: str | None = None, checkpoint: str | None = None,
-                          available_now: bool = True, max_files_per_trigger: int | None = None):
+                          available_now: bool = True, **reading):
     """Running per-cluster counts of the assignment history; no row is dropped for lateness."""
     table, checkpoint = _paths(spark, "stream-counts", table, checkpoint)
-    counts = read_stream(spark, files, max_files_per_trigger).groupBy("cluster").agg(
+    counts = read_stream(spark, files, **reading).groupBy("cluster").agg(
         F.count(F.lit(1)).alias("cnt")
     )
 
@@ -269,8 +268,7 @@ def cluster_counts_stream(spark: SparkSession, files: str, table: str | None = N
 
 
 def volume_windows_stream(spark: SparkSession, files: str, out: str | None = None, checkpoint: str | None = None,
-                          window: str = "1 hour", lateness: str = "61 days", available_now: bool = True,
-                          max_files_per_trigger: int | None = None) -> str:
+                          window: str = "1 hour", lateness: str = "61 days", available_now: bool = True, **reading) -> str:
     """Lines per hour of recording and channel; a window closes once the watermark (latest
     recording time seen minus ``lateness``) passes its end, and is then appended once.
 
@@ -278,7 +276,7 @@ def volume_windows_stream(spark: SparkSession, files: str, out: str | None = Non
     """
     out, checkpoint = _paths(spark, "stream-windows", out, checkpoint)
     lines = (
-        read_stream(spark, files, max_files_per_trigger)
+        read_stream(spark, files, **reading)
         .withWatermark("scanned_at", lateness)
         .dropDuplicatesWithinWatermark(["upload_id"])
     )

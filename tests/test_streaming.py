@@ -143,7 +143,7 @@ def test_replayed_publish_increment_completes_the_run_once(spark, tables_small,
     history, state = f"{scratch_dir}/history", f"{scratch_dir}/state"
     at = dt.datetime(2027, 1, 1, 6, 0, 0, tzinfo=dt.timezone.utc)
     # The state a failure leaves behind: run time recorded, half of the batch appended.
-    spark.createDataFrame([(0, at)], jobs.RUN_TIMES).write.parquet(f"{state}/run_times")
+    spark.createDataFrame([(at,)], jobs.RUN_TIME).write.parquet(f"{state}/run_times/0")
     batch = asg.batch(scored, at)
     batch.where(F.col("id") % 2 == 0).write.parquet(history)
     jobs.publish_increment(spark, scored, 0, history, state)
@@ -184,3 +184,18 @@ def test_back_filled_old_files_still_count(spark, tables_small, scratch_dir):
             os.utime(os.path.join(folder, name), (month_ago, month_ago))
     jobs.prepare_imports_stream(spark, files, out, ck)
     same(spark.read.parquet(out), prep.prepare_features(source, NUTRIENTS))
+
+
+def test_streams_start_on_an_empty_folder_and_read_only_their_own_table(spark, tables_small, scratch_dir):
+    import os
+
+    source = table(spark, tables_small, "product_imports")
+    landing = f"{scratch_dir}/landing"
+    os.mkdir(landing)
+    files = jobs.table_files(landing, "product_imports")
+    out, ck = f"{scratch_dir}/features", f"{scratch_dir}/ck"
+    jobs.prepare_imports_stream(spark, files, out, ck, schema=source.schema, max_file_age="30d")
+    source.write.parquet(f"{landing}/product_imports_old.parquet")
+    source.write.parquet(f"{landing}/product_imports.parquet")
+    jobs.prepare_imports_stream(spark, files, out, ck, schema=source.schema, max_file_age="30d")
+    same(spark.read.parquet(out), prep.prepare_features(source, NUTRIENTS))
