@@ -11,7 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.llm import decontamination, line_dedup, packing, quality, simhash
-from larder.llm.jobs import BENCHMARK, DOCUMENTS, END_ID, LABELS, QUALITY_THRESHOLD, WORD_VOCABULARY, vocabulary
+from larder.llm.jobs import (
+    BENCHMARK,
+    DOCUMENTS,
+    END_ID,
+    LABELS,
+    QUALITY_THRESHOLD,
+    WORD_THRESHOLD,
+    WORD_VOCABULARY,
+    vocabulary,
+)
 from larder.llm.tables import stored
 from larder.sources.tables import read_table
 
@@ -19,7 +28,7 @@ from larder.sources.tables import read_table
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
     trusted = quality.trusted_sample(read_table(spark, sf_dir, LABELS))
-    return quality.judge(docs, trusted, QUALITY_THRESHOLD).where("kept").select("doc.*")
+    return quality.judge(docs, trusted, QUALITY_THRESHOLD, WORD_THRESHOLD).where("kept").select("doc.*")
 
 
 def repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

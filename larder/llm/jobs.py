@@ -30,6 +30,8 @@ PAGES = "pages"
 
 #: Least mean log-likelihood ratio of a text that is kept.
 QUALITY_THRESHOLD = -0.35
+#: Least mean log-likelihood ratio of its words; insults pull a text under it.
+WORD_THRESHOLD = -0.03
 #: Longest text, in tokens, that is within the limit.
 TOKEN_LIMIT = 512
 WORD_VOCABULARY = "word_bpe_49k.json"
@@ -63,8 +65,8 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """The counts behind the quality rules for every document, and whether it is kept."""
     trusted = quality.trusted_sample(read_table(spark, folder, LABELS))
     docs = read_table(spark, folder, DOCUMENTS).select("doc_id", "text")
-    judged = quality.judge(docs, trusted, QUALITY_THRESHOLD)
-    return judged.select("doc.doc_id", *quality.MEASURES, "base_failed", "kept", "score")
+    judged = quality.judge(docs, trusted, QUALITY_THRESHOLD, WORD_THRESHOLD)
+    return judged.select("doc.doc_id", *quality.MEASURES, "base_failed", "kept", "score", "word_score")
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

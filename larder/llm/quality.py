@@ -3,12 +3,17 @@
 Every text is cut into overlapping byte n-grams, lower-cased and hashed into buckets, and into
 pairs of neighbouring words that are equal or not. Two multinomials are counted over these: one
 over all documents and one over trusted documents. A text's score is its mean log-likelihood
-ratio between the two, per n-gram and per pair, so length does not matter. Texts that score under
-a fixed threshold are rejected: the same text always gets the same verdict.
+ratio between the two, per n-gram and per pair, so length does not matter.
+
+A few insults hardly move a mean over n-grams, so single words are hashed and weighed as well. Every
+document counts once for each of its words, and only words whose share in trusted documents differs
+by more than chance have a ratio; all others are neutral. Texts that fall under a fixed threshold in
+either score are rejected: the same text always gets the same verdict.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,12 +27,19 @@ BUCKET_BITS = 16
 BUCKETS = 1 << BUCKET_BITS
 #: Two more buckets, for neighbouring words that differ and that are equal.
 PAIRS = 2
+#: Buckets of single words, which follow those.
+WORD_BITS = 18
+WORDS = slice(BUCKETS + PAIRS, BUCKETS + PAIRS + (1 << WORD_BITS))
+MARKS = b".,;:!?\"'()"
 SCATTER = np.uint64(0x9E3779B97F4A7C15)
 BYTES_AT_ONCE = 1 << 20
 
 #: Occurrences added to what a bucket has in trusted documents and to what it would have by chance.
 #: A bucket too rare to say anything about a small trusted sample so has a ratio near zero.
 EVIDENCE = 3
+#: The same for words, and by how many standard deviations a word's count has to differ from chance.
+WORD_EVIDENCE = 0.5
+DEVIATIONS = 2.5
 
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
@@ -50,14 +62,24 @@ def gram_buckets(text: bytes) -> Iterator[np.ndarray]:
         yield (gram >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
 
 
-def feature_counts(text: bytes) -> np.ndarray:
-    """How often each bucket occurs in a text."""
+def word_buckets(words: list[bytes]) -> np.ndarray:
+    """The bucket of every word, without the punctuation around it."""
+    hashes = np.fromiter((zlib.crc32(w.strip(MARKS)) for w in words), np.uint64, len(words))
+    return ((hashes * SCATTER) >> np.uint64(64 - WORD_BITS)).astype(np.int64)
+
+
+def add_features(text: bytes, counts: list[np.ndarray]) -> None:
+    """Add to each of ``counts`` how often a text has each n-gram and pair, and one for each word it has."""
     lowered = text.lower()
-    counts = np.zeros(BUCKETS + PAIRS, np.int64)
+    words = lowered.split()
     for buckets in gram_buckets(lowered):
-        counts[:BUCKETS] += np.bincount(buckets, minlength=BUCKETS)
-    counts[BUCKETS:] = word_pairs(lowered.split())
-    return counts
+        found = np.bincount(buckets, minlength=BUCKETS)
+        for total in counts:
+            total[:BUCKETS] += found
+    pairs, held = word_pairs(words), np.unique(word_buckets(words))
+    for total in counts:
+        total[BUCKETS : BUCKETS + PAIRS] += pairs
+        total[WORDS][held] += 1
 
 
 def word_pairs(words: list[bytes]) -> tuple[int, int]:
@@ -107,6 +129,8 @@ def likelihood_ratios(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id
                       text_col: str = "text") -> np.ndarray | None:
     """Log ratio of each bucket's share in trusted documents to its share in all documents.
 
+    Words whose counts may differ by chance have a ratio of zero.
+
     ``trusted`` is a bounded table of ids; it is sent to every executor. Counts cover every
     document and are summed on the executors; only one row per bucket reaches the driver. None if
     no trusted document has text.
@@ -117,14 +141,11 @@ def likelihood_ratios(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id
     )
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros((2, BUCKETS + PAIRS), np.int64)
+        seen = np.zeros((2, WORDS.stop), np.int64)
         for batch in batches:
             for text, good in zip(batch.column(0), batch.column(1)):
                 if text := text.as_py():
-                    found = feature_counts(text)
-                    seen[0] += found
-                    if good.as_py():
-                        seen[1] += found
+                    add_features(text, [*seen] if good.as_py() else [seen[0]])
         used = np.flatnonzero(seen[0])
         yield pa.RecordBatch.from_arrays(
             [pa.array(used), pa.array(seen[0][used]), pa.array(seen[1][used])], ["bucket", "seen", "trusted"]
@@ -134,37 +155,42 @@ def likelihood_ratios(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id
         marked.mapInArrow(count, "bucket bigint, seen bigint, trusted bigint")
         .groupBy("bucket").agg(F.sum("seen"), F.sum("trusted")).toArrow()
     )
-    counts = np.zeros((2, BUCKETS + PAIRS))
+    counts = np.zeros((2, WORDS.stop))
     buckets = sums.column(0).to_numpy()
     counts[0, buckets], counts[1, buckets] = sums.column(1).to_numpy(), sums.column(2).to_numpy()
     if not counts[1].any():
         return None
-    ratios = np.empty(BUCKETS + PAIRS)
-    for part in (slice(0, BUCKETS), slice(BUCKETS, None)):
+    ratios = np.empty(WORDS.stop)
+    for part, evidence in ((slice(0, BUCKETS), EVIDENCE), (slice(BUCKETS, WORDS.start), EVIDENCE), (WORDS, WORD_EVIDENCE)):
         seen, good = counts[:, part]
         expected = seen * (good.sum() / max(seen.sum(), 1))
-        ratios[part] = np.log((good + EVIDENCE) / (expected + EVIDENCE))
+        ratios[part] = np.log((good + evidence) / (expected + evidence))
+    # The last part is that of the words.
+    ratios[WORDS][np.abs(good - expected) < DEVIATIONS * np.sqrt(expected + 1)] = 0
     return ratios
 
 
-def score(text: bytes, ratios: np.ndarray) -> float:
-    """Mean log-likelihood ratio per n-gram plus that per pair of words."""
+def scores(text: bytes, ratios: np.ndarray) -> tuple[float, float]:
+    """Mean log-likelihood ratio per n-gram plus that per pair of words, and that per word."""
     lowered = text.lower()
+    words = lowered.split()
     total = sum(float(ratios[b].sum()) for b in gram_buckets(lowered))
-    pairs = np.array(word_pairs(lowered.split()))
-    return total / max(len(text) - GRAM_BYTES + 1, 1) + float(pairs @ ratios[BUCKETS:]) / max(int(pairs.sum()), 1)
+    pairs = np.array(word_pairs(words))
+    by_gram = total / max(len(text) - GRAM_BYTES + 1, 1)
+    by_pair = float(pairs @ ratios[BUCKETS : WORDS.start]) / max(int(pairs.sum()), 1)
+    return by_gram + by_pair, float(ratios[WORDS][word_buckets(words)].sum()) / max(len(words), 1)
 
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 
-def judge(docs: DataFrame, trusted: DataFrame, threshold: float, id_col: str = "doc_id",
+def judge(docs: DataFrame, trusted: DataFrame, threshold: float, word_threshold: float, id_col: str = "doc_id",
           text_col: str = "text") -> DataFrame:
-    """Each row of ``docs`` as struct ``doc``, with its counts, ``base_failed``, ``score``, ``kept``.
+    """Each row of ``docs`` as struct ``doc``, with its counts, ``base_failed``, both scores, ``kept``.
 
     ``base_failed`` marks texts with fewer than 20 words, or with over 30 % of their words in
-    repeated 8-word windows. ``kept`` is false for those and for texts that score under
-    ``threshold``. A null or empty text has no words and fails. Without any trusted text there is
+    repeated 8-word windows. ``kept`` is false for those and for texts whose ``score`` is under
+    ``threshold`` or whose ``word_score`` is under ``word_threshold``. A null or empty text has no words and fails. Without any trusted text there is
     no score, and the counts alone decide. Repeated rows are judged alike; extra columns travel in
     ``doc`` whatever their names; an empty table gives an empty result.
     """
@@ -173,20 +199,21 @@ def judge(docs: DataFrame, trusted: DataFrame, threshold: float, id_col: str = "
     schema = T.StructType([rows.schema["doc"]])
     for name in MEASURES:
         schema = schema.add(name, T.LongType())
-    schema = schema.add("base_failed", T.BooleanType()).add("score", T.DoubleType()).add("kept", T.BooleanType())
+    schema = schema.add("base_failed", T.BooleanType()).add("score", T.DoubleType())
+    schema = schema.add("word_score", T.DoubleType()).add("kept", T.BooleanType())
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            counts, scores = [], []
+            counts, rated = [], []
             for value in batch.column(1):
                 text = value.as_py() or b""
                 counts.append(plain_counts(text))
-                scores.append(None if ratios is None else score(text, ratios))
+                rated.append((None, None) if ratios is None else scores(text, ratios))
             table = np.array(counts, np.int64).reshape(-1, len(MEASURES))
             failed = (table[:, 0] < MIN_WORDS) | (100 * table[:, 4] > MAX_REPEAT_PERCENT * table[:, 0])
-            low = np.array([s is not None and s < threshold for s in scores], bool)
+            low = np.array([s is not None and (s < threshold or w < word_threshold) for s, w in rated], bool)
             columns = [batch.column(0), *(pa.array(c) for c in table.T), pa.array(failed),
-                       pa.array(scores, pa.float64()), pa.array(~failed & ~low)]
+                       *(pa.array([r[i] for r in rated], pa.float64()) for i in (0, 1)), pa.array(~failed & ~low)]
             yield pa.RecordBatch.from_arrays(columns, schema.names)
 
     return rows.mapInArrow(measure, schema)
