@@ -2,7 +2,7 @@
 
 A page is read as blocks of text. A classifier says how much each block looks like content; its
 log-odds, with what the surrounding elements declare, become the capacities that tie the block to
-one of two terminals. Neighbouring blocks, and blocks of one parent element, are tied to each
+one of two terminals. A declaration weighs less than clear log-odds, so text can outweigh it. Neighbouring blocks, and blocks of one parent element, are tied to each
 other by how close they lie in the document. The cheapest cut labels all blocks together, so a short paragraph
 follows the article around it.
 """
@@ -41,7 +41,7 @@ BLOCKS = PARENTS | frozenset(
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 #: Elements that are boilerplate by their name, and words in class, id or role that say so.
-BOILERPLATE_TAGS = frozenset("nav footer aside form menu dialog head fieldset".split())
+BOILERPLATE_TAGS = frozenset("nav footer aside menu dialog head".split())
 BOILERPLATE_WORDS = frozenset(
     """ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent cookie cookies
     copyright disqus footer gdpr login masthead menu modal nav navbar navigation newsletter notice notification popup
@@ -49,10 +49,13 @@ BOILERPLATE_WORDS = frozenset(
     subscribe subscription toolbar widget contentinfo complementary""".split()
 )
 CONTENT_WORDS = frozenset("article content story post entry main".split())
+#: Elements and words of boilerplate that some pages also put around their whole body.
+WRAPPER_TAGS = frozenset("form fieldset".split())
+WRAPPER_WORDS = frozenset(["widget"])
 
-CONTENT, NEUTRAL, BOILERPLATE = 1, 0, -1
+CONTENT, NEUTRAL, WRAPPER, BOILERPLATE = 1.0, 0.0, -0.4, -1.0
 #: Capacity that a declared element adds to its blocks' own log-odds, which are held within LIMIT.
-DECLARED = 8.0
+DECLARED = 2.5
 LIMIT = 3.0
 #: Ties between neighbouring blocks, by whether they share their parent element.
 SIBLINGS, STRANGERS = 1.5, 0.5
@@ -63,24 +66,31 @@ class Block(NamedTuple):
     links: int
     heading: bool
     parent: int
-    declared: int
+    declared: float
 
 
-def declared_by(tag: str, attributes: str, outer: int, in_article: bool) -> int:
-    """What an element and those around it say about the text inside."""
+def declared_by(tag: str, attributes: str, outer: float, in_article: bool) -> float:
+    """What an element and those around it say about the text inside.
+
+    An article inside a wrapper is content; inside other boilerplate only a main element is.
+    """
     if tag == "main":
         return CONTENT
     if outer == BOILERPLATE:
         return BOILERPLATE
     if tag in BOILERPLATE_TAGS or (tag == "header" and not in_article):
         return BOILERPLATE
+    if tag in WRAPPER_TAGS:
+        return WRAPPER
     if tag not in ("html", "body") and attributes:
         words = set(re.split(r"[^a-z]+", " ".join(map("".join, ATTRIBUTE.findall(attributes))).lower()))
         if words & BOILERPLATE_WORDS and not words & CONTENT_WORDS:
+            if words & BOILERPLATE_WORDS <= WRAPPER_WORDS:
+                return CONTENT if tag == "article" else WRAPPER
             return BOILERPLATE
         if words & {"comment", "comments"}:
             return BOILERPLATE
-        if words & CONTENT_WORDS and outer == NEUTRAL and not words & BOILERPLATE_WORDS:
+        if words & CONTENT_WORDS and outer in (NEUTRAL, WRAPPER) and not words & BOILERPLATE_WORDS:
             return CONTENT
     return CONTENT if tag == "article" else outer
 
@@ -88,7 +98,7 @@ def declared_by(tag: str, attributes: str, outer: int, in_article: bool) -> int:
 def read_blocks(page: str) -> list[Block]:
     """The page's blocks of text in order, with character references decoded and single spaces."""
     blocks: list[Block] = []
-    parents: list[tuple[str, int, int, bool]] = [("", 0, NEUTRAL, False)]
+    parents: list[tuple[str, int, float, bool]] = [("", 0, NEUTRAL, False)]
     said: list[str] = []
     linked: list[str] = []
     in_link = heading = False
@@ -154,7 +164,7 @@ def fit_classifier(pages: list[str], passes: int = 300) -> np.ndarray:
     rows, wanted = [], []
     for page in pages:
         for block in read_blocks(page):
-            if block.declared != NEUTRAL:
+            if block.declared in (CONTENT, BOILERPLATE):
                 rows.append(features(block))
                 wanted.append(block.declared == CONTENT)
     known = np.array(wanted, float)
@@ -245,6 +255,10 @@ def main_text(page: str, weights: np.ndarray) -> str:
     if not blocks:
         return ""
     odds = np.clip(np.array([features(b) for b in blocks]) @ weights, -LIMIT, LIMIT)
+    # A wrapper around most of the page's text says nothing about it.
+    wrapped = sum(len(b.text) for b in blocks if b.declared == WRAPPER)
+    if 2 * wrapped > sum(len(b.text) for b in blocks):
+        blocks = [b._replace(declared=NEUTRAL) if b.declared == WRAPPER else b for b in blocks]
     towards = [float(o) + DECLARED * b.declared for o, b in zip(odds, blocks)]
     ties: list[tuple[int, int, float]] = []
     last_of: dict[int, int] = {}
@@ -252,7 +266,7 @@ def main_text(page: str, weights: np.ndarray) -> str:
         before = last_of.get(block.parent)
         if before is not None:
             ties.append((before, i, SIBLINGS))
-        if i and before != i - 1 and block.declared == blocks[i - 1].declared:
+        if i and before != i - 1:
             ties.append((i - 1, i, STRANGERS))
         last_of[block.parent] = i
     if any(t > 0 for t in towards) and any(t < 0 for t in towards):

@@ -45,6 +45,22 @@ def test_plain_page_is_told_by_its_text():
     assert main_text(page, PLAIN_WEIGHTS) == f"{story}\n{story}"
 
 
+def test_wrapped_pages_keep_their_article():
+    story = "It was a long day, and the road went on, past the hills, until evening fell over the town."
+    for body in (f"<article><h1>Title</h1><p>{story}<p>Short.</article>", f"<div><h1>Title</h1><p>{story}<p>{story}<p>Short.<p>{story}</div>"):
+        plain = main_text(body, PLAIN_WEIGHTS)
+        assert story in plain and "Short." in plain
+        for start, end in (("<form id=page>", "</form>"), ("<div class='widget'>", "</div>")):
+            page = f"<body>{start}<nav><a>Home</a></nav>{body}<footer><a>Imprint</a></footer>{end}</body>"
+            assert main_text(page, PLAIN_WEIGHTS) == plain
+
+
+def test_clear_text_outweighs_a_declaration():
+    story = "It was a long day, and the road went on, past the hills, until evening fell over the town. " * 5
+    page = f"<article><p>{story}</p><div class='related'><p>{story}</p></div><p>{story}</p></article><footer><a>Imprint</a></footer>"
+    assert main_text(page, PLAIN_WEIGHTS).count("\n") == 2
+
+
 def test_conversations_read_back(spark):
     marks = ["<turn:", "</turn>", "\\", "\\\\<turn:user>", "\n</turn>\n", "hello", "", "É $1", "<turn:a>\n"]
     rng = random.Random(2)
