@@ -4,6 +4,8 @@ Documents are read as words, in lower case and without punctuation, and hashed i
 shingles. A window as long as an item has a 64-bit SimHash, set from running sums of the shingles' bits. Items are
 grouped by length, and each group looks through windows of its shortest item's length: an item is
 represented by its parts of that length, one for each place where the windows' stride may meet it.
+Items longer than the widest window have such parts all along, up to their end, so that a passage is
+met wherever it is least edited.
 
 The fingerprints are searched through four blocks of 16 bits. If two fingerprints differ in at
 most ``max_distance`` bits, one of the blocks differs in at most a quarter of them, so looking up every block
@@ -43,7 +45,7 @@ LOWEST = np.uint64(0x0101010101010101)
 GATHER = np.uint64(0x0102040810204080)
 #: Each byte with its bits spread over eight numbers.
 SPREAD = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1).view("<u8").ravel()
-#: Widest window, in shingles, whose counts fit eight bits. Longer items are met by a part this long.
+#: Widest window, in shingles, whose counts fit eight bits. Longer items are met by parts this long.
 WIDEST = 250
 
 #: A to Z in lower case and ASCII punctuation as blanks, byte by byte.
@@ -126,10 +128,14 @@ class Group:
         self.width = min(shortest - self.stride + 1, WIDEST)
         self.max_distance = max_distance
         reach = self.width + self.stride - 1
-        parts = [window_fingerprints(bit_sums(i.shingles[:reach]), self.width, 1) for i in items]
-        self.item = np.repeat(np.arange(len(items)), [len(p) for p in parts])
-        self.offset = np.concatenate([np.arange(len(p)) for p in parts])
-        self.values = np.concatenate(parts)
+        parts = [
+            (number, first, window_fingerprints(bit_sums(item.shingles[first : first + reach]), self.width, 1))
+            for number, item in enumerate(items)
+            for first in self.part_starts(len(item.shingles), reach)
+        ]
+        self.item = np.concatenate([np.full(len(p), number) for number, _, p in parts])
+        self.offset = np.concatenate([first + np.arange(len(p)) for _, first, p in parts])
+        self.values = np.concatenate([p for _, _, p in parts])
         near = [0] + [
             sum(1 << b for b in flips)
             for n in range(1, max_distance // BLOCKS + 1)
@@ -142,12 +148,18 @@ class Group:
             starts = np.searchsorted(keys[order], np.arange((1 << BLOCK_BITS) + 1))
             self.tables.append((starts, order // len(near)))
 
+    def part_starts(self, length: int, reach: int) -> list[int]:
+        """Where the parts of an item start: side by side from its beginning to its end if it is long."""
+        if self.width < WIDEST:
+            return [0]
+        return np.linspace(0, length - reach, -(-length // reach)).astype(int).tolist()
+
     @staticmethod
     def block(values: np.ndarray, number: int) -> np.ndarray:
         return (values >> np.uint64(BLOCK_BITS * number)).astype(np.int64) & ((1 << BLOCK_BITS) - 1)
 
-    def meet(self, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Items and the places where they would start, for all fingerprints within the distance."""
+    def meet(self, sums: np.ndarray) -> np.ndarray:
+        """Items, the places where they would start and the middles of the windows that met them."""
         windows = window_fingerprints(sums, self.width, self.stride)
         found = []
         for number, (starts, entries) in enumerate(self.tables):
@@ -157,7 +169,8 @@ class Group:
             ends = np.cumsum(size)
             entry = entries[np.arange(len(window)) - np.repeat(ends - size - first, size)]
             near = np.bitwise_count(windows[window] ^ self.values[entry]) <= self.max_distance
-            found.append(np.stack([self.item[entry[near]], window[near] * self.stride - self.offset[entry[near]]]))
+            at = window[near] * self.stride
+            found.append(np.stack([self.item[entry[near]], at - self.offset[entry[near]], at + self.width // 2]))
         return np.unique(np.concatenate(found, axis=1), axis=1)
 
 
@@ -187,10 +200,9 @@ def search(texts: pa.Array, groups: list[Group], min_similarity: float) -> dict[
     for start in range(0, len(hashes), SHINGLES_AT_ONCE):
         sums = bit_sums(hashes[start : start + SHINGLES_AT_ONCE + longest + STRIDE])
         for number, group in enumerate(groups):
-            for item, place in zip(*group.meet(sums)):
+            for item, place, middle in zip(*group.meet(sums)):
                 wanted = group.items[item].shingles
-                inside = min(max(start + int(place), 0), len(hashes) - 1)
-                doc = int(text[min(inside + WORDS_PER_SHINGLE - 1, len(text) - 1)])
+                doc = int(text[min(start + int(middle) + WORDS_PER_SHINGLE // 2, len(text) - 1)])
                 begin = max(start + int(place), int(first_word[doc]))
                 end = min(start + int(place) + len(wanted), int(first_word[doc + 1]) - WORDS_PER_SHINGLE + 1)
                 if end <= begin:
