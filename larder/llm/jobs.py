@@ -11,13 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.llm import (
+    collocations,
     decontamination,
     language,
     line_dedup,
     main_text,
     packing,
+    periodic_runs,
     private_data,
     quality,
+    repeated_spans,
     simhash,
     token_counts,
 )
@@ -119,3 +122,32 @@ def private_data_spans(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(private_data.spell_spans(F.col("strict")), 256).alias("base_sha256"),
         private_data.spell_spans(F.col("spans")).alias("spans"),
     )
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """How many periodic runs every document has, the strongest one, and hashes of all runs and of the text without repeats."""
+    found = periodic_runs.collapse_runs(docs)
+    line = F.transform("runs", lambda run: F.concat(F.concat_ws(",", run.start, run.length, run.period), F.lit("\n")))
+    best = F.col("strongest")
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("bigint").alias("n_runs"),
+        best.start.alias("start"),
+        best.length.alias("length"),
+        best.period.alias("period"),
+        F.expr("1000 * strongest.length div strongest.period").alias("exponent_milli"),
+        F.sha2(F.array_join(line, ""), 256).alias("runs_sha256"),
+        F.sha2("text", 256).alias("collapsed_sha256"),
+    )
+
+
+def collocated_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words occur together far more than apart."""
+    return collocations.best_phrases(read_table(spark, folder, DOCUMENTS))
+
+
+def documents_without_repeated_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words every document loses to passages of earlier ones, and a hash of what it keeps."""
+    docs = read_table(spark, folder, DOCUMENTS).select("doc_id", "text")
+    cleaned = repeated_spans.drop_repeated_spans(docs)
+    return cleaned.select("doc.doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
