@@ -1,10 +1,12 @@
 """Extracting a page's main text by a minimum cut between content and boilerplate.
 
-A page is read as blocks of text. A classifier says how much each block looks like content; its
-log-odds, with what the surrounding elements declare, become the capacities that tie the block to
-one of two terminals. A declaration weighs less than clear log-odds, so text can outweigh it. Neighbouring blocks, and blocks of one parent element, are tied to each
-other by how close they lie in the document. The cheapest cut labels all blocks together, so a short paragraph
-follows the article around it.
+A page is read as blocks of text. What elements declare to be no part of the article (comments,
+sidebars, adverts, forms, footers) is left out however well it is written, unless it holds nearly all
+the page's text and so only wraps the page. A classifier says how much each other block looks like
+content; its log-odds, with what the surrounding elements declare, become the capacities that tie the
+block to one of two terminals. Neighbouring blocks, and blocks of one parent element, are tied to each
+other by how close they lie in the document. The cheapest cut labels all blocks together, so a short
+paragraph follows the article around it.
 """
 
 from __future__ import annotations
@@ -49,6 +51,7 @@ BOILERPLATE_WORDS = frozenset(
     subscribe subscription toolbar widget contentinfo complementary""".split()
 )
 CONTENT_WORDS = frozenset("article content story post entry main".split())
+ELSEWHERE = frozenset("has with without no is".split())
 #: Elements and words of boilerplate that some pages also put around their whole body.
 WRAPPER_TAGS = frozenset("form fieldset".split())
 WRAPPER_WORDS = frozenset(["widget"])
@@ -57,6 +60,9 @@ CONTENT, NEUTRAL, WRAPPER, BOILERPLATE = 1.0, 0.0, -0.4, -1.0
 #: Capacity that a declared element adds to its blocks' own log-odds, which are held within LIMIT.
 DECLARED = 2.5
 LIMIT = 3.0
+#: Percent of a page's text from which on a declared element is a wrapper of the page: for elements that
+#: pages put around their body, and for any other.
+WRAPPED, ALL_WRAPPED = 50, 90
 #: Ties between neighbouring blocks, by whether they share their parent element.
 SIBLINGS, STRANGERS = 1.5, 0.5
 
@@ -69,6 +75,20 @@ class Block(NamedTuple):
     declared: float
 
 
+def boilerplate_names(names: str) -> set[str]:
+    """The words in class, id and role names that declare boilerplate.
+
+    In a name made of several words the last one counts, as in ``post-sidebar``; names such as
+    ``has-sidebar`` say what lies elsewhere.
+    """
+    found = set()
+    for name in names.lower().split():
+        words = [w for w in re.split(r"[^a-z]+", name) if w]
+        if words and words[0] not in ELSEWHERE and (words[-1] in BOILERPLATE_WORDS or not CONTENT_WORDS & set(words)):
+            found |= BOILERPLATE_WORDS & set(words)
+    return found
+
+
 def declared_by(tag: str, attributes: str, outer: float, in_article: bool) -> float:
     """What an element and those around it say about the text inside.
 
@@ -83,14 +103,15 @@ def declared_by(tag: str, attributes: str, outer: float, in_article: bool) -> fl
     if tag in WRAPPER_TAGS:
         return WRAPPER
     if tag not in ("html", "body") and attributes:
-        words = set(re.split(r"[^a-z]+", " ".join(map("".join, ATTRIBUTE.findall(attributes))).lower()))
-        if words & BOILERPLATE_WORDS and not words & CONTENT_WORDS:
-            if words & BOILERPLATE_WORDS <= WRAPPER_WORDS:
-                return CONTENT if tag == "article" else WRAPPER
-            return BOILERPLATE
+        names = " ".join(map("".join, ATTRIBUTE.findall(attributes)))
+        words = set(re.split(r"[^a-z]+", names.lower()))
         if words & {"comment", "comments"}:
             return BOILERPLATE
-        if words & CONTENT_WORDS and outer in (NEUTRAL, WRAPPER) and not words & BOILERPLATE_WORDS:
+        if said := boilerplate_names(names):
+            if said <= WRAPPER_WORDS:
+                return CONTENT if tag == "article" else WRAPPER
+            return BOILERPLATE
+        if words & CONTENT_WORDS and outer in (NEUTRAL, WRAPPER):
             return CONTENT
     return CONTENT if tag == "article" else outer
 
@@ -249,16 +270,28 @@ def minimum_cut(towards: list[float], ties: list[tuple[int, int, float]]) -> lis
             node = ends[edge]
 
 
+def unwrapped(blocks: list[Block]) -> list[Block]:
+    """The blocks without declared boilerplate.
+
+    An element around most of the page's text says nothing about it; one that holds nearly all is still
+    a small reason against its blocks.
+    """
+    total = sum(len(b.text) for b in blocks)
+    for kind, share, instead in ((WRAPPER, WRAPPED, NEUTRAL), (BOILERPLATE, ALL_WRAPPED, WRAPPER)):
+        held = sum(len(b.text) for b in blocks if b.declared == kind)
+        if 100 * held > share * total:
+            blocks = [b._replace(declared=instead) if b.declared == kind else b for b in blocks]
+        else:
+            blocks = [b for b in blocks if b.declared != kind]
+    return blocks
+
+
 def main_text(page: str, weights: np.ndarray) -> str:
     """The page's content blocks in order, joined by line breaks; empty if it has none."""
-    blocks = read_blocks(page)
+    blocks = unwrapped(read_blocks(page))
     if not blocks:
         return ""
     odds = np.clip(np.array([features(b) for b in blocks]) @ weights, -LIMIT, LIMIT)
-    # A wrapper around most of the page's text says nothing about it.
-    wrapped = sum(len(b.text) for b in blocks if b.declared == WRAPPER)
-    if 2 * wrapped > sum(len(b.text) for b in blocks):
-        blocks = [b._replace(declared=NEUTRAL) if b.declared == WRAPPER else b for b in blocks]
     towards = [float(o) + DECLARED * b.declared for o, b in zip(odds, blocks)]
     ties: list[tuple[int, int, float]] = []
     last_of: dict[int, int] = {}

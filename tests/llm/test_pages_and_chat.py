@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from itertools import product
 
+import pytest
 from larder.llm.chat import conversation_digests, format_conversations, read_turns, unescape
 from larder.llm.main_text import PLAIN_WEIGHTS, extract_main_text, main_text, minimum_cut
 from pyspark.sql import functions as F
@@ -55,10 +56,30 @@ def test_wrapped_pages_keep_their_article():
             assert main_text(page, PLAIN_WEIGHTS) == plain
 
 
-def test_clear_text_outweighs_a_declaration():
-    story = "It was a long day, and the road went on, past the hills, until evening fell over the town. " * 5
-    page = f"<article><p>{story}</p><div class='related'><p>{story}</p></div><p>{story}</p></article><footer><a>Imprint</a></footer>"
-    assert main_text(page, PLAIN_WEIGHTS).count("\n") == 2
+#: Made-up prose as long and well written as the article's own.
+PROSE = "It was a long day, and the road went on, past the hills, until evening fell over the town. " * 5
+SURROUNDINGS = [
+    ("<section id='comments'>", "</section>"), ("<div class='reader-comment'>", "</div>"), ("<aside>", "</aside>"),
+    ("<div class='post-sidebar'>", "</div>"), ("<div class='ad'>", "</div>"), ("<div class='cookie-notice'>", "</div>"),
+    ("<form>", "</form>"), ("<footer>", "</footer>"), ("<nav>", "</nav>"), ("<div class='related'>", "</div>"),
+]
+
+
+@pytest.mark.parametrize("start, end", SURROUNDINGS)
+def test_declared_boilerplate_goes_however_well_written(start, end):
+    told = [f"{PROSE}{n}." for n in range(4)]
+    paragraphs = "".join(f"<p>{t}</p>" for t in told)
+    other = f"{start}<p>{PROSE}</p><p>{PROSE}</p>{end}"
+    wanted = "\n".join(told)
+    for page in (f"<article>{paragraphs}</article>{other}", f"{other}<article>{paragraphs}</article>",
+                 f"<article><p>{told[0]}</p>{other}{paragraphs[len(told[0]) + 7 :]}</article>",
+                 f"<body class='has-sidebar'><div class='entry-content'>{paragraphs}</div>{other}</body>"):
+        assert main_text(page, PLAIN_WEIGHTS) == wanted
+
+
+def test_an_element_around_the_whole_page_is_no_boilerplate():
+    page = f"<div class='newsletter'><h1>Title</h1><p>{PROSE}</p><p>{PROSE}</p></div><footer><a>Imprint</a></footer>"
+    assert main_text(page, PLAIN_WEIGHTS).count(PROSE.strip()) == 2
 
 
 def test_conversations_read_back(spark):
