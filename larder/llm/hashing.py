@@ -17,7 +17,7 @@ BITS_A_ROW = 32768
 class WordHashes(dict):
     """The hash of every word asked for, remembered up to a bounded number of words."""
 
-    def __init__(self, most: int = 500_000):
+    def __init__(self, most: int = 200_000):
         super().__init__()
         self.most = most
 

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from larder.llm.hashing import Stretches, WordHashes, bit_table, is_set, mixed
-from larder.llm.tables import stored
+from larder.llm.tables import in_parts, stored
 
 #: Words of the k-mers that windows are grouped by.
 SEED = 10
@@ -107,7 +107,7 @@ def repeated_spans(docs: DataFrame, window: int = 20, id_col: str = "doc_id", te
 
     def seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = WordHashes()
-        for batch in batches:
+        for batch in in_parts(batches):
             found = [(np.zeros(0, np.uint64),) * 2]
             for value in batch.column(0):
                 hashes = known.of(value.as_py().split())
@@ -128,7 +128,7 @@ def repeated_spans(docs: DataFrame, window: int = 20, id_col: str = "doc_id", te
 
     def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = WordHashes()
-        for batch in batches:
+        for batch in in_parts(batches):
             keys, others = [np.zeros((2, 0), np.uint64)], [np.zeros((3, 0), np.int64)]
             for number, value in enumerate(batch.column(2)):
                 hashes = known.of(value.as_py().split())
@@ -179,14 +179,17 @@ def drop_repeated_spans(docs: DataFrame, window: int = 20, id_col: str = "doc_id
         F.coalesce(F.col(f"`{id_col}`").cast("bigint"), F.lit(LAST_ID)).alias("owner"),
         F.xxhash64(text).alias("text_hash"),
     ).join(spans, ["owner", "text_hash"], "left")
-    rows = rows.select("doc", F.col("doc").getField(text_col).cast("binary").alias("text"), "spans.start", "spans.size")
+    rows = rows.select("doc", "spans.start", "spans.size")
     schema = T.StructType([rows.schema["doc"]]).add("text", "string")
     schema = schema.add("n_words", T.LongType()).add("n_removed", T.LongType())
 
+    text_at = docs.columns.index(text_col)
+
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_parts(batches):
             texts, counts = [], []
-            for value, starts, sizes in zip(batch.column(1), batch.column(2), batch.column(3)):
+            given = batch.column(0).field(text_at).cast(pa.binary())
+            for value, starts, sizes in zip(given, batch.column(1), batch.column(2)):
                 words = (value.as_py() or b"").split()
                 total = len(words)
                 if starts.is_valid:

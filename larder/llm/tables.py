@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,3 +24,10 @@ def stored(df: DataFrame, label: str) -> DataFrame:
 def utf8(name: str) -> Column:
     """A text column as its UTF-8 bytes, which Python steps split and hash without decoding."""
     return F.col(f"`{name}`").cast("binary")
+
+
+def in_parts(batches: Iterator[pa.RecordBatch], rows: int = 2000) -> Iterator[pa.RecordBatch]:
+    """The same rows, fewer at a time, so that what a step makes of them stays small."""
+    for batch in batches:
+        for start in range(0, max(batch.num_rows, 1), rows):
+            yield batch.slice(start, rows)
