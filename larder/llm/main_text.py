@@ -273,13 +273,14 @@ def minimum_cut(towards: list[float], ties: list[tuple[int, int, float]]) -> lis
 def unwrapped(blocks: list[Block]) -> list[Block]:
     """The blocks without declared boilerplate.
 
-    An element around most of the page's text says nothing about it; one that holds nearly all is still
-    a small reason against its blocks.
+    An element around most of the page's text says nothing about it; one that holds nearly all, on a page
+    that declares no article, is still a small reason against its blocks.
     """
     total = sum(len(b.text) for b in blocks)
+    article = any(b.declared == CONTENT for b in blocks)
     for kind, share, instead in ((WRAPPER, WRAPPED, NEUTRAL), (BOILERPLATE, ALL_WRAPPED, WRAPPER)):
         held = sum(len(b.text) for b in blocks if b.declared == kind)
-        if 100 * held > share * total:
+        if 100 * held > share * total and not (article and kind == BOILERPLATE):
             blocks = [b._replace(declared=instead) if b.declared == kind else b for b in blocks]
         else:
             blocks = [b for b in blocks if b.declared != kind]
