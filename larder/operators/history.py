@@ -7,7 +7,7 @@ group size is bounded by the number of publish runs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.functions.time import is_whole_second, utc_month
@@ -232,3 +232,52 @@ def pending_changes(scored: DataFrame, history: DataFrame) -> DataFrame:
             F.col("processed_at").alias("published_at"),
         )
     )
+
+
+def periods(history: DataFrame) -> DataFrame:
+    """``id, cluster, valid_from, valid_to, n_publishes`` per unbroken stretch of one cluster.
+
+    A period lasts until the product's next one begins; the last has no end. All steps are partitioned by
+    product, so the history is shuffled once.
+    """
+    order = Window.partitionBy("id").orderBy("processed_at")
+    begins = F.lag("processed_at").over(order).isNull() | ~F.col("cluster").eqNullSafe(F.lag("cluster").over(order))
+    numbered = history.select("id", "cluster", "processed_at", begins.cast("int").alias("begins")).select(
+        "id", "cluster", "processed_at", F.sum("begins").over(order).alias("period")
+    )
+    stretches = numbered.groupBy("id", "period", "cluster").agg(
+        F.min("processed_at").alias("valid_from"), F.count(F.lit(1)).alias("n_publishes")
+    )
+    following = F.lead("valid_from").over(Window.partitionBy("id").orderBy("valid_from"))
+    return stretches.select("id", "cluster", "valid_from", following.alias("valid_to"), "n_publishes")
+
+
+def translated(history: DataFrame, switch: Column) -> DataFrame:
+    """``id, processed_at, cluster, current_cluster``: rows from before ``switch`` in the numbers used since.
+
+    Every product published before and since votes for a translation, from its last cluster before to its
+    first since. A number takes the translation with most votes, the smallest of equal ones; without votes
+    it has none.
+    """
+    old = F.col("processed_at") < switch
+    votes = history.groupBy("id").agg(
+        F.max_by("cluster", F.when(old, F.col("processed_at"))).alias("cluster"),
+        F.min_by("cluster", F.when(~old, F.col("processed_at"))).alias("current"),
+    )
+    counts = votes.where("cluster is not null and current is not null").groupBy("cluster", "current").count()
+    winners = counts.groupBy("cluster").agg(F.max_by("current", F.struct("count", -F.col("current"))).alias("current"))
+    current = F.when(old, F.col("current")).otherwise(F.col("cluster"))
+    return history.join(winners, "cluster", "left").select("id", "processed_at", "cluster", current.alias("current_cluster"))
+
+
+def without_run(history: DataFrame, run: Column) -> tuple[DataFrame, DataFrame]:
+    """The history without the rows stamped ``run``, and what that means for their products.
+
+    The second is ``id, withdrawn_cluster, restored_cluster, restored_at``, with the latest row that each
+    product has left.
+    """
+    of_run = F.col("processed_at").eqNullSafe(run)
+    rest = history.where(~of_run)
+    removed = history.where(of_run).select("id", F.col("cluster").alias("withdrawn_cluster"))
+    left = latest_per_product(rest).withColumnsRenamed({"cluster": "restored_cluster", "processed_at": "restored_at"})
+    return rest, removed.join(left, "id", "left")

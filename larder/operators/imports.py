@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from larder.functions.parsing import parse_key_text, parse_number_text
 from larder.functions.time import hours_between, utc_date
-from larder.operators.prepare import find_column, materialized
+from larder.operators.prepare import feature_columns, find_column, materialized
 from larder.spec import FeatureSpec
 
 
@@ -98,3 +98,29 @@ def merge_latest(products: DataFrame, latest: DataFrame, columns: tuple[str, ...
             for c in columns
         ],
     )
+
+
+def newest_valid_values(imports: DataFrame, spec: FeatureSpec) -> DataFrame:
+    """Per key and feature the newest uploaded value within its range: ``id`` and the features.
+
+    Each feature is looked up by itself: by ``uploaded_at``, ties to the greater ``upload_id``. All are
+    maxima of one aggregation, reduced inside each map task first.
+    """
+    parsed = materialized(
+        imports, F.col("uploaded_at"), F.col("upload_id"), parse_key_text(F.col(spec.key)).alias(spec.key),
+        F.array(*feature_columns(imports, spec)).alias("__features"),
+    )
+    newest = []
+    for i, feature in enumerate(spec.features):
+        value = F.col("__features")[i]
+        dated = F.struct("uploaded_at", "upload_id", value.alias("value"))
+        newest.append(F.max(F.when(value.between(feature.low, feature.high), dated))["value"].alias(feature.name))
+    return parsed.where(F.col(spec.key).isNotNull()).groupBy(spec.key).agg(*newest)
+
+
+def completed(prepared: DataFrame, values: DataFrame, spec: FeatureSpec) -> DataFrame:
+    """Prepared products whose missing features take the value that ``values`` has for their key."""
+    given = values.select(spec.key, *[F.col(n).alias(f"__{n}") for n in spec.names])
+    return prepared.join(given, spec.key, "left").select(
+        spec.key, *[F.coalesce(n, f"__{n}").alias(n) for n in spec.names]
+    )

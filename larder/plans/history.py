@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,11 +19,12 @@ from larder.plans.common import (
     default_model,
     named_model,
     prepared_products,
+    registry,
     scratch,
     table,
 )
 from larder.session import run_time
-from larder.sources.models import PIPELINE_MODEL
+from larder.sources.models import PIPELINE_MODEL, choose_model
 from larder.spec import NUTRIENTS, FeatureSpec
 
 
@@ -183,3 +186,23 @@ def preview_assignments(spark: SparkSession, root: str, at=None, n: int = 5) ->
     """The first ``n`` rows, by id, of the batch a publish run would append at ``at``."""
     batch = assignments.batch(table(spark, root, SCORED_PRODUCTS), run_time(at))
     return hist.preview(batch, n, "id")
+
+
+def cluster_periods(spark: SparkSession, root: str) -> DataFrame:
+    """Validity periods of each product's cluster: ``id, cluster, valid_from, valid_to, n_publishes``."""
+    return hist.periods(table(spark, root, ASSIGNMENT_HISTORY))
+
+
+def restate_history_clusters(spark: SparkSession, root: str, switch: dt.datetime | None = None) -> DataFrame:
+    """Every published assignment with its cluster in the numbers of the current model.
+
+    Rows from before ``switch``, by default when the model that scoring picks was saved, are translated as
+    most products moved.
+    """
+    if switch is not None:
+        since = F.lit(run_time(switch)).cast("timestamp")
+    else:
+        name = choose_model(registry(spark, root))["model_name"]
+        saved = registry(spark, root).where(F.col("model_name") == name).select(F.unix_micros("saved_at")).first()[0]
+        since = F.timestamp_micros(F.lit(saved))
+    return hist.translated(table(spark, root, ASSIGNMENT_HISTORY), since)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from larder.operators import imports as imp
 from larder.plans.common import RAW_PRODUCTS, log, scratch, table, uploaded_lines
+from larder.sources import versions
 from larder.sources.tables import write_snapshot
 from larder.spec import NUTRIENTS, FeatureSpec
 
@@ -41,18 +42,13 @@ def merged_products(products: DataFrame, imports: DataFrame, spec: FeatureSpec =
 
 def merge_into_table(spark: SparkSession, products_path: str, imports: DataFrame,
                      spec: FeatureSpec = NUTRIENTS) -> int:
-    """Upsert uploaded lines into the product table stored at ``products_path``, in place.
+    """Upsert uploaded lines into the product table stored at ``products_path``.
 
-    The merged table is first written in full to a staging folder under the shared checkpoint
-    folder; only then is the product table replaced by a copy of it. Replacing clears the target
-    before writing, so if that copy fails the staged table (named in the log) still holds every
-    row and the copy can be repeated from it. Repeating the merge with the same lines leaves the
-    table unchanged. Returns the number of products afterwards.
+    The merged table becomes its new version (see :mod:`larder.sources.versions`), so readers of
+    ``versions.read_current`` meet the old table or the whole new one. Repeating the merge with the same
+    lines leaves the table's rows unchanged. Returns the number of products afterwards.
     """
-    staging = f"{scratch(spark, 'merge')}/products"
-    staged = write_snapshot(merged_products(spark.read.parquet(products_path), imports, spec), staging)
-    log.info("merged %d products staged at %s", staged, staging)
-    n = write_snapshot(spark.read.parquet(staging), products_path)
+    n = versions.replace_table(merged_products(versions.read_current(spark, products_path), imports, spec), products_path)
     log.info("product table %s now holds %d products", products_path, n)
     return n
 

@@ -13,6 +13,7 @@ from larder.operators import diagnostics
 from larder.operators import prepare as prep
 from larder.operators import scoring
 from larder.operators.assignments import ensure_id
+from larder.operators.imports import completed, newest_valid_values
 from larder.operators.training import fit_held, fit_kmeans, held_for_training, training_cost
 from larder.plans.common import (
     PRODUCT_VECTORS,
@@ -26,6 +27,7 @@ from larder.plans.common import (
     scratch,
     table,
     uploaded_lines,
+    written,
 )
 from larder.plans.features import prepare_features
 from larder.sources import models as model_store
@@ -157,6 +159,22 @@ def score_features(spark: SparkSession, root: str, model: str | None = None,
     return write_scores(spark, scored, out, mode)
 
 
+def score_completed_products(spark: SparkSession, root: str, model: str | None = None, scored_path: str | None = None,
+                             spec: FeatureSpec = NUTRIENTS) -> DataFrame:
+    """Prepared products, missing nutrients completed from uploaded lines, with their cluster.
+
+    Each missing value is the newest valid one uploaded for the product. ``id, cluster`` replace the scored
+    snapshot.
+    """
+    values = newest_valid_values(uploaded_lines(spark, root), spec)
+    products = written(completed(prepared_products(spark, root, spec), values, spec), f"{scratch(spark, 'completed')}/products")
+    fitted = named_model(spark, root, model, PIPELINE_MODEL) if model else default_model(spark, root)
+    scored = scoring.score_prepared(products, spec, fitted, keep=("id", *spec.names))
+    out = scored_path or f"{scratch(spark, 'completed-scores')}/scored"
+    write_scores(spark, scored.select("id", "cluster"), out, PIPELINE_MODEL)
+    return scored
+
+
 def score_vectors(spark: SparkSession, root: str, model: str = "model_k9", scored_path: str | None = None) -> DataFrame:
     """Assign each valid pre-assembled vector the nearest centre of a centres-only model."""
     fitted = named_model(spark, root, model, KMEANS_MODEL)

@@ -12,6 +12,7 @@ their size, and writing them into the scoring plan as literals. Two storage form
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 import warnings
 from dataclasses import dataclass
@@ -207,6 +208,25 @@ def registry_check(registry: DataFrame, centres: DataFrame, dim: int) -> DataFra
     )
 
 
+def registered(registry: DataFrame, centres: DataFrame, model: CentroidModel,
+               saved_at: dt.datetime) -> tuple[DataFrame, DataFrame]:
+    """The registry and centres tables with ``model`` in place of any at its location or with its name."""
+    spark = registry.sparkSession
+    gone = (F.col("location") == model.location) | (F.col("model_name") == model.name)
+    names = [r[0] for r in registry.where(gone).select("model_name").collect()]
+    entry = {
+        "model_name": model.name, "location": model.location, "model_kind": model.kind, "is_directory": True,
+        "k": model.k, "distance_measure": model.distance, "saved_at": saved_at,
+        "fill_values": None if model.fill is None else list(model.fill),
+        "scale": None if model.scale is None else list(model.scale),
+    }
+    added = spark.createDataFrame([tuple(entry[c] for c in registry.columns)], registry.schema)
+    rows = [(model.name, i, list(c)) for i, c in enumerate(model.centres)]
+    new_centres = spark.createDataFrame(rows, "model_name string, cluster int, center array<double>")
+    others = centres.where(~F.col("model_name").isin([*names, model.name]))
+    return registry.where(~gone).unionByName(added), others.select(*new_centres.columns).union(new_centres)
+
+
 def pipeline_models(registry: DataFrame) -> list[str]:
     """Names of every loadable pipeline model in the registry, in name order."""
     names = registry.where((F.col("model_kind") == PIPELINE_MODEL) & F.col("is_directory")).select("model_name")

@@ -27,7 +27,7 @@ def _is_missing_path(error: AnalysisException) -> bool:
     return condition == "PATH_NOT_FOUND" or "Path does not exist" in str(error)
 
 
-def read_if_present(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame | None:
+def read_if_present(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame | None:
     """The dataset at ``path``, or None where nothing is; any other problem is an error."""
     try:
         return (spark.read.schema(schema) if schema is not None else spark.read).parquet(path)

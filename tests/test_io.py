@@ -127,3 +127,73 @@ def test_publish_to_a_relational_history(spark, scratch_dir):
     rows = jdbc.read_jdbc(spark, url, "predictions", DERBY).count()
     assert rows == 4
     conn.close()
+
+
+@pytest.mark.parametrize("zone", ["America/New_York", "Asia/Kolkata", "Europe/Berlin"])
+def test_publishing_again_adds_nothing_and_keeps_times(spark, scratch_dir, zone):
+    """Also where a session's clock skips or repeats the hour of the run."""
+    import datetime as dt
+
+    from larder.plans.relational import publish_to_jdbc, read_history
+
+    url, conn = _derby(spark)
+    conn.createStatement().execute(
+        "CREATE TABLE predictions (id BIGINT NOT NULL, cluster INT NOT NULL, processed_at TIMESTAMP NOT NULL, "
+        "PRIMARY KEY (id, processed_at))"
+    )
+    runs = [dt.datetime(2026, 3, 29, 1, 30), dt.datetime(2026, 10, 25, 0, 30), dt.datetime(2026, 10, 25, 1, 30)]
+    part = spark.createDataFrame([(1, 0), (2, 1)], "id bigint, cluster int")
+    whole = spark.createDataFrame([(1, 0), (2, 1), (3, 2)], "id bigint, cluster int")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        for number, run in enumerate(runs):
+            added = [publish_to_jdbc(spark, rows, url, "predictions", DERBY, run).appended for rows in (part, whole, whole)]
+            assert added == [2, 1, 0]
+        seconds = F.unix_seconds("processed_at").alias("at")
+        found = read_history(spark, url, "predictions", DERBY).select("id", "cluster", seconds).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    expected = [(i, i - 1, int(run.replace(tzinfo=dt.timezone.utc).timestamp())) for i in (1, 2, 3) for run in runs]
+    assert sorted(map(tuple, found)) == sorted(expected)
+    names = conn.getMetaData().getTables(None, None, "PREDICTIONS_STAGED%", None)
+    assert not names.next()
+    conn.close()
+
+
+def test_a_refused_row_fails_the_whole_batch(spark):
+    url, conn = _derby(spark)
+    conn.createStatement().execute("CREATE TABLE kept (id BIGINT NOT NULL PRIMARY KEY, cluster INT NOT NULL)")
+    rows = spark.createDataFrame([(1, 0), (2, None), (3, 1)], "id bigint, cluster int")
+    types = {"id": "BIGINT", "cluster": "INT"}
+    with pytest.raises(Exception):
+        jdbc.append_missing(rows, url, "kept", DERBY, types, ("id",), {})
+    assert jdbc.read_jdbc(spark, url, "kept", DERBY).count() == 0
+    assert jdbc.append_missing(rows.dropna(), url, "kept", DERBY, types, ("id",), {}) == 2
+    conn.close()
+
+
+def test_utc_clock_and_back(spark):
+    from larder.functions.time import from_utc_wall_clock, utc_wall_clock
+
+    micros = [0, -1, 1_774_747_800_123_456, 1_792_888_200_000_000]
+    times = spark.createDataFrame([(m,) for m in micros], "m bigint").select("m", F.timestamp_micros("m").alias("t"))
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Berlin")
+    try:
+        back = times.select("m", F.unix_micros(from_utc_wall_clock(utc_wall_clock(F.col("t")))))
+        assert all(a == b for a, b in back.collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+@pytest.mark.parametrize("ranges, bounds", [(None, None), (3, None), (4, (10, 20)), (2, (-5, 500))])
+def test_preparation_reads_every_key_range(spark, scratch_dir, ranges, bounds):
+    from larder.plans.relational import prepare_from_jdbc
+
+    url, conn = _derby(spark)
+    stmt = conn.createStatement()
+    stmt.execute("CREATE TABLE raw_products (id BIGINT PRIMARY KEY, energy_100g DOUBLE)")
+    stmt.execute("INSERT INTO raw_products VALUES " + ", ".join(f"({i}, {i * 100.0})" for i in range(-3, 60)))
+    path = f"{scratch_dir}/features"
+    assert prepare_from_jdbc(spark, url, "raw_products", DERBY, path, ranges, bounds=bounds) == 41
+    assert sorted(r["id"] for r in spark.read.parquet(path).collect()) == list(range(41))
+    conn.close()

@@ -122,6 +122,7 @@ def test_preview_is_the_first_five_of_the_batch(spark, tables_small):
 
 def test_merge_in_place_is_repeatable(spark, tables_small, scratch_dir):
     from larder.plans.imports import merge_into_table, merged_products
+    from larder.sources.versions import read_current
     from tests.oracle import assert_same_rows
 
     products = f"{scratch_dir}/raw_products"
@@ -131,7 +132,7 @@ def test_merge_in_place_is_repeatable(spark, tables_small, scratch_dir):
     first = merge_into_table(spark, products, uploads)
     second = merge_into_table(spark, products, uploads)
     assert first == second == len(expected)
-    merged = spark.read.parquet(products)
+    merged = read_current(spark, products)
     assert merged.select("id").distinct().count() == merged.count()
     assert_same_rows([tuple(r) for r in merged.collect()], expected)
 
