@@ -11,16 +11,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MARK = r"\\*<(?:turn:|/turn>)"
+#: A mark of the template with all backslashes before it. It is looked for only where these begin, once.
+MARK = r"\\*+<(?:turn:|/turn>)"
+START = r"(?<!\\)"
 CLOSE = "\n</turn>\n"
 
 
 def escape(text: Column) -> Column:
-    return F.regexp_replace(text, f"({MARK})", r"\\$1")
+    return F.regexp_replace(text, f"{START}({MARK})", r"\\$1")
 
 
 def unescape(text: Column) -> Column:
-    return F.regexp_replace(text, rf"\\({MARK})", "$1")
+    return F.regexp_replace(text, rf"{START}\\({MARK})", "$1")
+
+
+def alone() -> Column:
+    """A number of its own for every row without a conversation id, so that these are never gathered."""
+    return F.when(F.col("conv_id").isNull(), F.monotonically_increasing_id())
 
 
 def format_conversations(turns: DataFrame, conv_col: str = "conv_id", turn_col: str = "turn",
@@ -30,8 +37,8 @@ def format_conversations(turns: DataFrame, conv_col: str = "conv_id", turn_col:
     ``text`` is the formatted conversation up to and with the reply; the reply's characters start
     at ``loss_start`` (from 0). A conversation that goes on after its last reply, or has none,
     gives one more example with all its turns and nothing to train on, so no turn is lost. Turns are
-    ordered by number, then role and text. Null roles and texts are empty; rows without a
-    conversation id form one conversation. Extra columns are left out; no rows give no examples.
+    ordered by number, then role and text. Null roles and texts are empty; each row without a
+    conversation id is a conversation of its own. Extra columns are left out; no rows give no examples.
     """
     role = F.coalesce(F.col(f"`{role_col}`"), F.lit(""))
     head = F.concat(F.lit("<turn:"), F.url_encode(role), F.lit(">\n"))
@@ -42,7 +49,7 @@ def format_conversations(turns: DataFrame, conv_col: str = "conv_id", turn_col:
         escape(F.coalesce(F.col(f"`{text_col}`"), F.lit(""))).alias("body"),
     )
     talks = turns.select(F.col(f"`{conv_col}`").alias("conv_id"), turn.alias("turn"))
-    talks = talks.groupBy("conv_id").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
+    talks = talks.withColumn("alone", alone()).groupBy("conv_id", "alone").agg(F.sort_array(F.collect_list("turn")).alias("turns"))
     written = F.transform("turns", lambda t: F.concat(t.head, t.body, F.lit(CLOSE)))
     # Where each turn ends: running sums of the turns' lengths.
     ends = F.aggregate(
@@ -100,7 +107,7 @@ def conversation_digests(examples: DataFrame) -> DataFrame:
     """
     trained = unescape(F.substring(F.col("text"), F.col("loss_start") + 1, F.col("loss_chars")))
     read = examples.select("conv_id", "example", "text", F.char_length("text").alias("chars"), trained.alias("trained"))
-    whole = read.groupBy("conv_id").agg(
+    whole = read.withColumn("alone", alone()).groupBy("conv_id", "alone").agg(
         F.max_by("text", "example").alias("text"),
         F.array_join(
             F.transform(F.sort_array(F.collect_list(F.struct("example", "trained"))), lambda e: e.trained), ""

@@ -16,6 +16,7 @@ found is verified on the shingles themselves, by weighted Jaccard similarity.
 from __future__ import annotations
 
 import string
+import uuid
 from collections.abc import Iterator
 from itertools import combinations
 from typing import NamedTuple
@@ -36,8 +37,8 @@ BLOCK_BITS = 16
 BLOCKS = 4
 SHINGLES_AT_ONCE = 1 << 15
 TEXTS_AT_ONCE = 1000
-#: Items that are searched for in one pass over the documents.
-ITEMS_PER_PASS = 5000
+#: Fingerprints of items that one pass over the documents searches for; their index takes about 100 MB.
+FINGERPRINTS_PER_PASS = 8000
 MULTIPLIER = np.uint64(0xBF58476D1CE4E5B9)
 
 #: Eight numbers of eight bits in one: the lowest bit of each, and the factor that draws those together.
@@ -146,7 +147,7 @@ class Group:
             keys = (self.block(self.values, block)[:, None] ^ np.array(near)).ravel()
             order = np.argsort(keys, kind="stable")
             starts = np.searchsorted(keys[order], np.arange((1 << BLOCK_BITS) + 1))
-            self.tables.append((starts, order // len(near)))
+            self.tables.append((starts, (order // len(near)).astype(np.int32)))
 
     def part_starts(self, length: int, reach: int) -> list[int]:
         """Where the parts of an item start: side by side from its beginning to its end if it is long."""
@@ -181,6 +182,27 @@ def similarity(a: np.ndarray, b: np.ndarray) -> float:
     return float(np.minimum(*counts).sum() / np.maximum(*counts).sum())
 
 
+#: The groups of the last pass that this worker took part in.
+HELD: dict[str, list[Group]] = {}
+
+
+def held_groups(name: str, items: list[Item], max_distance: int) -> list[Group]:
+    """The groups of the pass called ``name``, indexed once in every worker."""
+    if name not in HELD:
+        groups = group_items(items, max_distance)
+        HELD.clear()
+        HELD[name] = groups
+    return HELD[name]
+
+
+def short_texts(texts: pa.Array) -> dict[int, bytes]:
+    """The words, as one key, of every text that has some but too few for a shingle."""
+    words, text = word_hashes(texts)
+    bounds = np.searchsorted(text, np.arange(len(texts) + 1))
+    short = np.flatnonzero((np.diff(bounds) > 0) & (np.diff(bounds) < WORDS_PER_SHINGLE))
+    return {int(i): words[bounds[i] : bounds[i + 1]].tobytes() for i in short}
+
+
 def group_items(items: list[Item], max_distance: int) -> list[Group]:
     groups: list[list[Item]] = []
     for item in sorted(items, key=lambda i: len(i.shingles)):
@@ -220,9 +242,10 @@ def with_benchmark_items(docs: DataFrame, benchmark: DataFrame, min_similarity:
 
     An element ``(item_id, similarity, start_word)`` stands for the most similar passage, of the
     item's length, whose shingles reach ``min_similarity``. The whole of every document is
-    searched, for up to ``ITEMS_PER_PASS`` items per pass. Items with fewer than five words, or no
-    text, have no shingle and are not found; null and empty documents hold nothing. Repeated rows
-    are searched alike; extra columns travel in ``doc``. Without items every ``found`` is empty.
+    searched, for up to ``FINGERPRINTS_PER_PASS`` fingerprints per pass. The words of a text with fewer than five
+    are one shingle, so such an item is found where it is the whole document. Items and documents without
+    words hold nothing. Repeated rows are searched alike; extra columns travel in ``doc``. Without items every
+    ``found`` is empty.
     """
     found = T.ArrayType(
         T.StructType()
@@ -236,15 +259,22 @@ def with_benchmark_items(docs: DataFrame, benchmark: DataFrame, min_similarity:
     schema = T.StructType([rows.schema["doc"], T.StructField("found", found)])
     text_at = docs.columns.index(text_col)
 
-    def one_pass(rows: DataFrame, items: list[Item]) -> DataFrame:
+    def one_pass(rows: DataFrame, items: list[Item], short: list[tuple[bytes, object]]) -> DataFrame:
+        name = uuid.uuid4().hex
+
         def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            groups = group_items(items, max_distance)
+            groups = held_groups(name, items, max_distance)
+            whole: dict[bytes, list[object]] = {}
+            for words, item_id in short:
+                whole.setdefault(words, []).append(item_id)
             for batch in batches:
                 for first in range(0, batch.num_rows, TEXTS_AT_ONCE):
                     part = batch.slice(first, TEXTS_AT_ONCE)
                     held = part.column(1).to_pylist()
                     texts = pc.struct_field(part.column(0), [text_at])
-                    for (doc, group, item), (alike, start) in search(texts, groups, min_similarity).items():
+                    for doc, words in short_texts(texts).items() if whole else ():
+                        held[doc] += [{"item_id": i, "similarity": 1.0, "start_word": 0} for i in whole.get(words, ())]
+                    for (doc, group, item), (alike, start) in search(texts, groups, min_similarity).items() if groups else ():
                         item_id = groups[group].items[item].item_id
                         held[doc].append({"item_id": item_id, "similarity": alike, "start_word": start})
                     yield pa.RecordBatch.from_arrays([part.column(0), pa.array(held, part.column(1).type)], ["doc", "found"])
@@ -253,13 +283,21 @@ def with_benchmark_items(docs: DataFrame, benchmark: DataFrame, min_similarity:
 
     wanted = benchmark.select(F.col(f"`{item_col}`").alias("item_id"), F.col(f"`{item_text_col}`").alias("text"))
     items: list[Item] = []
+    short: list[tuple[bytes, object]] = []
+    size = 0
     for row in wanted.where("text is not null").toLocalIterator():
-        hashed = shingles(word_hashes(pa.array([row.text]))[0])
+        text = pa.array([row.text])
+        hashed = shingles(word_hashes(text)[0])
         if len(hashed):
             items.append(Item(row.item_id, hashed))
-        if len(items) == ITEMS_PER_PASS:
-            rows, items = one_pass(rows, items), []
-    return one_pass(rows, items) if items else rows
+            size += STRIDE * -(-len(hashed) // WIDEST)
+        elif words := short_texts(text):
+            short.append((words[0], row.item_id))
+            size += 1
+        if size >= FINGERPRINTS_PER_PASS:
+            rows = one_pass(rows, items, short)
+            items, short, size = [], [], 0
+    return one_pass(rows, items, short) if size else rows
 
 
 def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, min_similarity: float = 0.8, id_col: str = "doc_id",

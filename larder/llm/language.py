@@ -21,6 +21,8 @@ UNKNOWN = "und"
 LETTERS_AT_ONCE = 1 << 20
 #: Cells of the table of trigram counts that one product takes; bounds its memory.
 CELLS_AT_ONCE = 1 << 22
+#: Trigrams whose vectors are held at once.
+TRIGRAMS_AT_ONCE = 1 << 13
 LETTER_BITS = np.int64(21)
 
 
@@ -83,7 +85,11 @@ def text_vectors(texts: list[str]) -> Iterator[tuple[int, np.ndarray]]:
                 table = np.zeros((len(held), len(trigrams)), np.float32)
                 row = np.repeat(np.arange(len(held)), [len(t) for t, _ in held])
                 table[row, column] = np.concatenate([c for _, c in held])
-                yield first, table @ trigram_vectors(trigrams)
+                total = np.zeros((len(held), DIMENSIONS), np.float32)
+                for start in range(0, len(trigrams), TRIGRAMS_AT_ONCE):
+                    part = slice(start, start + TRIGRAMS_AT_ONCE)
+                    total += table[:, part] @ trigram_vectors(trigrams[part])
+                yield first, total
             else:
                 yield first, np.zeros((len(held), DIMENSIONS), np.float32)
             first, held, size = i + 1, [], 0

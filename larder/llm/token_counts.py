@@ -1,8 +1,8 @@
 """Counting the tokens of texts of any length with a byte-level tokenizer.
 
 Long texts are encoded in overlapping chunks. Where two neighbouring chunks overlap, both must end
-a token at the same place, between a word and the white space after it: no token reaches across
-such a place, whatever surrounds it. The counts are spliced there. If the overlap has no such
+a token at the same place, between a word and the white space after it or between letters, digits and
+other marks: no token reaches across such a place, whatever surrounds it. The counts are spliced there. If the overlap has no such
 place it is widened, and a chunk without any is encoded together with what follows.
 """
 
@@ -11,6 +11,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator
 from functools import cache
+from unicodedata import category
 
 import numpy as np
 import pyarrow as pa
@@ -50,6 +51,7 @@ class ByteTokenizer:
             bytes(letters[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in special
         }
         self.encoding = tiktoken.Encoding(path, pat_str=WORDS, mergeable_ranks=ranks, special_tokens=special)
+        self.special = [token.encode() for token in special]
         self.sizes = np.zeros(max(*ranks.values(), *special.values()) + 1, np.int64)
         for token, i in [*ranks.items(), *((s.encode(), i) for s, i in special.items())]:
             self.sizes[i] = len(token)
@@ -73,7 +75,8 @@ class ByteTokenizer:
             while splice is None and width < 2 * (end - begin):
                 start = letter_start(data, max(begin, end - width))
                 following = self._token_ends(data, start, following_end)
-                splice = last_stable(data, np.intersect1d(ends[ends < end], following, assume_unique=True))
+                common = np.intersect1d(ends[ends < end], following, assume_unique=True)
+                splice = last_stable(data, common, self.special)
                 width *= 2
             if splice is None:
                 size *= 2
@@ -95,13 +98,27 @@ def letter_start(data: bytes, place: int) -> int:
     return place
 
 
-def last_stable(data: bytes, places: np.ndarray) -> int | None:
-    """The last of the places that lies after a word and before white space."""
-    for place in places[::-1]:
+def last_stable(data: bytes, places: np.ndarray, special: list[bytes]) -> int | None:
+    """The last of the places at which the word pattern ends a word whatever surrounds it.
+
+    That is after a word and before white space, or where letters, digits and other marks meet. After an
+    apostrophe a word may go on, and special tokens hold such places inside.
+    """
+    reach = max(map(len, special), default=0)
+    for place in places[::-1].tolist():
+        if data[place] & 0xC0 == 0x80:
+            continue
+        before = data[max(0, place - 4) : place].decode(errors="ignore")[-1:]
         if data[place : place + 1].isspace():
-            before = data[max(0, place - 4) : place].decode(errors="ignore")
-            if before and not before[-1].isspace():
-                return int(place)
+            if before and not before.isspace():
+                return place
+            continue
+        kinds = [category(c)[0] for c in (before, data[place : place + 4].decode(errors="ignore")[:1]) if c]
+        kinds = ["P" if kind == "S" else kind for kind in kinds]
+        if len(kinds) == 2 and kinds[0] != kinds[1] and {*kinds} <= {"L", "N", "P"} and before != "'":
+            around = data[max(0, place - reach) : place + reach]
+            if not any(token in around for token in special):
+                return place
     return None
 
 
