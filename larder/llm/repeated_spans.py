@@ -154,8 +154,10 @@ def repeated_spans(docs: DataFrame, window: int = 20, id_col: str = "doc_id", te
         "paths",
     )
     sources = found.groupBy(*KEY).agg(F.min(F.struct("owner", "start")).alias("source"), F.count(F.lit(1)).alias("n"))
+    # Read from files, so that the rows of a passage that very many documents hold can be split.
+    sources = stored(sources.where("n > 1").drop("n"), "sources")
     return (
-        found.join(sources.where("n > 1").drop("n"), KEY)
+        found.join(sources, KEY)
         .where(F.struct("owner", "start") > F.col("source"))
         .select("owner", "text_hash", "start", "size", "source")
     )
