@@ -42,12 +42,13 @@ def accepted_and_rejected(spark: SparkSession, scored: DataFrame, folder: str) -
     """The scored rows that the history accepts, and the others with their ``problem``.
 
     Rows without an id column get made-up ids; these are written to ``folder`` first, since made
-    again they could differ. So is the list of repeated ids, which both the report and the split need.
+    again they could differ. So are the counts by id, from which both parts are read.
     """
     rows = asg.assignments(scored)
     if prep.find_column(scored, "id") is None:
         rows = written(rows, f"{folder}/numbered")
-    return asg.publishable(rows), asg.quarantined(rows, written(asg.repeated_ids(rows), f"{folder}/repeated-ids"))
+    ids = written(asg.counted_ids(rows), f"{folder}/ids")
+    return asg.publishable(rows, ids), asg.quarantined(rows, ids)
 
 
 def written(df: DataFrame, path: str) -> DataFrame:
