@@ -1,10 +1,10 @@
 """Fitting new k-means centres on prepared, assembled products.
 
 Spark ML's ``KMeans`` (k-means|| seeding, distributed Lloyd iterations) does the heavy lifting.
-Its result is then refined with a few Lloyd steps written as DataFrame aggregations until it is an
-exact fixed point under the scoring rule used everywhere else (nearest centre, ties to the
-smaller index), so the saved model assigns every training vector to the centre it was averaged
-into.
+Its result is then refined with a few Lloyd steps written as DataFrame aggregations until it is a
+fixed point under the scoring rule used everywhere else (nearest centre, ties to the smaller
+index): every centre is the mean of the vectors that the saved model assigns to it, within
+``TOLERANCE``.
 """
 
 from __future__ import annotations
@@ -20,6 +20,10 @@ from pyspark.sql.types import ArrayType, DoubleType, IntegerType, LongType, Stru
 from larder.operators.scoring import nearest, vector_elements
 from larder.sources.models import KMEANS_MODEL, CentroidModel
 
+#: How far a centre may lie from the mean of its vectors, relative to each coordinate. Asking for more
+#: can take very many passes over a large table and moves hardly any vector.
+TOLERANCE = 1e-5
+
 CENTRES_OUTPUT = StructType(
     [
         StructField("cluster", IntegerType(), False),
@@ -49,14 +53,14 @@ def _lloyd_step(vectors: DataFrame, model: CentroidModel):
     return {int(r["cluster"]): r for r in rows}
 
 
-def _settled(before: Sequence[Sequence[float]], after: Sequence[Sequence[float]], rounding: float = 1e-12) -> bool:
-    """Whether no centre moved by more than sums in another order may differ."""
+def _settled(before: Sequence[Sequence[float]], after: Sequence[Sequence[float]]) -> bool:
+    """Whether no centre moved by more than the tolerance (near zero, a hundredth of it)."""
     pairs = [(a, b) for x, y in zip(before, after) for a, b in zip(x, y)]
-    return all(abs(a - b) <= rounding * max(1.0, abs(a), abs(b)) for a, b in pairs)
+    return all(abs(a - b) <= TOLERANCE * max(0.01, abs(b)) for a, b in pairs)
 
 
 def refine(vectors: DataFrame, centres: Sequence[Sequence[float]]) -> tuple[list[list[float]], dict]:
-    """Lloyd steps until no centre moves; an emptied centre is re-seeded at the farthest vector.
+    """Lloyd steps until the centres settle; an emptied centre is re-seeded at the farthest vector.
 
     The counts returned are those of the centres returned. Needs at least as many distinct vectors
     as centres; every step then lowers the cost, so it ends.
@@ -116,7 +120,7 @@ def fit_held(data: DataFrame, k: int, seed: int = 1, max_iter: int = 100) -> tup
         seeds = [[0.0] * len(first["features"])]
     else:
         # Spark ML caches its input again unless it is cached already.
-        fitted = KMeans(k=k, seed=seed, maxIter=max_iter, tol=0.0, featuresCol="vec", predictionCol="p").fit(data)
+        fitted = KMeans(k=k, seed=seed, maxIter=max_iter, tol=TOLERANCE, featuresCol="vec", predictionCol="p").fit(data)
         seeds = [list(map(float, c)) for c in fitted.clusterCenters()]
     while len(seeds) < k:
         seeds.append(list(seeds[-1]))
