@@ -34,7 +34,7 @@ PAGES = "pages"
 #: Least mean log-likelihood ratio of a text that is kept.
 QUALITY_THRESHOLD = -0.35
 #: Least mean log-likelihood ratio of its words; insults pull a text under it.
-WORD_THRESHOLD = -0.03
+WORD_THRESHOLD = -0.017
 #: Longest text, in tokens, that is within the limit.
 TOKEN_LIMIT = 512
 WORD_VOCABULARY = "word_bpe_49k.json"

@@ -7,7 +7,8 @@ ratio between the two, per n-gram and per pair, so length does not matter.
 
 A few insults hardly move a mean over n-grams, so single words are hashed and weighed as well. Every
 document counts once for each of its words, and only words whose share in trusted documents differs
-by more than chance have a ratio; all others are neutral. Texts that fall under a fixed threshold in
+by more than chance have a ratio. Insults also come with many endings, each of them rare: a word
+without a ratio of its own takes that of its first bytes, if these have one. All others are neutral. Texts that fall under a fixed threshold in
 either score are rejected: the same text always gets the same verdict.
 """
 
@@ -30,6 +31,9 @@ PAIRS = 2
 #: Buckets of single words, which follow those.
 WORD_BITS = 18
 WORDS = slice(BUCKETS + PAIRS, BUCKETS + PAIRS + (1 << WORD_BITS))
+#: Buckets of the beginnings of longer words, so many bytes each.
+BEGINNING = 7
+BEGINNINGS = slice(WORDS.stop, WORDS.stop + (1 << WORD_BITS))
 MARKS = b".,;:!?\"'()"
 SCATTER = np.uint64(0x9E3779B97F4A7C15)
 BYTES_AT_ONCE = 1 << 20
@@ -41,6 +45,10 @@ EVIDENCE = 3
 WORD_EVIDENCE = 0.5
 DEVIATIONS = 2.5
 
+#: Neutral words added to every text before the mean over its words is taken, so that one word that
+#: looks like an insult by chance does not reject a short text.
+NEUTRAL_WORDS = 100
+
 MIN_WORDS = 20
 MAX_REPEAT_PERCENT = 30
 REPEAT_WORDS = 8
@@ -63,23 +71,43 @@ def gram_buckets(text: bytes) -> Iterator[np.ndarray]:
 
 
 def word_buckets(words: list[bytes]) -> np.ndarray:
-    """The bucket of every word, without the punctuation around it."""
-    hashes = np.fromiter((zlib.crc32(w.strip(MARKS)) for w in words), np.uint64, len(words))
+    """The bucket of every word."""
+    hashes = np.fromiter(map(zlib.crc32, words), np.uint64, len(words))
     return ((hashes * SCATTER) >> np.uint64(64 - WORD_BITS)).astype(np.int64)
 
 
+def bare(words: list[bytes]) -> list[bytes]:
+    """The words without the punctuation around them."""
+    return [w.strip(MARKS) for w in words]
+
+
 def add_features(text: bytes, counts: list[np.ndarray]) -> None:
-    """Add to each of ``counts`` how often a text has each n-gram and pair, and one for each word it has."""
+    """Add to each of ``counts`` how often a text has each n-gram and pair, and one for each word it has.
+
+    A beginning counts once more each time that its occurrences in the text double.
+    """
     lowered = text.lower()
     words = lowered.split()
     for buckets in gram_buckets(lowered):
         found = np.bincount(buckets, minlength=BUCKETS)
         for total in counts:
             total[:BUCKETS] += found
-    pairs, held = word_pairs(words), np.unique(word_buckets(words))
+    plain = bare(words)
+    pairs, held = word_pairs(words), np.unique(word_buckets(plain))
+    begun, times = np.unique(word_buckets([w[:BEGINNING] for w in plain if len(w) > BEGINNING]), return_counts=True)
     for total in counts:
         total[BUCKETS : BUCKETS + PAIRS] += pairs
         total[WORDS][held] += 1
+        total[BEGINNINGS][begun] += np.frexp(times)[1]
+
+
+def word_ratios(words: list[bytes], ratios: np.ndarray) -> np.ndarray:
+    """Each word's log ratio, or that of its beginning where it has none."""
+    plain = bare(words)
+    found = ratios[WORDS][word_buckets(plain)]
+    rest = [i for i in np.flatnonzero(found == 0).tolist() if len(plain[i]) > BEGINNING]
+    found[rest] = ratios[BEGINNINGS][word_buckets([plain[i][:BEGINNING] for i in rest])]
+    return found
 
 
 def word_pairs(words: list[bytes]) -> tuple[int, int]:
@@ -141,7 +169,7 @@ def likelihood_ratios(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id
     )
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros((2, WORDS.stop), np.int64)
+        seen = np.zeros((2, BEGINNINGS.stop), np.int64)
         for batch in batches:
             for text, good in zip(batch.column(0), batch.column(1)):
                 if text := text.as_py():
@@ -155,18 +183,23 @@ def likelihood_ratios(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id
         marked.mapInArrow(count, "bucket bigint, seen bigint, trusted bigint")
         .groupBy("bucket").agg(F.sum("seen"), F.sum("trusted")).toArrow()
     )
-    counts = np.zeros((2, WORDS.stop))
+    counts = np.zeros((2, BEGINNINGS.stop))
     buckets = sums.column(0).to_numpy()
     counts[0, buckets], counts[1, buckets] = sums.column(1).to_numpy(), sums.column(2).to_numpy()
-    if not counts[1].any():
-        return None
-    ratios = np.empty(WORDS.stop)
-    for part, evidence in ((slice(0, BUCKETS), EVIDENCE), (slice(BUCKETS, WORDS.start), EVIDENCE), (WORDS, WORD_EVIDENCE)):
-        seen, good = counts[:, part]
-        expected = seen * (good.sum() / max(seen.sum(), 1))
+    return log_ratios(*counts) if counts[1].any() else None
+
+
+def log_ratios(seen: np.ndarray, trusted: np.ndarray) -> np.ndarray:
+    """Log ratio of each bucket's share in ``trusted`` to its share in ``seen``."""
+    ratios = np.zeros(len(seen))
+    for part in (slice(0, BUCKETS), slice(BUCKETS, WORDS.start), WORDS, BEGINNINGS):
+        of_words = part in (WORDS, BEGINNINGS)
+        evidence = WORD_EVIDENCE if of_words else EVIDENCE
+        good = trusted[part]
+        expected = seen[part] * (good.sum() / max(seen[part].sum(), 1))
         ratios[part] = np.log((good + evidence) / (expected + evidence))
-    # The last part is that of the words.
-    ratios[WORDS][np.abs(good - expected) < DEVIATIONS * np.sqrt(expected + 1)] = 0
+        if of_words:
+            ratios[part][np.abs(good - expected) < DEVIATIONS * np.sqrt(expected + 1)] = 0
     return ratios
 
 
@@ -178,7 +211,7 @@ def scores(text: bytes, ratios: np.ndarray) -> tuple[float, float]:
     pairs = np.array(word_pairs(words))
     by_gram = total / max(len(text) - GRAM_BYTES + 1, 1)
     by_pair = float(pairs @ ratios[BUCKETS : WORDS.start]) / max(int(pairs.sum()), 1)
-    return by_gram + by_pair, float(ratios[WORDS][word_buckets(words)].sum()) / max(len(words), 1)
+    return by_gram + by_pair, float(word_ratios(words, ratios).sum()) / (len(words) + NEUTRAL_WORDS)
 
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -190,8 +223,8 @@ def judge(docs: DataFrame, trusted: DataFrame, threshold: float, word_threshold:
 
     ``base_failed`` marks texts with fewer than 20 words, or with over 30 % of their words in
     repeated 8-word windows. ``kept`` is false for those and for texts whose ``score`` is under
-    ``threshold`` or whose ``word_score`` is under ``word_threshold``. A null or empty text has no words and fails. Without any trusted text there is
-    no score, and the counts alone decide. Repeated rows are judged alike; extra columns travel in
+    ``threshold`` or whose ``word_score`` is under ``word_threshold``. A null or empty text has no words
+    and fails. Without any trusted text there is no score, and the counts alone decide. Repeated rows are judged alike; extra columns travel in
     ``doc`` whatever their names; an empty table gives an empty result.
     """
     ratios = likelihood_ratios(docs, trusted, id_col, text_col)
