@@ -8,7 +8,8 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from larder.operators import assignments as asg
 from larder.operators import prepare as prep
@@ -88,3 +89,10 @@ def default_model(spark: SparkSession, root: str, override: str = "",
     """The model the lookup order picks, loaded; ``kind`` (when given) must match."""
     entry = choose_model(registry(spark, root), override)
     return named_model(spark, root, entry["model_name"], kind)
+
+
+def default_model_saved_at(spark: SparkSession, root: str, override: str = "") -> Column:
+    """When the model that the lookup order picks was saved."""
+    name = choose_model(registry(spark, root), override)["model_name"]
+    saved = registry(spark, root).where(F.col("model_name") == name).select(F.unix_micros("saved_at")).first()[0]
+    return F.timestamp_micros(F.lit(saved))

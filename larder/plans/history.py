@@ -17,14 +17,14 @@ from larder.plans.common import (
     SCORED_PRODUCTS,
     accepted_and_rejected,
     default_model,
+    default_model_saved_at,
     named_model,
     prepared_products,
-    registry,
     scratch,
     table,
 )
 from larder.session import run_time
-from larder.sources.models import PIPELINE_MODEL, choose_model
+from larder.sources.models import PIPELINE_MODEL
 from larder.spec import NUTRIENTS, FeatureSpec
 
 
@@ -202,7 +202,5 @@ def restate_history_clusters(spark: SparkSession, root: str, switch: dt.datetime
     if switch is not None:
         since = F.lit(run_time(switch)).cast("timestamp")
     else:
-        name = choose_model(registry(spark, root))["model_name"]
-        saved = registry(spark, root).where(F.col("model_name") == name).select(F.unix_micros("saved_at")).first()[0]
-        since = F.timestamp_micros(F.lit(saved))
+        since = default_model_saved_at(spark, root)
     return hist.translated(table(spark, root, ASSIGNMENT_HISTORY), since)
