@@ -1,12 +1,15 @@
-"""Jobs that read product names: what clusters hold, and clusters for products known by name alone."""
+"""Jobs that read product names: what clusters hold, what names tell of products, and products recorded twice."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.functions.names import plain_name
-from larder.operators import estimates, names, prepare, scoring
+from larder.operators import duplicates, estimates, names, prepare, scoring
 from larder.plans.common import RAW_PRODUCTS, default_model, scratch, table, uploaded_lines, written
 from larder.sources.models import CentroidModel
 from larder.spec import NUTRIENTS, FeatureSpec
@@ -58,3 +61,15 @@ def estimate_missing_nutrients(spark: SparkSession, root: str, spec: FeatureSpec
         written(kept.withColumn("plain", plain_name("name")), f"{folder}/products"),
         written(learnt.select(plain_name("name").alias("plain"), *spec.names), f"{folder}/lines"), spec,
     )
+
+
+def group_duplicate_products(spark: SparkSession, root: str, tolerance: float = 0.05,
+                             features: Sequence[str] = ("energy_100g", "fat_100g", "sugars_100g"),
+                             spec: FeatureSpec = NUTRIENTS) -> DataFrame:
+    """Prepared products recorded under several keys: equal names, and ``features`` equal within ``tolerance``."""
+    folder, steps = scratch(spark, "duplicate-products"), count()
+    kept = prepare.prepare_features(table(spark, root, RAW_PRODUCTS), spec, keep=("name",))
+    products = kept.select("id", plain_name("name").alias("plain"), *features)
+    return duplicates.duplicate_groups(
+        products, features, tolerance, lambda df: written(df, f"{folder}/step{next(steps)}")
+    )

@@ -6,7 +6,7 @@ import inspect
 
 import pytest
 
-from larder.plans import features, history, imports, publish, scoring
+from larder.plans import features, history, imports, monitoring, names, publish, scoring
 from larder.streaming import jobs as streaming
 
 DATA_TABLES = ["raw_products", "product_imports", "product_vectors", "scored_products", "assignment_history"]
@@ -16,7 +16,7 @@ NEED_VECTORS = {"train_kmeans", "choose_k_cost_curve", "train_and_score"}
 
 def jobs():
     found = {}
-    for module in (features, history, imports, publish, scoring, streaming):
+    for module in (features, history, imports, monitoring, names, publish, scoring, streaming):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if fn.__module__ == module.__name__ and not name.startswith("_"):
                 params = list(inspect.signature(fn).parameters.values())
