@@ -69,7 +69,7 @@ def group_duplicate_products(spark: SparkSession, root: str, tolerance: float =
     """Prepared products recorded under several keys: equal names, and ``features`` equal within ``tolerance``."""
     folder, steps = scratch(spark, "duplicate-products"), count()
     kept = prepare.prepare_features(table(spark, root, RAW_PRODUCTS), spec, keep=("name",))
-    products = kept.select("id", plain_name("name").alias("plain"), *features)
+    products = written(kept.select("id", plain_name("name").alias("plain"), *features), f"{folder}/products")
     return duplicates.duplicate_groups(
         products, features, tolerance, lambda df: written(df, f"{folder}/step{next(steps)}")
     )
