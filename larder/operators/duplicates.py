@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 SLACK = 1e-6
 # The place of a zero on the grid, below that of any positive number.
 ZERO_PLACE = -float(1 << 40)
+# Cells along each side of a block in which neighbours are looked for.
+BLOCK = 4
 # Into how many pieces a side of a cell is cut where its bounds don't settle a match, step by step.
 CUTS = (8, 64)
 
@@ -49,21 +51,29 @@ def judged(pairs: DataFrame, size: int, tolerance: float) -> DataFrame:
     return pairs.withColumns({"sure": sure, "possible": possible})
 
 
+def joined(a: DataFrame, b: DataFrame, on: str | Sequence[str] | Column, how: str = "inner") -> DataFrame:
+    """``a`` and ``b`` joined without sending either of them whole to every task.
+
+    Spark takes rows that were multiplied, and tables that compress well, for far smaller than they are.
+    """
+    return a.join(b.hint("merge"), on, how)
+
+
 def neighbours(cells: DataFrame, size: int) -> DataFrame:
-    """Pairs of cells of one name that lie next to each other, each pair once."""
+    """Pairs of cells of one name that lie at most two steps apart on every side, each pair once.
+
+    Cells meet in blocks. Two steps either way lead into one more block at most, so a cell goes to few of them.
+    """
     several = cells.groupBy("plain").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("plain")
-    near = cells.join(several, "plain")
-    steps = [
-        F.when(F.col("cell")[i] == F.lit(ZERO_PLACE).cast("bigint"), F.array(F.col("cell")[i]))
-        .otherwise(F.sequence(F.col("cell")[i] - 2, F.col("cell")[i] + 2))
-        for i in range(size)
-    ]
-    reach = side(near, "a").withColumn("b_plain", F.col("a_plain"))
-    places = near.select("node", *[s.alias(f"step{i}") for i, s in enumerate(steps)])
+    near = joined(cells, several, "plain")
+    a, b, close = side(near, "a"), side(near, "b"), F.col("b_cell") > F.col("a_cell")
     for i in range(size):
-        places = places.withColumn(f"step{i}", F.explode(f"step{i}"))
-    places = places.select(F.col("node").alias("a_node"), F.array(*[f"step{i}" for i in range(size)]).alias("b_cell"))
-    return reach.join(places, "a_node").where("b_cell > a_cell").join(side(near, "b"), ["b_plain", "b_cell"])
+        reach = F.array(*[F.floor((F.col("a_cell")[i] + step) / BLOCK) for step in (-2, 2)])
+        a = a.withColumn(f"block{i}", F.explode(F.array_distinct(reach)))
+        b = b.withColumn(f"block{i}", F.floor(F.col("b_cell")[i] / BLOCK))
+        close = close & (F.abs(F.col("b_cell")[i] - F.col("a_cell")[i]) <= 2)
+    blocks = ["plain", *[f"block{i}" for i in range(size)]]
+    return joined(a.withColumnRenamed("a_plain", "plain"), b.withColumnRenamed("b_plain", "plain"), blocks).where(close)
 
 
 def matching_cells(points: DataFrame, cells: DataFrame, features: Sequence[str], tolerance: float, store) -> DataFrame:
@@ -73,7 +83,7 @@ def matching_cells(points: DataFrame, cells: DataFrame, features: Sequence[str],
         "a_node", "b_node", F.col("a_cell").alias("a_part"), F.col("b_cell").alias("b_part"), "sure"))
     links = pairs.where("sure").select("a_node", "b_node")
     for cut in (*CUTS, None):
-        unsettled = pairs.where("not sure").join(links, ["a_node", "b_node"], "left_anti").drop("sure")
+        unsettled = joined(pairs.where("not sure"), links, ["a_node", "b_node"], "left_anti").drop("sure")
         before = 1 if cut == CUTS[0] else CUTS[-1] if cut is None else cut // 8
         whole = F.array(*[F.floor(F.col("places")[i] * before) for i in range(size)])
         # In the end each distinct product is a part of its own, and its bounds settle every pair.
@@ -81,7 +91,8 @@ def matching_cells(points: DataFrame, cells: DataFrame, features: Sequence[str],
         parts = bounded(points.withColumns({"whole": whole, "part": part}), features, ["node", "whole", "part"])
         a = side(parts, "a").withColumnRenamed("a_part", "a_next").withColumnRenamed("a_whole", "a_part")
         b = side(parts, "b").withColumnRenamed("b_part", "b_next").withColumnRenamed("b_whole", "b_part")
-        finer = judged(unsettled.join(a, ["a_node", "a_part"]).join(b, ["b_node", "b_part"]), size, tolerance)
+        both = joined(joined(unsettled, a, ["a_node", "a_part"]), b, ["b_node", "b_part"])
+        finer = judged(both, size, tolerance)
         pairs = store(finer.where("possible").select(
             "a_node", "b_node", F.col("a_next").alias("a_part"), F.col("b_next").alias("b_part"), "sure"))
         links = links.union(pairs.where("sure").select("a_node", "b_node"))
@@ -97,11 +108,11 @@ def least_reachable(links: DataFrame, store) -> DataFrame:
     both = store(links.union(links.select("b", "a")))
     roots = store(both.groupBy(F.col("a").alias("node")).agg(F.least(F.col("a"), F.min("b")).alias("root")))
     while True:
-        around = both.join(roots, both.b == roots.node).groupBy("a").agg(F.min("root").alias("around"))
-        nearer = store(roots.join(around, roots.node == around.a).select(
+        around = joined(both, roots, both.b == roots.node).groupBy("a").agg(F.min("root").alias("around"))
+        nearer = store(joined(roots, around, roots.node == around.a).select(
             "node", F.least("root", "around").alias("next"), "root"))
         own = nearer.select(F.col("node").alias("next"), F.col("next").alias("further"))
-        passed = store(nearer.join(own, "next").select("node", F.least("next", "further").alias("next"), "root"))
+        passed = store(joined(nearer, own, "next").select("node", F.least("next", "further").alias("next"), "root"))
         roots = passed.select("node", F.col("next").alias("root"))
         if passed.where("next <> root").isEmpty():
             return roots
@@ -121,10 +132,11 @@ def duplicate_groups(products: DataFrame, features: Sequence[str], tolerance: fl
     usable = products.where("plain <> ''").dropna(subset=list(features)).withColumn("places", places)
     placed = usable.withColumn("cell", F.transform("places", lambda x: F.floor(x)))
     cells = store(bounded(placed, features, ["plain", "cell"], F.min("id").alias("node"), F.count(F.lit(1)).alias("n")))
-    points = store(placed.join(cells.select("plain", "cell", "node"), ["plain", "cell"]).select(
+    points = store(joined(placed, cells.select("plain", "cell", "node"), ["plain", "cell"]).select(
         "id", "node", "places", *features))
     roots = least_reachable(matching_cells(points, cells, features, tolerance, store), store)
-    grouped = store(cells.select("node", "n").join(roots, "node", "left").select(
+    grouped = store(joined(cells.select("node", "n"), roots, "node", "left").select(
         "node", "n", F.coalesce("root", "node").alias("group_id")))
     sizes = grouped.groupBy("group_id").agg(F.sum("n").alias("group_size")).where("group_size > 1")
-    return points.select("id", "node").join(grouped.join(sizes, "group_id"), "node").select("id", "group_id", "group_size")
+    members = joined(points.select("id", "node"), joined(grouped, sizes, "group_id"), "node")
+    return members.select("id", "group_id", "group_size")

@@ -13,6 +13,7 @@ from larder.plans import names
 from larder.plans.common import prepared_products, written
 from tests.conftest import data_root
 from tests.test_names import raw_names
+from tests.test_plans import physical
 
 FEATURES = ("energy_100g", "fat_100g", "sugars_100g")
 
@@ -65,3 +66,18 @@ def test_many_products_of_one_name(spark, scratch_dir):
         assert sorted(map(tuple, got.collect())) == by_all_pairs(rows, tolerance)
     with pytest.raises(ValueError):
         duplicate_groups(frame, ("e", "f", "s"), 1.0, None)
+
+
+def test_no_table_is_sent_whole_to_every_task(spark, scratch_dir):
+    # Products made up for the test. Tables this small would otherwise all be broadcast.
+    rows = [(i, f"bread {i % 40}", 100.0 + i % 9, 3.0, 1.0) for i in range(200)]
+    frame = spark.createDataFrame(rows, "id bigint, plain string, e double, f double, s double")
+    plans, steps = [], count()
+
+    def store(df):
+        plans.append(physical(df))
+        return written(df, f"{scratch_dir}/{next(steps)}")
+
+    plans.append(physical(duplicate_groups(frame, ("e", "f", "s"), 0.05, store)))
+    assert any("SortMergeJoin" in plan for plan in plans)
+    assert not any("Broadcast" in plan for plan in plans)
