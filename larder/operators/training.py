@@ -83,12 +83,18 @@ def refine(vectors: DataFrame, centres: Sequence[Sequence[float]]) -> tuple[list
         current = updated
 
 
+def distinct_up_to(data: DataFrame, k: int) -> int:
+    """How many distinct ``features`` there are, counted no further than ``k``."""
+    present = data.select("features").dropna()
+    # The first rows nearly always hold enough; only if they don't are all rows compared.
+    among_first = present.limit(100 * k).distinct().limit(k).count()
+    return among_first if among_first == k else present.distinct().limit(k).count()
+
+
 @contextmanager
 def held_for_training(vectors: DataFrame) -> Iterator[DataFrame]:
-    """``features`` arrays with the same values as ML vectors, cached once for every fit in the block."""
-    from pyspark.ml.functions import array_to_vector
-
-    data = vectors.select("features", array_to_vector("features").alias("vec")).persist(StorageLevel.MEMORY_AND_DISK)
+    """The ``features`` arrays, cached once for every fit in the block."""
+    data = vectors.select("features").persist(StorageLevel.MEMORY_AND_DISK)
     try:
         yield data
     finally:
@@ -107,10 +113,11 @@ def fit_kmeans(vectors: DataFrame, k: int, seed: int = 1, max_iter: int = 100) -
 def fit_held(data: DataFrame, k: int, seed: int = 1, max_iter: int = 100) -> tuple[CentroidModel, DataFrame]:
     """:func:`fit_kmeans` on vectors that :func:`held_for_training` holds."""
     from pyspark.ml.clustering import KMeans
+    from pyspark.ml.functions import array_to_vector
 
     if k < 1:
         raise ValueError("k must be at least 1")
-    distinct = data.select("features").dropna().distinct().limit(k).count()
+    distinct = distinct_up_to(data, k)
     if not distinct:
         raise ValueError("no vectors to fit")
     if distinct < k:
@@ -119,8 +126,10 @@ def fit_held(data: DataFrame, k: int, seed: int = 1, max_iter: int = 100) -> tup
         first = data.where(F.col("features").isNotNull()).first()
         seeds = [[0.0] * len(first["features"])]
     else:
-        # Spark ML caches its input again unless it is cached already.
-        fitted = KMeans(k=k, seed=seed, maxIter=max_iter, tol=TOLERANCE, featuresCol="vec", predictionCol="p").fit(data)
+        # Spark ML reads its input in every pass. It keeps vectors ready for that, unless it is given a cached table,
+        # whose rows it would then decode each time.
+        points = data.select(array_to_vector("features").alias("vec"))
+        fitted = KMeans(k=k, seed=seed, maxIter=max_iter, tol=TOLERANCE, featuresCol="vec", predictionCol="p").fit(points)
         seeds = [list(map(float, c)) for c in fitted.clusterCenters()]
     while len(seeds) < k:
         seeds.append(list(seeds[-1]))

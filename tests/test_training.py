@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.ml.clustering import KMeans
 
+from larder.operators import training
 from larder.plans import features, history, scoring
 from larder.plans.common import prepared_products, table
 from larder.spec import NUTRIENTS
@@ -117,3 +119,20 @@ def test_saved_model_scores_like_the_trained_centres(spark, tables_small, scratc
     x = np.array([r["features"] for r in rows])
     want = ((x[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2).argmin(axis=1)
     assert [scored[r["id"]] for r in rows] == want.tolist()
+
+
+def test_passes_read_ready_vectors(spark, monkeypatch):
+    given = []
+    fit = KMeans.fit
+    monkeypatch.setattr(KMeans, "fit", lambda self, data: given.append(data.storageLevel) or fit(self, data))
+    vectors = spark.createDataFrame([([float(i % 5), 1.0],) for i in range(500)], "features array<double>")
+    _, centres = training.fit_kmeans(vectors, 5)
+    assert sorted((r.center[0], r.n) for r in centres.collect()) == [(float(i), 100) for i in range(5)]
+    # Only for a table that isn't cached does the fit keep vectors in memory itself.
+    assert [level.useMemory for level in given] == [False]
+
+
+def test_distinct_vectors_after_many_copies_count(spark):
+    rows = [([1.0],)] * 1000 + [([2.0],), (None,), ([3.0],)]
+    vectors = spark.createDataFrame(rows, "features array<double>").coalesce(1)
+    assert [training.distinct_up_to(vectors, k) for k in (1, 2, 3, 4)] == [1, 2, 3, 3]
