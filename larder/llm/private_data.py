@@ -3,9 +3,9 @@ r"""Finding personal data: strict patterns, and boosted trees over a wider set o
 Four patterns with checks (digits, ranges, checksum) always count. They take neighbouring numbers
 for one, and so miss a card beside another number. Wider patterns therefore propose further
 candidates: from every number on, each group of numbers that is written as a card, a phone or an IP
-address is. Gradient-boosted trees rate a candidate by its format and the text before it; they learn from a
-bounded sample, in which a candidate is true if no further digits belong to it, which the trees are not
-told. A kind's candidates are accepted from the score at which nearly all in a held-out half of the sample
+address is. Gradient-boosted trees rate a candidate by its format and the text before it; they learn from the
+candidates of all documents, of which one is true if no further digits belong to it, which the trees are not
+told. A kind's candidates are accepted from the score at which nearly all in a held-out half of the documents
 are true. Accepted ones that are cut out of a longer number are left out all the same.
 
 Everything runs as column expressions, the trees included. Patterns start only where a run of
@@ -233,8 +233,8 @@ class Redactor:
     trees: tuple[tuple[float, object], ...] = ()
     accepted: tuple[float | None, ...] = (None,) * len(KINDS)
 
-    def score(self, span: Column) -> Column:
-        values = features(span)
+    def rate(self, values: list[Column]) -> Column:
+        """The score of a candidate with these ``FEATURES``."""
 
         def walk(node) -> Column:
             if not isinstance(node, tuple):
@@ -251,7 +251,7 @@ class Redactor:
         least = F.lit(None).cast("double")
         for kind, limit in limits:
             least = F.when(span.kind == kind, limit).otherwise(least)
-        return F.coalesce(self.score(span) >= least, F.lit(False))
+        return F.coalesce(self.rate(features(span)) >= least, F.lit(False))
 
 
 def _tree(node):
@@ -262,35 +262,34 @@ def _tree(node):
     return split.featureIndex(), float(split.threshold()), _tree(node.leftChild()), _tree(node.rightChild())
 
 
-def fit_redactor(docs: DataFrame, sample_docs: int = 4000, precision: float = 0.98, id_col: str = "doc_id",
-                 text_col: str = "text") -> Redactor:
-    """Fit the trees and accepted scores on the candidates of at most ``sample_docs`` documents.
+def fit_redactor(docs: DataFrame, precision: float = 0.98, id_col: str = "doc_id", text_col: str = "text") -> Redactor:
+    """Fit the trees and accepted scores on the candidates of all documents.
 
-    The sample is the documents whose ids hash lowest. Half of its candidates fit the trees; the
-    other half set, per kind, the least score from which on a share of ``precision`` is true.
+    Half of the documents, by a hash of their ids, fit the trees; the other half set, per kind, the least score
+    from which on a share of ``precision`` is true. Candidates with equal features are one row that weighs as
+    much as all of them, so the trees learn from a small table however many documents there are.
     """
-    ids = docs.where(F.col(id_col).isNotNull()).select(id_col).distinct()
-    ids = ids.orderBy(F.xxhash64(id_col), id_col).limit(sample_docs)
-    texts = docs.join(F.broadcast(ids), id_col, "left_semi").select(id_col, F.col(f"`{text_col}`").alias("text"))
-    spans = texts.select(id_col, candidate_spans(F.col("text")).alias("wide"))
+    wide = candidate_spans(F.coalesce(F.col(f"`{text_col}`"), F.lit("")))
+    fits = F.xxhash64(F.col(f"`{id_col}`"), F.lit("half")) % 2 == 0
     rated = F.transform(
         "wide",
         lambda s: F.struct(
             *(f.cast("double").alias(name) for name, f in zip(FEATURES, features(s))),
             (~is_cut(s)).cast("double").alias("label"),
-            s.alias("span"),
         ),
     )
-    rows = stored(spans.select((F.xxhash64(id_col, F.lit("half")) % 2 == 0).alias("fits"), F.inline(rated)), "candidates")
+    rows = docs.select(fits.alias("fits"), wide.alias("wide")).select("fits", F.inline(rated))
+    rows = stored(rows.groupBy("fits", *FEATURES, "label").agg(F.count("*").cast("double").alias("weight")), "candidates")
     table = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(rows.where("fits"))
     if table.select("label").distinct().count() < 2:
         return Redactor()
-    model = GBTClassifier(maxIter=10, maxDepth=3, seed=7).fit(table)
+    model = GBTClassifier(maxIter=10, maxDepth=3, seed=7, weightCol="weight").fit(table)
     trees = tuple(zip(map(float, model.treeWeights), (_tree(t._java_obj.rootNode()) for t in model.trees)))
-    rest = rows.where("not fits").select("span.kind", Redactor(trees).score(F.col("span")).alias("score"), "label")
+    score = Redactor(trees).rate([F.col(name) for name in FEATURES])
+    rest = rows.where("not fits").select(F.col("kind").cast("int").alias("kind"), score.alias("score"), "label", "weight")
     accepted: list[float | None] = [None] * len(KINDS)
-    true, seen = [0.0] * len(KINDS), [0] * len(KINDS)
-    counts = rest.groupBy("kind", "score").agg(F.sum("label").alias("true"), F.count("*").alias("seen"))
+    true, seen = [0.0] * len(KINDS), [0.0] * len(KINDS)
+    counts = rest.groupBy("kind", "score").agg(F.sum(F.col("label") * F.col("weight")).alias("true"), F.sum("weight").alias("seen"))
     for row in sorted(counts.collect(), key=lambda r: -r.score):
         true[row.kind] += row.true
         seen[row.kind] += row.seen
