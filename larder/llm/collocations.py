@@ -11,11 +11,11 @@ are, so a table of bits, of one size whatever the text, tells which are worth co
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,6 +27,11 @@ CHUNK_TOKENS = 32
 OVERLAP = 3
 #: Ends a piece of text; phrases do not go beyond it.
 STOP = b"\n"
+#: Stands between texts that are cut together; in folded texts it does not occur.
+END = b"\v"
+SPACE = ord(" ")
+#: So many tokens are hashed or copied at a time, whatever the length of their text.
+BLOCK = 1 << 15
 UPPER = bytes(range(65, 91))
 BREAKS = b".,;:!?\n\v\f\r"
 FOLD = bytes.maketrans(UPPER + BREAKS + b"\t", UPPER.lower() + STOP * len(BREAKS) + b" ")
@@ -34,36 +39,77 @@ FOLD = bytes.maketrans(UPPER + BREAKS + b"\t", UPPER.lower() + STOP * len(BREAKS
 TABLE_BITS = 27
 
 
-def tokens_of(text: bytes) -> list[bytes]:
-    """Words in lower case (A to Z) and the stops between pieces."""
-    return [t for t in text.translate(FOLD).replace(STOP, b" \n ").split(b" ") if t]
-
-
-def chunks_of(tokens: list[bytes]) -> list[bytes]:
-    """Chunks of a text's tokens; each ends with ``OVERLAP`` tokens that it does not own."""
-    hashes = np.fromiter(map(zlib.crc32, tokens), np.uint64, len(tokens))
-    if len(tokens) > OVERLAP:
-        sums = hashes[:-2] * np.uint64(0x9E3779B97F4A7C15) + hashes[1:-1] * np.uint64(0xBF58476D1CE4E5B9) + hashes[2:]
-        cuts = np.flatnonzero((sums * np.uint64(0xD6E8FEB86659FD93) >> np.uint64(40)) % np.uint64(CHUNK_TOKENS) == 0)
-    else:
-        cuts = np.zeros(0, np.int64)
-    bounds = [0, *cuts[cuts > 0].tolist(), len(tokens)]
-    padded = tokens + [STOP] * OVERLAP
-    return [b" ".join(padded[a : b + OVERLAP]) for a, b in zip(bounds, bounds[1:]) if b > a]
+class Tokens:
+    """The tokens of a text in which one space follows each: where they start and stop, and their hashes."""
+
+    def __init__(self, text: np.ndarray):
+        self.text = text
+        self.stops = np.flatnonzero(text == SPACE)
+        self.starts = np.append(0, self.stops + 1)[:-1]
+        self.first = text[self.starts]
+
+    def hashes(self, size: int) -> np.ndarray:
+        """The hash of every stretch of ``size`` tokens."""
+        starts, stops = self.starts[: len(self.starts) - size + 1], self.stops[size - 1 :]
+        found = np.zeros(len(stops), np.uint64)
+        for at in range(0, len(stops), BLOCK):
+            part = slice(at, at + BLOCK)
+            begin, end = starts[at], stops[part][-1]
+            found[part] = Stretches(self.text[begin:end]).between(starts[part] - begin, stops[part] - begin)
+        return found
+
+    def stretches(self, begins: np.ndarray, sizes: np.ndarray | int) -> pa.Array:
+        """The stretches of ``sizes`` tokens that begin at the given ones."""
+        starts = self.starts[begins]
+        lengths = self.stops[begins + sizes - 1] - starts
+        offsets = np.append(0, np.cumsum(lengths))
+        letters = np.zeros(offsets[-1], np.uint8)
+        for at in range(0, len(lengths), BLOCK):
+            part = slice(at, at + BLOCK)
+            begin, end = offsets[at], offsets[at : at + BLOCK + 1][-1]
+            letters[begin:end] = self.text[np.arange(begin, end) + np.repeat((starts - offsets[:-1])[part], lengths[part])]
+        return pa.Array.from_buffers(pa.large_binary(), len(lengths), [None, pa.py_buffer(offsets), pa.py_buffer(letters)])
+
+
+def chunks_of(texts: list[bytes]) -> tuple[np.ndarray, pa.Array]:
+    """Chunks of texts, and the text of each: words in lower case (A to Z) and the stops between pieces.
+
+    Each chunk ends with ``OVERLAP`` tokens that it does not own.
+    """
+    folded = b"".join(t.translate(FOLD) + OVERLAP * STOP + b" " + END + b" " for t in texts)
+    letters = np.frombuffer(folded.replace(STOP, b" " + STOP + b" "), np.uint8)
+    space = letters == SPACE
+    tokens = Tokens(letters[~(space & np.append(True, space[:-1]))])
+    ends = np.flatnonzero(tokens.first == ord(END))
+    begins = np.append(0, ends + 1)[:-1]
+    cut = np.zeros(len(tokens.stops), bool)
+    cut[: 1 - OVERLAP] = (tokens.hashes(OVERLAP) >> np.uint64(40)) % np.uint64(CHUNK_TOKENS) == 0
+    # A cut looks at words and stops of the text alone, not at those added after it.
+    for back in range(OVERLAP * 2):
+        cut[np.maximum(ends - back, begins)] = False
+    cut[begins[ends - begins > OVERLAP]] = True
+    starts = np.flatnonzero(cut)
+    text = np.searchsorted(ends, starts)
+    return text, tokens.stretches(starts, np.minimum(np.append(starts, len(cut))[1:] + OVERLAP, ends[text]) - starts)
+
+
+def by_size(batches: Iterator[pa.RecordBatch], most: int = 1 << 21) -> Iterator[pa.RecordBatch]:
+    """The same rows, with about ``most`` bytes of the second column's text at a time, or one longer text."""
+    for batch in batches:
+        sizes = np.cumsum(pc.binary_length(batch.column(1)).to_numpy().astype(np.int64))
+        bounds = [0, *(np.flatnonzero(np.diff(sizes // most)) + 1).tolist(), batch.num_rows]
+        for start, end in zip(bounds, bounds[1:]):
+            if end > start:
+                yield batch.slice(start, end - start)
 
 
 def chunk_dictionary(docs: DataFrame, lang_col: str, text_col: str) -> DataFrame:
     """``(lang, chunk, n)``: every distinct chunk of a language and how often it occurs."""
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            which, chunks = [], []
-            for number, text in enumerate(batch.column(1)):
-                found = chunks_of(tokens_of(text.as_py()))
-                which.extend([number] * len(found))
-                chunks.extend(found)
-            langs = batch.column(0).take(pa.array(which, pa.int64()))
-            yield pa.RecordBatch.from_arrays([langs, pa.array(chunks, pa.binary()).cast(pa.string())], ["lang", "chunk"])
+        for batch in by_size(batches):
+            text, chunks = chunks_of(batch.column(1).to_pylist())
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(text)), chunks.cast(pa.string())], ["lang", "chunk"])
 
     rows = docs.where(F.col(f"`{text_col}`").isNotNull()).select(
         F.coalesce(F.col(f"`{lang_col}`"), F.lit("und")).alias("lang"), F.col(f"`{text_col}`").cast("binary").alias("text")
@@ -71,60 +117,41 @@ def chunk_dictionary(docs: DataFrame, lang_col: str, text_col: str) -> DataFrame
     return rows.mapInArrow(parse, "lang string, chunk string").groupBy("lang", "chunk").agg(F.count(F.lit(1)).alias("n"))
 
 
-def places(hashes: np.ndarray) -> np.ndarray:
-    return hashes >> np.uint64(64 - TABLE_BITS)
+def places(hashes: np.ndarray, langs: list[bytes]) -> np.ndarray:
+    """Where phrases with the given hashes stand in the table of bits, for one language or one for each."""
+    return (hashes ^ WordHashes().of(langs)) >> np.uint64(64 - TABLE_BITS)
 
 
-def phrases_in(langs: list[bytes], chunks: list[bytes], weights: np.ndarray, size: int, table: np.ndarray | None,
-               known: WordHashes) -> tuple[np.ndarray, list[bytes], np.ndarray]:
-    """Distinct phrases of ``size`` words that the chunks own: the chunk of one occurrence, words, weighted count."""
-    tokens = b" ".join(chunks).split(b" ")
-    lengths = np.fromiter((c.count(b" ") for c in chunks), np.int64, len(chunks)) + 1
-    ends = np.cumsum(lengths)
-    chunk = np.repeat(np.arange(len(chunks)), lengths)
-    number: dict[bytes, int] = {STOP: 0}
-    ids = np.fromiter((number.setdefault(t, len(number)) for t in tokens), np.int64, len(tokens))
-    owned = np.ones(len(tokens), bool)
+def phrases_in(lang: bytes, chunks: pa.Array, weights: np.ndarray, size: int, table: np.ndarray | None) -> tuple[pa.Array, np.ndarray]:
+    """Distinct phrases of ``size`` words that a language's chunks own, and their weighted counts."""
+    tokens = Tokens(np.frombuffer(b" ".join([*chunks.to_pylist(), b""]), np.uint8))
+    ends = np.searchsorted(tokens.stops, np.cumsum(pc.binary_length(chunks).to_numpy().astype(np.int64) + 1) - 1) + 1
+    good = np.ones(len(tokens.stops), bool)
     for back in range(1, OVERLAP + 1):
-        owned[ends - back] = False
-    count = len(tokens) - size + 1
-    good = owned[:count].copy()
+        good[ends - back] = False
+    good = good[: len(good) - size + 1]
     for i in range(size):
-        good &= ids[i : i + count] > 0
-    code: dict[bytes, int] = {}
-    lang = np.fromiter((code.setdefault(x, len(code)) for x in langs), np.int64, len(langs))
+        good &= tokens.first[i : i + len(good)] != ord(STOP)
     if table is not None:
-        # The language is hashed like a word before the phrase.
-        names = known.of(list(number))[ids]
-        salts = known.of(list(code))[lang][chunk]
-        shorter = Stretches(names).all_of(size - 1) ^ salts[: len(tokens) - size + 2]
-        frequent = is_set(table, places(shorter))
-        good &= frequent[:count] & frequent[1 : count + 1]
+        frequent = is_set(table, places(tokens.hashes(size - 1), [lang]))
+        good &= frequent[:-1] & frequent[1:]
     at = np.flatnonzero(good)
-    keys = lang[chunk[at]]
-    for i in range(size):
-        # Numbers of distinct beginnings stay small, so that keys never overflow.
-        if i:
-            keys = np.unique(keys, return_inverse=True)[1]
-        keys = keys * len(number) + ids[at + i]
-    _, first, group = np.unique(keys, return_index=True, return_inverse=True)
-    sums = np.zeros(len(first), np.int64)
-    np.add.at(sums, group, weights[chunk[at]])
-    return chunk[at[first]], [b" ".join(tokens[i : i + size]) for i in at[first].tolist()], sums
+    coded = tokens.stretches(at, size).dictionary_encode()
+    sums = np.zeros(len(coded.dictionary), np.int64)
+    np.add.at(sums, coded.indices.to_numpy(), np.repeat(weights, np.diff(ends, prepend=0))[at])
+    return coded.dictionary, sums
 
 
 def count_phrases(chunks: DataFrame, size: int, table: np.ndarray | None) -> DataFrame:
     """``(lang, phrase, f)`` of the phrases of ``size`` words whose shorter parts are set in ``table``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = WordHashes()
-        for batch in batches:
-            langs, texts = batch.column(0), batch.column(1).to_pylist()
-            which, phrases, sums = phrases_in(langs.to_pylist(), texts, batch.column(2).to_numpy(), size, table, known)
-            yield pa.RecordBatch.from_arrays(
-                [langs.take(pa.array(which)).cast(pa.string()), pa.array(phrases, pa.binary()).cast(pa.string()), pa.array(sums)],
-                ["lang", "phrase", "f"],
-            )
+        for batch in by_size(batches):
+            for lang in batch.column(0).unique():
+                _, texts, weights = batch.filter(pc.equal(batch.column(0), lang)).columns
+                phrases, sums = phrases_in(lang.as_py(), texts, weights.to_numpy(), size, table)
+                langs = pa.repeat(lang, len(sums))
+                yield pa.RecordBatch.from_arrays([langs.cast(pa.string()), phrases.cast(pa.string()), pa.array(sums)], ["lang", "phrase", "f"])
 
     rows = chunks.select(F.col("lang").cast("binary"), F.col("chunk").cast("binary"), "n")
     return rows.mapInArrow(count, "lang string, phrase string, f bigint").groupBy("lang", "phrase").agg(F.sum("f").alias("f"))
@@ -134,13 +161,11 @@ def frequent_table(phrases: DataFrame) -> np.ndarray:
     """The table of bits in which the given ``(lang, phrase)`` are set."""
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = WordHashes()
-        for batch in batches:
-            found = []
-            for lang, phrase in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                words = phrase.split(b" ")
-                found.append(Stretches(known.of(words)).all_of(len(words))[0] ^ np.uint64(known[lang]))
-            yield pa.RecordBatch.from_arrays([pa.array(places(np.array(found, np.uint64)).astype(np.int64))], ["place"])
+        for batch in by_size(batches):
+            langs, found = (column.to_pylist() for column in batch.columns)
+            ends = np.cumsum(np.fromiter(map(len, found), np.int64, len(found)))
+            hashes = Stretches(np.frombuffer(b"".join(found), np.uint8)).between(np.append(0, ends)[:-1], ends)
+            yield pa.RecordBatch.from_arrays([pa.array(places(hashes, langs).astype(np.int64))], ["place"])
 
     rows = phrases.select(F.col("lang").cast("binary"), F.col("phrase").cast("binary"))
     return bit_table(rows.mapInArrow(place, "place bigint"), F.col("place"), 1 << TABLE_BITS)

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from larder.llm.collocations import best_phrases
+from larder.llm.collocations import BLOCK, best_phrases, chunks_of, phrases_in
 from larder.llm.periodic_runs import collapse_runs, find_runs
 from larder.llm.repeated_spans import drop_repeated_spans
 
@@ -131,6 +133,43 @@ def test_phrases_are_those_of_brute_force(spark):
     assert best_phrases(table(spark, [])).count() == 0
 
 
+def test_chunks_own_every_word_once():
+    """Also in a text longer than the blocks that are hashed at a time, beside short and empty ones."""
+    rng = random.Random(4)
+    texts = [[rng.choice("abcdefgh") for _ in range(size)] for size in (0, 1, 3, 4, 2 * BLOCK + 5, 0, 40)]
+    which, chunks = chunks_of([" \t".join(words).upper().encode() for words in texts])
+    owned = [[] for _ in texts]
+    counts = Counter()
+    for text, chunk in zip(which.tolist(), chunks.to_pylist()):
+        owned[text] += chunk.decode().split(" ")[:-3]
+    assert owned == texts
+    phrases, sums = phrases_in(b"en", chunks, np.full(len(chunks), 2), 3, None)
+    for words in texts:
+        counts.update(zip(words, words[1:], words[2:]))
+    assert dict(zip(phrases.to_pylist(), sums.tolist())) == {" ".join(p).encode(): 2 * n for p, n in counts.items()}
+
+
+def test_rare_phrases_cost_less_than_one_look_at_each_word():
+    """Where no shorter phrase is frequent, counting takes less time than numbering the words one by one."""
+    rng = random.Random(5)
+    chunks = [" ".join(f"word{rng.randrange(50_000)}" for _ in range(35)).encode() for _ in range(10_000)]
+    column, weights, nothing = pa.array(chunks), np.ones(len(chunks), np.int64), np.zeros(1 << 24, np.uint8)
+
+    def number_words():
+        numbers = {}
+        return [numbers.setdefault(word, len(numbers)) for word in b" ".join(chunks).split(b" ")]
+
+    def seconds(job):
+        spent = []
+        for _ in range(5):
+            start = time.process_time()
+            job()
+            spent.append(time.process_time() - start)
+        return min(spent)
+
+    assert seconds(lambda: phrases_in(b"en", column, weights, 4, nothing)) < seconds(number_words)
+
+
 def plain_removal(rows, window):
     last = 1 << 63
     first = {}
