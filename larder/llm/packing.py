@@ -29,6 +29,8 @@ STEPS = 256
 #: Token ids that a task gathers before it packs them.
 SHARD_TOKENS = 4_000_000
 TEXTS_AT_ONCE = 2500
+#: Pieces that leave a task at once; each holds at most a window of ids.
+PIECES_AT_ONCE = 500
 #: Sequence numbers left to each task.
 TASK_SEQUENCES = 1 << 40
 
@@ -180,7 +182,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, window: in
         used = TaskContext.get().partitionId() * TASK_SEQUENCES
         names, ids, lengths = [], [], []
 
-        def shard() -> pa.RecordBatch:
+        def shard() -> Iterator[pa.RecordBatch]:
             nonlocal used
             sizes = np.concatenate(lengths)
             placed = pack_lengths(sizes, window)
@@ -194,9 +196,10 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, window: in
                 pa.array(sizes[placed.document]), pa.array(placed.sequence + used), pa.array(placed.offset),
             ]
             used += int(placed.sequence.max()) + 1
-            return pa.RecordBatch.from_arrays(
+            packed = pa.RecordBatch.from_arrays(
                 columns, ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
             )
+            yield from (packed.slice(i, PIECES_AT_ONCE) for i in range(0, packed.num_rows, PIECES_AT_ONCE))
 
         for batch in (b.slice(i, TEXTS_AT_ONCE) for b in batches for i in range(0, b.num_rows, TEXTS_AT_ONCE)):
             found, ends = tokenizer.encode(batch.column(1))
@@ -204,10 +207,10 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, end_id: int, window: in
             ids.append(np.insert(found, ends, end_id).astype("<u4"))
             lengths.append(np.diff(ends, prepend=0) + 1)
             if sum(map(len, ids)) >= SHARD_TOKENS:
-                yield shard()
+                yield from shard()
                 names, ids, lengths = [], [], []
         if names:
-            yield shard()
+            yield from shard()
 
     rows = docs.select(F.col(f"`{id_col}`").alias("doc_id"), F.col(f"`{text_col}`").alias("text"))
     return rows.mapInArrow(pack, f"doc_id {id_type}, {PACKED}")

@@ -7,6 +7,7 @@ import os
 import random
 import re
 import string
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -14,7 +15,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from larder.llm import decontamination, language, packing, private_data, quality, token_counts
+from larder.llm import decontamination, language, packing, private_data, quality, token_counts, word_tokens
 from larder.llm.jobs import QUALITY_THRESHOLD, WORD_THRESHOLD
 from larder.llm.line_dedup import drop_repeated_lines
 from larder.llm.word_tokens import WordTokenizer
@@ -44,6 +45,29 @@ def test_word_ids_are_those_of_the_whole_tokenizer():
         assert ids[start:end].tolist() == tokenizer.whole.encode(text or "", add_special_tokens=False).ids
 
 
+def test_word_ids_stay_right_when_words_are_forgotten(monkeypatch):
+    monkeypatch.setattr(word_tokens, "WORDS_KEPT", 20)
+    monkeypatch.setattr(word_tokens, "BYTES_AT_ONCE", 200)
+    tokenizer = WordTokenizer(f"{VOCABULARY}/word_bpe_49k.json")
+    texts = [*odd_texts(), *(f"the {n} things{n}" for n in range(500))]
+    ids, ends = tokenizer.encode(pa.array(texts))
+    for text, start, end in zip(texts, [0, *ends], ends):
+        assert ids[start:end].tolist() == tokenizer.whole.encode(text or "", add_special_tokens=False).ids
+    assert "the" in tokenizer.places and len(tokenizer.places) < 200
+
+
+def test_encoding_takes_little_more_memory_than_the_ids():
+    tokenizer = WordTokenizer(f"{VOCABULARY}/word_bpe_49k.json")
+    texts = pa.array(["to be or not to be " * 500] * 3000)
+    tracemalloc.start()
+    try:
+        ids, _ = tokenizer.encode(texts)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert len(ids) == 9_000_000 and peak < 4 * ids.nbytes
+
+
 @pytest.mark.parametrize("chunk, overlap", [(1 << 18, 1 << 10), (40, 4), (200, 16)])
 def test_token_counts_are_those_of_the_library(chunk, overlap):
     path = f"{VOCABULARY}/byte_bpe_50k.json"
